@@ -49,8 +49,8 @@ def _unquote_named(name: str) -> Column:
 
 def read_whole_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
     """``file_name, content, modified_at, file_path`` of every file matching ``glob`` under ``path``."""
-    df = (spark.read.option("wholetext", "true").option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", "true").text(path))
+    df = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+          .text(path, wholetext=True))
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
                      F.col("_metadata.file_path").alias("file_path"))

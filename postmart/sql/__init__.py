@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used as tests.
+
+Each ``<query>.sql`` file reads the landing tables as views under their own names."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """``{query name: SQL}`` for every reference statement in this folder."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}
