@@ -112,7 +112,7 @@ def test_mutually_exclusive_ranges(spark):
 def test_sequential_values_numeric_and_time(spark):
     df = spark.createDataFrame([(i,) for i in [2, 4, 6, 10, 10, 12]], "v int")
     got = rows(q.sequential_values(df, "v", 2))
-    assert got == [(10, 6), (10, 10)]
+    assert sorted(got) == [(10, 6), (10, 10)]
     ts = spark.createDataFrame([(TS(2024, 1, 1, h),) for h in (0, 1, 2, 4)], "t timestamp_ntz")
     assert rows(q.sequential_values(ts, "t", 1, datepart="hour")) == [(TS(2024, 1, 1, 4), TS(2024, 1, 1, 2))]
     big = spark.range(0, 5000).where("id <> 1234").withColumn("id", F.col("id").cast("bigint"))
