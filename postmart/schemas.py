@@ -6,28 +6,62 @@ drifting source fails loudly instead of changing types silently.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_SIMPLE: dict[str, DataType] = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(), "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(), "boolean": BooleanType(), "double": DoubleType(),
+}
+
+
+def _type(name: str) -> DataType:
+    m = re.fullmatch(r"decimal\((\d+),(\d+)\)", name)
+    return DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE[name]
+
+
+def columns(spec: str) -> StructType:
+    """A flat schema from 'name type, name type' (simple types and decimals only),
+    usable before any Spark session exists."""
+    fields = []
+    for item in spec.split(", "):
+        name, dtype = item.strip().split(" ", 1)
+        fields.append(StructField(name, _type(dtype.strip())))
+    return StructType(fields)
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(5,4)"
 
-TXN_SNAPSHOTS = StructType.fromDDL(
+TXN_SNAPSHOTS = columns(
     "transaction_id bigint, customer_id string, product_id string, amount decimal(18,2), qty int, "
     "channel_id string, bought_date date, loaded_timestamp timestamp_ntz"
 )
-CUSTOMER_SNAPSHOTS = StructType.fromDDL(
+CUSTOMER_SNAPSHOTS = columns(
     "customer_id string, first_name string, last_name string, email string, loaded_timestamp timestamp_ntz"
 )
-PRODUCT_SNAPSHOTS = StructType.fromDDL(
+PRODUCT_SNAPSHOTS = columns(
     "product_id string, name string, city string, price decimal(18,2), loaded_timestamp timestamp_ntz"
 )
-CHANNEL_SNAPSHOTS = StructType.fromDDL(
+CHANNEL_SNAPSHOTS = columns(
     "channel_id string, channel_name string, loaded_timestamp timestamp_ntz"
 )
-RESELLER_SNAPSHOTS = StructType.fromDDL(
+RESELLER_SNAPSHOTS = columns(
     "reseller_id bigint, reseller_name string, commission_pct decimal(5,4), loaded_timestamp timestamp_ntz"
 )
-CITIES = StructType.fromDDL("id int, cityname string, countryname string, regionname string")
+CITIES = columns("id int, cityname string, countryname string, regionname string")
 
 # The eleven CSV fields, in header order, kept as raw text.
 CSV_FIELDS = (
@@ -39,14 +73,14 @@ CSV_HEADER = (
     "Transaction ID,Product name,Product ID,Quantity,Total amount,Sales Channel,"
     "Customer First Name,Customer Last Name,Customer Email,Series City,Created Date"
 )
-CSV_FEED_LINES = StructType.fromDDL(
+CSV_FEED_LINES = columns(
     "file_name string, line_no int, " + ", ".join(f"{c} string" for c in CSV_FIELDS)
 )
-XML_FEED_FILES = StructType.fromDDL("file_name string, content string")
-FEED_LISTING = StructType.fromDDL(
+XML_FEED_FILES = columns("file_name string, content string")
+FEED_LISTING = columns(
     "path string, file_name string, extension string, size_bytes bigint, modified_at timestamp_ntz"
 )
-FILE_REGISTRY = StructType.fromDDL(
+FILE_REGISTRY = columns(
     "filename string, extension string, load_date timestamp_ntz, processed boolean, validated boolean"
 )
 
@@ -64,7 +98,7 @@ LANDING = {
 }
 
 # One landed reseller sale, as both feeds produce it after parsing.
-FEED_SALE = StructType.fromDDL(
+FEED_SALE = columns(
     "imported_file string, record_no int, reseller_id bigint, transaction_id string, product_name string, "
     "product_id string, qty int, total_amount decimal(18,2), sales_channel string, customer_first_name string, "
     "customer_last_name string, customer_email string, office_location string, bought_date date, "
@@ -76,27 +110,27 @@ FACT_COLUMNS = (
     "transaction_id", "sales_agent_key", "customer_key", "product_key", "channel_key", "bought_date_key",
     "geography_key", "total_amount", "qty", "price", "commission_pct", "commission_paid",
 )
-FACT_SALES = StructType.fromDDL(
+FACT_SALES = columns(
     "transaction_id string, sales_agent_key bigint, customer_key string, product_key string, "
     "channel_key string, bought_date_key int, geography_key int, total_amount decimal(18,2), qty int, "
     "price decimal(18,2), commission_pct decimal(5,4), commission_paid decimal(18,2), "
     "loaded_timestamp timestamp_ntz"
 )
-DIM_GEOGRAPHY = StructType.fromDDL(
+DIM_GEOGRAPHY = columns(
     "geography_key int, city_name string, country_name string, region_name string"
 )
-DIM_PRODUCT = StructType.fromDDL(
+DIM_PRODUCT = columns(
     "product_key string, original_product_id string, product_name string, geography_key int, "
     "price decimal(18,2), loaded_timestamp timestamp_ntz"
 )
-DIM_CHANNEL = StructType.fromDDL(
+DIM_CHANNEL = columns(
     "channel_key string, original_channel_id string, channel_name string, loaded_timestamp timestamp_ntz"
 )
-DIM_SALES_AGENT = StructType.fromDDL(
+DIM_SALES_AGENT = columns(
     "sales_agent_key bigint, original_reseller_id bigint, reseller_name string, commission_pct decimal(5,4), "
     "loaded_timestamp timestamp_ntz"
 )
-DIM_CUSTOMER = StructType.fromDDL(
+DIM_CUSTOMER = columns(
     "customer_key string, original_customer_id string, first_name string, last_name string, email string, "
     "sales_agent_key bigint, loaded_timestamp timestamp_ntz"
 )
