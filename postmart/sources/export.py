@@ -52,7 +52,8 @@ def export_daily_csv(sales: DataFrame, path: str) -> None:
     header = CSV_HEADER.split(",")
     out = rows.select("reseller_id", "day", *[source[f].alias(h) for f, h in zip(CSV_FIELDS, header)])
     (out.repartition("reseller_id", "day").write.mode("errorifexists").partitionBy("reseller_id", "day")
-     .option("header", "true").option("escape", '"').option("encoding", "UTF-8").csv(path))
+     .option("header", "true").option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_daily_csv(spark, path: str) -> DataFrame:
