@@ -83,11 +83,13 @@ def load_dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh(spark: SparkSession, tables_dir: str, loaded_at: str = REFRESH_AT,
-            store: TableStore | None = None) -> dict[str, DataFrame]:
-    """Run the nightly refresh into a fresh warehouse folder and return its tables."""
+            store: TableStore | None = None, with_checks: bool = True) -> dict[str, DataFrame]:
+    """Run the nightly refresh into a fresh warehouse folder and return its tables
+    (the data checks run too unless ``with_checks`` is false)."""
     lt = landing_tables(spark, tables_dir)
     store = store or TableStore(spark, new_work_dir(spark, "warehouse"))
-    return warehouse.refresh_warehouse(spark, lt, store, loaded_at, report=reports.run_quality_report)
+    return warehouse.refresh_warehouse(spark, lt, store, loaded_at,
+                                       report=reports.run_quality_report if with_checks else None)
 
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,13 +99,13 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def units_by_region_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units per region and product name over the refreshed warehouse."""
-    t = refresh(spark, tables_dir)
+    t = refresh(spark, tables_dir, with_checks=False)
     return reports.units_by_region_product(t["fact_sales"], t["dim_product"], t["dim_geography"])
 
 
 def top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship report: the five best-selling products (by name) of each region, ties kept."""
-    t = refresh(spark, tables_dir)
+    t = refresh(spark, tables_dir, with_checks=False)
     return reports.top_products_by_region(t["fact_sales"], t["dim_product"], t["dim_geography"])
 
 
@@ -115,31 +117,26 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amount_is_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose total amount is zero or negative."""
     from postmart.operators.quality import amount_is_positive as check
-    fact = refresh(spark, tables_dir)["fact_sales"]
+    fact = refresh(spark, tables_dir, with_checks=False)["fact_sales"]
     return check(fact).select(*schemas.FACT_COLUMNS)
 
 
 def equal_rowcount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per sales agent, fact rows against the latest landed sales."""
+    """Per sales agent, fact rows against the latest landed sales before matching."""
     from postmart.operators.quality import equal_rowcount as check
     lt = landing_tables(spark, tables_dir)
-    store = TableStore(spark, new_work_dir(spark, "warehouse"))
-    t = warehouse.refresh_warehouse(spark, lt, store, REFRESH_AT)
-    st = warehouse.Staged(t_read(store, "staging/products"), t_read(store, "staging/channels"),
-                          t_read(store, "staging/resellers"), t_read(store, "staging/csv_sales"),
-                          t_read(store, "staging/xml_sales"))
+    t = refresh(spark, tables_dir, with_checks=False)
+    st = warehouse.Staged(t["staging/products"], t["staging/channels"], t["staging/resellers"],
+                          t["staging/csv_sales"], t["staging/xml_sales"], t["staging/direct_sales"],
+                          t["staging/customers"])
     return check(t["fact_sales"], reports.latest_landed_sales_by_agent(lt, st), by="sales_agent_key")
 
 
-def t_read(store: TableStore, name: str) -> DataFrame:
-    return store.read(name)
-
-
 def fewer_rows_than(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel, fact rows must be fewer than all landed direct snapshot rows."""
     from postmart.operators.quality import fewer_rows_than as check
     lt = landing_tables(spark, tables_dir)
-    fact = refresh(spark, tables_dir)["fact_sales"]
+    fact = refresh(spark, tables_dir, with_checks=False)["fact_sales"]
     b = lt.transactions.select(F.col("channel_id").alias("channel_key"))
     return check(fact, b, by="channel_key")
 

@@ -45,3 +45,15 @@ def upsert(target: DataFrame, source: DataFrame, keys, tracked, loaded_at: str,
             expr = F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"s_{c}"))
         out.append(expr.cast(target.schema[c].dataType).alias(c))
     return j.select(*out)
+
+
+def insert_all(source: DataFrame, schema, loaded_at: str, timestamp_column: str = "loaded_timestamp") -> DataFrame:
+    """The first version of a table: every source row, stamped with ``loaded_at``,
+    in the columns and types of ``schema``. Equal to ``upsert`` into an empty
+    table, without the join."""
+    stamp = F.lit(loaded_at).cast("timestamp_ntz")
+    cols = []
+    for field in schema.fields:
+        value = stamp if field.name == timestamp_column else F.col(field.name)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return source.select(*cols)

@@ -89,18 +89,17 @@ def quality_report(violations: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_quality_report(landing, staged, tables) -> dict[str, DataFrame]:
-    """Checks for a refresh: the report plus each check's violating rows."""
-    violations = warehouse_checks(landing, staged, tables)
-    out = {"quality_report": quality_report(violations)}
-    for name, df in violations.items():
-        out[f"violations/{name}"] = df
-    return out
+    """The violations of every warehouse check after a refresh, keyed by check name;
+    :func:`quality_report` turns them into the report."""
+    return warehouse_checks(landing, staged, tables)
 
 
 def latest_landed_sales_by_agent(landing, staged) -> DataFrame:
     """The latest sales of the three feeds before matching, with their sales_agent_key
     (-1 for direct sales, the reseller otherwise)."""
-    direct = staging.latest_direct_sales(landing.transactions).select(
+    latest = getattr(staged, "direct_latest", None)
+    latest = latest if latest is not None else staging.latest_direct_sales(landing.transactions)
+    direct = latest.select(
         F.lit(staging.DIRECT_AGENT).cast("bigint").alias("sales_agent_key"))
     feeds = [staging.latest_feed_sales(x).select(F.col("reseller_id").alias("sales_agent_key"))
              for x in (staged.csv_landed, staged.xml_landed)]

@@ -25,6 +25,16 @@ DIRECT_RESELLER_PART = 0
 LOOKUP_MAX_ROWS = 100_000
 
 
+def _lookup(df: DataFrame, max_rows: int, checked: bool) -> DataFrame:
+    """Broadcast a lookup: directly when its size was already checked, else after a check."""
+    return F.broadcast(df) if checked else broadcast_if_small(df, max_rows)
+
+
+def lookups_are_small(products: DataFrame, channels: DataFrame, resellers: DataFrame) -> bool:
+    """Whether the staged lookups are within their broadcast bounds (one count each)."""
+    return all(df.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS for df in (products, channels, resellers))
+
+
 def stage_products(products: DataFrame, cities: DataFrame) -> DataFrame:
     """Join each landed product version to the city lookup on the exact city name,
     then keep the latest matching version per product.
@@ -76,7 +86,8 @@ def reseller_customer_key(reseller_id, transaction_id) -> F.Column:
     return surrogate_key(reseller_id, customer_natural_id(reseller_id, transaction_id))
 
 
-def conform_customers(customers: DataFrame, landed_feeds: DataFrame, resellers: DataFrame) -> DataFrame:
+def conform_customers(customers: DataFrame, landed_feeds: DataFrame, resellers: DataFrame,
+                      lookups_checked: bool = False) -> DataFrame:
     """Direct and reseller customers in one shape: customer_key, original_customer_id,
     first_name, last_name, email, sales_agent_key.
 
@@ -90,7 +101,7 @@ def conform_customers(customers: DataFrame, landed_feeds: DataFrame, resellers:
         F.col("customer_id").alias("original_customer_id"),
         "first_name", "last_name", "email",
         F.lit(DIRECT_AGENT).cast("bigint").alias("sales_agent_key"))
-    agents = broadcast_if_small(resellers.select("reseller_id", F.lit(True).alias("_agent")), LOOKUP_MAX_ROWS)
+    agents = _lookup(resellers.select("reseller_id", F.lit(True).alias("_agent")), LOOKUP_MAX_ROWS, lookups_checked)
     feed = (latest_feed_sales(landed_feeds)
             .join(agents, "reseller_id", "left")
             .select(reseller_customer_key(F.col("reseller_id"), F.col("transaction_id")).alias("customer_key"),
@@ -138,11 +149,11 @@ def _feed_channel_name(sales_channel) -> F.Column:
 
 
 def match_direct_sales(latest: DataFrame, products: DataFrame, channels: DataFrame,
-                       customers: DataFrame) -> DataFrame:
+                       customers: DataFrame, lookups_checked: bool = False) -> DataFrame:
     """Latest direct sales with their matched members (NULL when not matched)."""
-    prod = broadcast_if_small(products.select("product_id", "geography_key", "price",
-                                              F.lit(True).alias("_product")), LOOKUP_MAX_ROWS)
-    chan = broadcast_if_small(channels.select("channel_id", F.lit(True).alias("_channel")), LOOKUP_MAX_ROWS)
+    prod = _lookup(products.select("product_id", "geography_key", "price", F.lit(True).alias("_product")),
+                   LOOKUP_MAX_ROWS, lookups_checked)
+    chan = _lookup(channels.select("channel_id", F.lit(True).alias("_channel")), LOOKUP_MAX_ROWS, lookups_checked)
     cust = customers.select("customer_id", F.lit(True).alias("_customer"))
     return (latest.join(prod, "product_id", "left")
             .join(chan, "channel_id", "left")
@@ -167,16 +178,19 @@ def _fact_select(df: DataFrame, extra=()) -> DataFrame:
 
 
 def resolve_direct_sales(transactions: DataFrame, products: DataFrame, channels: DataFrame,
-                         customers: DataFrame, keep_landing_time: bool = False) -> DataFrame:
+                         customers: DataFrame, keep_landing_time: bool = False, latest_inputs: bool = False,
+                         lookups_checked: bool = False) -> DataFrame:
     """Fact-shaped rows for the latest version of each direct sale.
 
     Products, channels and customers are matched on exact ids (``products`` and
     ``channels`` staged, ``customers`` the customer snapshots); a NULL or unknown
     id drops the sale. Price and geography are the staged product's; agent -1,
-    no commission.
+    no commission. With ``latest_inputs`` the sales and customers given are
+    already the latest versions (as the refresh stages them once).
     """
-    latest = latest_direct_sales(transactions)
-    m = match_direct_sales(latest, products, channels, latest_direct_customers(customers))
+    latest = transactions if latest_inputs else latest_direct_sales(transactions)
+    known = customers if latest_inputs else latest_direct_customers(customers)
+    m = match_direct_sales(latest, products, channels, known, lookups_checked)
     ok = m.where(F.col("_product") & F.col("_channel") & F.col("_customer"))
     rows = ok.select(
         "transaction_id",
@@ -195,12 +209,14 @@ def resolve_direct_sales(transactions: DataFrame, products: DataFrame, channels:
 
 
 def match_feed_sales(latest: DataFrame, products: DataFrame, channels: DataFrame,
-                     resellers: DataFrame) -> DataFrame:
+                     resellers: DataFrame, lookups_checked: bool = False) -> DataFrame:
     """Latest feed sales with their matched members (NULL when not matched)."""
-    prod = broadcast_if_small(_product_lookup(products).withColumn("_product", F.lit(True)), 2 * LOOKUP_MAX_ROWS)
-    chan = broadcast_if_small(_channel_by_name(channels).withColumn("_channel", F.lit(True)), LOOKUP_MAX_ROWS)
-    agents = broadcast_if_small(resellers.select("reseller_id", "commission_pct", F.lit(True).alias("_agent")),
-                                LOOKUP_MAX_ROWS)
+    prod = _lookup(_product_lookup(products).withColumn("_product", F.lit(True)), 2 * LOOKUP_MAX_ROWS,
+                   lookups_checked)
+    chan = _lookup(_channel_by_name(channels).withColumn("_channel", F.lit(True)), LOOKUP_MAX_ROWS,
+                   lookups_checked)
+    agents = _lookup(resellers.select("reseller_id", "commission_pct", F.lit(True).alias("_agent")),
+                     LOOKUP_MAX_ROWS, lookups_checked)
     return (latest.withColumn("_pkey", _sale_product_key("product_id", "product_name"))
             .withColumn("channel_name", _feed_channel_name("sales_channel"))
             .drop("product_id")
@@ -210,14 +226,14 @@ def match_feed_sales(latest: DataFrame, products: DataFrame, channels: DataFrame
 
 
 def resolve_feed_sales(landed: DataFrame, products: DataFrame, channels: DataFrame, resellers: DataFrame,
-                       keep_landing_time: bool = False) -> DataFrame:
+                       keep_landing_time: bool = False, lookups_checked: bool = False) -> DataFrame:
     """Fact-shaped rows for the latest landed version of each reseller sale.
 
     Product by exact id, or by exact name when the id is empty; channel by name
     after removing one leading 'CH'; agent and commission rate from the staged
     reseller. Unmatched sales drop. Commission is amount times rate, half-up to cents.
     """
-    m = match_feed_sales(latest_feed_sales(landed), products, channels, resellers)
+    m = match_feed_sales(latest_feed_sales(landed), products, channels, resellers, lookups_checked)
     ok = m.where(F.col("_product") & F.col("_channel") & F.col("_agent"))
     rows = ok.select(
         "transaction_id",
@@ -239,18 +255,20 @@ def union_sales(*resolved: DataFrame) -> DataFrame:
 
 def unmatched_sales_audit(transactions: DataFrame, customers: DataFrame, csv_landed: DataFrame,
                           xml_landed: DataFrame, products: DataFrame, channels: DataFrame,
-                          resellers: DataFrame) -> DataFrame:
+                          resellers: DataFrame, latest_inputs: bool = False, lookups_checked: bool = False
+                          ) -> DataFrame:
     """Latest sales that the inner joins drop, counted by feed and by the first member
     (product, channel, customer, agent) that finds no match."""
-    direct = match_direct_sales(latest_direct_sales(transactions), products, channels,
-                                latest_direct_customers(customers))
+    latest = transactions if latest_inputs else latest_direct_sales(transactions)
+    known = customers if latest_inputs else latest_direct_customers(customers)
+    direct = match_direct_sales(latest, products, channels, known, lookups_checked)
     direct_reason = (F.when(F.col("_product").isNull(), "product").when(F.col("_channel").isNull(), "channel")
                      .when(F.col("_customer").isNull(), "customer"))
     parts = [direct.select(F.lit("direct").alias("feed"), direct_reason.alias("reason"))]
     feed_reason = (F.when(F.col("_product").isNull(), "product").when(F.col("_channel").isNull(), "channel")
                    .when(F.col("_agent").isNull(), "agent"))
     for name, landed in (("csv", csv_landed), ("xml", xml_landed)):
-        m = match_feed_sales(latest_feed_sales(landed), products, channels, resellers)
+        m = match_feed_sales(latest_feed_sales(landed), products, channels, resellers, lookups_checked)
         parts.append(m.select(F.lit(name).alias("feed"), feed_reason.alias("reason")))
     dropped = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("reason").isNotNull())
     return dropped.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("sales"))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from postmart import schemas
 from postmart.operators.generators import calendar
-from postmart.operators.merge import upsert
+from postmart.operators.merge import insert_all, upsert
 from postmart.operators.relational import new_rows
 from postmart.plans import staging
+from postmart.plans.reports import quality_report
 from postmart.plans.tables import TableStore
 from postmart.sources.feeds import landed_feed_sales
 
@@ -39,27 +40,50 @@ def load_dim_geography(current: DataFrame, staged_products: DataFrame, cities: D
     return current.unionByName(new_rows(rows, current, "geography_key"))
 
 
+def product_source(staged: DataFrame) -> DataFrame:
+    """Staged products in the shape of the product dimension."""
+    return staged.select(F.col("product_id").alias("product_key"), F.col("product_id").alias("original_product_id"),
+                         F.col("name").alias("product_name"), "geography_key", "price")
+
+
+def merge_dim_product(current: DataFrame, source: DataFrame, loaded_at: str) -> DataFrame:
+    return upsert(current, source, "product_key", ["product_name", "geography_key", "price"], loaded_at)
+
+
 def load_dim_product(current: DataFrame, staged: DataFrame, loaded_at: str) -> DataFrame:
     """Type-1 upsert by product id, tracking name, geography and price."""
-    source = staged.select(F.col("product_id").alias("product_key"),
-                           F.col("product_id").alias("original_product_id"),
-                           F.col("name").alias("product_name"), "geography_key", "price")
-    return upsert(current, source, "product_key", ["product_name", "geography_key", "price"], loaded_at)
+    return merge_dim_product(current, product_source(staged), loaded_at)
+
+
+def channel_source(staged: DataFrame) -> DataFrame:
+    """Staged channels in the shape of the channel dimension."""
+    return staged.select(F.col("channel_id").alias("channel_key"), F.col("channel_id").alias("original_channel_id"),
+                         "channel_name")
+
+
+def merge_dim_channel(current: DataFrame, source: DataFrame, loaded_at: str) -> DataFrame:
+    return upsert(current, source, "channel_key", ["channel_name"], loaded_at)
 
 
 def load_dim_channel(current: DataFrame, staged: DataFrame, loaded_at: str) -> DataFrame:
     """Type-1 upsert by channel id, tracking the channel name."""
-    source = staged.select(F.col("channel_id").alias("channel_key"),
-                           F.col("channel_id").alias("original_channel_id"), "channel_name")
-    return upsert(current, source, "channel_key", ["channel_name"], loaded_at)
+    return merge_dim_channel(current, channel_source(staged), loaded_at)
+
+
+def sales_agent_source(staged: DataFrame) -> DataFrame:
+    """Staged resellers in the shape of the sales-agent dimension."""
+    return staged.select(F.col("reseller_id").cast("bigint").alias("sales_agent_key"),
+                         F.col("reseller_id").cast("bigint").alias("original_reseller_id"),
+                         "reseller_name", "commission_pct")
+
+
+def merge_dim_sales_agent(current: DataFrame, source: DataFrame, loaded_at: str) -> DataFrame:
+    return upsert(current, source, "sales_agent_key", ["reseller_name", "commission_pct"], loaded_at)
 
 
 def load_dim_sales_agent(current: DataFrame, staged: DataFrame, loaded_at: str) -> DataFrame:
     """Type-1 upsert by reseller id, tracking name and commission rate (NULL-safe)."""
-    source = staged.select(F.col("reseller_id").cast("bigint").alias("sales_agent_key"),
-                           F.col("reseller_id").cast("bigint").alias("original_reseller_id"),
-                           "reseller_name", "commission_pct")
-    return upsert(current, source, "sales_agent_key", ["reseller_name", "commission_pct"], loaded_at)
+    return merge_dim_sales_agent(current, sales_agent_source(staged), loaded_at)
 
 
 def load_dim_customer(current: DataFrame, conformed: DataFrame, loaded_at: str) -> DataFrame:
@@ -120,13 +144,17 @@ class LandingTables:
 
 @dataclass
 class Staged:
-    """Staged members and landed feed rows of one refresh."""
+    """Staged members and landed feed rows of one refresh, and (when staged once
+    for reuse) the latest direct sales and customers."""
 
     products: DataFrame
     channels: DataFrame
     resellers: DataFrame
     csv_landed: DataFrame
     xml_landed: DataFrame
+    direct_latest: DataFrame | None = None
+    customers_latest: DataFrame | None = None
+    lookups_checked: bool = False
 
 
 def stage(landing: LandingTables, store: TableStore | None = None) -> Staged:
@@ -135,7 +163,7 @@ def stage(landing: LandingTables, store: TableStore | None = None) -> Staged:
     def keep(name, df):
         return store.publish(f"staging/{name}", df) if store is not None else df
 
-    return Staged(
+    staged = Staged(
         products=keep("products", staging.stage_products(landing.products, landing.cities)),
         channels=keep("channels", staging.stage_channels(landing.channels)),
         resellers=keep("resellers", staging.stage_resellers(landing.resellers)),
@@ -143,20 +171,36 @@ def stage(landing: LandingTables, store: TableStore | None = None) -> Staged:
                                                        "csv")),
         xml_landed=keep("xml_sales", landed_feed_sales(landing.listing, landing.csv_lines, landing.xml_files,
                                                        "xml")),
+        direct_latest=(keep("direct_sales", staging.latest_direct_sales(landing.transactions))
+                       if store is not None else None),
+        customers_latest=(keep("customers", staging.latest_direct_customers(landing.customers))
+                          if store is not None else None),
     )
+    if store is not None:
+        staged.lookups_checked = staging.lookups_are_small(staged.products, staged.channels, staged.resellers)
+    return staged
 
 
 def staged_sales(landing: LandingTables, st: Staged, keep_landing_time: bool = False) -> DataFrame:
     """union_sales of the three resolved feeds."""
-    direct = staging.resolve_direct_sales(landing.transactions, st.products, st.channels, landing.customers,
-                                          keep_landing_time)
-    csv = staging.resolve_feed_sales(st.csv_landed, st.products, st.channels, st.resellers, keep_landing_time)
-    xml = staging.resolve_feed_sales(st.xml_landed, st.products, st.channels, st.resellers, keep_landing_time)
+    if st.direct_latest is not None and st.customers_latest is not None:
+        direct = staging.resolve_direct_sales(st.direct_latest, st.products, st.channels, st.customers_latest,
+                                              keep_landing_time, latest_inputs=True,
+                                              lookups_checked=st.lookups_checked)
+    else:
+        direct = staging.resolve_direct_sales(landing.transactions, st.products, st.channels, landing.customers,
+                                              keep_landing_time)
+    csv = staging.resolve_feed_sales(st.csv_landed, st.products, st.channels, st.resellers, keep_landing_time,
+                                     st.lookups_checked)
+    xml = staging.resolve_feed_sales(st.xml_landed, st.products, st.channels, st.resellers, keep_landing_time,
+                                     st.lookups_checked)
     return staging.union_sales(direct, csv, xml)
 
 
 def conformed_customers(landing: LandingTables, st: Staged) -> DataFrame:
-    return staging.conform_customers(landing.customers, st.csv_landed.unionByName(st.xml_landed), st.resellers)
+    customers = st.customers_latest if st.customers_latest is not None else landing.customers
+    return staging.conform_customers(customers, st.csv_landed.unionByName(st.xml_landed), st.resellers,
+                                     st.lookups_checked)
 
 
 DIMENSIONS = {
@@ -168,46 +212,58 @@ DIMENSIONS = {
 }
 
 
+def _load(store: TableStore, name: str, schema, loaded_at: str, source: DataFrame, merge) -> DataFrame:
+    """Publish the next version of ``name``: a merge into the current version, or,
+    when the table has no version yet, every source row stamped as inserted."""
+    if store.exists(name):
+        return store.publish(name, merge(store.read(name, schema), source, loaded_at))
+    return store.publish(name, insert_all(source, schema, loaded_at))
+
+
 def refresh_warehouse(spark: SparkSession, landing: LandingTables, store: TableStore, loaded_at: str,
                       report=None) -> dict[str, DataFrame]:
     """The nightly job: stage, load the six dimensions and the fact in dependency
-    order, then audit unmatched sales and run the quality report.
+    order, then audit unmatched sales and run the data checks.
 
     Every table is published as a new version only after it is written
-    completely. ``report`` (landing, tables) -> {name: DataFrame} runs the data
-    checks; their results are written beside the tables and never stop the load.
+    completely. ``report`` (landing, staged, tables) -> {name: violations} runs
+    the data checks; their violating rows are written beside the tables, the
+    report is built from them, and a failing check never stops the load.
     Returns the published tables.
     """
     st = stage(landing, store)
     out: dict[str, DataFrame] = {}
 
-    def current(name):
-        return store.read(name, DIMENSIONS.get(name) or (schemas.FACT_SALES if name == "fact_sales" else None))
-
-    out["dim_geography"] = store.publish(
-        "dim_geography", load_dim_geography(current("dim_geography"), st.products, landing.cities))
-    out["dim_product"] = store.publish("dim_product", load_dim_product(current("dim_product"), st.products,
-                                                                      loaded_at))
-    out["dim_channel"] = store.publish("dim_channel", load_dim_channel(current("dim_channel"), st.channels,
-                                                                      loaded_at))
-    out["dim_sales_agent"] = store.publish(
-        "dim_sales_agent", load_dim_sales_agent(current("dim_sales_agent"), st.resellers, loaded_at))
-    out["dim_customer"] = store.publish(
-        "dim_customer", load_dim_customer(current("dim_customer"), conformed_customers(landing, st), loaded_at))
-    dates = store.read("dim_date") if store.exists("dim_date") else spark.createDataFrame([], "date_key int")
+    if store.exists("dim_geography"):
+        geo = load_dim_geography(store.read("dim_geography", schemas.DIM_GEOGRAPHY), st.products, landing.cities)
+    else:
+        geo = load_dim_geography(spark.createDataFrame([], schemas.DIM_GEOGRAPHY), st.products, landing.cities)
+    out["dim_geography"] = store.publish("dim_geography", geo)
+    out["dim_product"] = _load(store, "dim_product", schemas.DIM_PRODUCT, loaded_at,
+                               product_source(st.products), merge_dim_product)
+    out["dim_channel"] = _load(store, "dim_channel", schemas.DIM_CHANNEL, loaded_at,
+                               channel_source(st.channels), merge_dim_channel)
+    out["dim_sales_agent"] = _load(store, "dim_sales_agent", schemas.DIM_SALES_AGENT, loaded_at,
+                                   sales_agent_source(st.resellers), merge_dim_sales_agent)
+    out["dim_customer"] = _load(store, "dim_customer", schemas.DIM_CUSTOMER, loaded_at,
+                                conformed_customers(landing, st), load_dim_customer)
     if store.exists("dim_date"):
-        out["dim_date"] = store.publish("dim_date", load_dim_date(dates))
+        out["dim_date"] = store.publish("dim_date", load_dim_date(store.read("dim_date")))
     else:
         out["dim_date"] = store.publish("dim_date", calendar(spark, CALENDAR_START, CALENDAR_DAYS))
-    out["fact_sales"] = store.publish("fact_sales", load_fact_sales(current("fact_sales"),
-                                                                    staged_sales(landing, st), loaded_at))
+    out["fact_sales"] = _load(store, "fact_sales", schemas.FACT_SALES, loaded_at,
+                              staged_sales(landing, st).select(*schemas.FACT_COLUMNS), load_fact_sales)
     out["unmatched_sales"] = store.publish("audit/unmatched_sales", staging.unmatched_sales_audit(
-        landing.transactions, landing.customers, st.csv_landed, st.xml_landed, st.products, st.channels,
-        st.resellers))
+        st.direct_latest, st.customers_latest, st.csv_landed, st.xml_landed, st.products, st.channels,
+        st.resellers, latest_inputs=True, lookups_checked=st.lookups_checked))
+    for name in ("products", "channels", "resellers", "csv_sales", "xml_sales", "direct_sales", "customers"):
+        out[f"staging/{name}"] = store.read(f"staging/{name}")
     if report is not None:
         try:
-            for name, df in report(landing, st, out).items():
-                out[name] = store.publish(f"audit/{name}", df)
+            stored = {name: store.publish(f"audit/violations/{name}", df)
+                      for name, df in report(landing, st, out).items()}
+            out.update({f"violations/{k}": v for k, v in stored.items()})
+            out["quality_report"] = store.publish("audit/quality_report", quality_report(stored))
         except Exception as exc:  # a failing check must never undo or stop the load
             out["report_error"] = spark.createDataFrame([(type(exc).__name__, str(exc)[:2000])],
                                                         "error string, message string")

@@ -46,9 +46,10 @@ def record_to_json(r: Column) -> Column:
 
 
 def xml_documents_as_json(checked_documents: DataFrame) -> DataFrame:
-    """``imported_file, record_no, data``: one JSON text per record of the given
-    (already accepted) XML documents, numbered from 1 in document order."""
-    return (checked_documents.select("file_name", F.posexplode("records").alias("pos", "r"))
+    """``imported_file, record_no, data``: one JSON text per record of the accepted
+    documents among the given checked XML documents, numbered from 1 in document order."""
+    records = F.when(F.col("accepted"), F.col("records"))
+    return (checked_documents.select("file_name", F.posexplode(records).alias("pos", "r"))
             .select(F.col("file_name").alias("imported_file"), (F.col("pos") + 1).cast("int").alias("record_no"),
                     record_to_json(F.col("r")).alias("data")))
 

@@ -95,12 +95,23 @@ def csv_file_outcomes(parsed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- XML feed
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the input has fewer partitions than the
+    cluster's parallelism (a few large files), so CPU-heavy per-row work such as
+    XML parsing runs on every core; otherwise leave the partitioning alone."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def parse_xml_documents(files: DataFrame) -> DataFrame:
     """One row per XML document: ``file_name``, ``well_formed`` and its ``records``.
 
     Parsed JVM-side with ``from_xml``; a document cut short, or with text after
     its root, is not well-formed. An empty ``<transactions>`` has no records.
     """
+    files = spread(files)
     doc = F.from_xml(F.col("content"), XML_DOCUMENT_DDL, XML_OPTIONS)
     tail = F.rtrim(F.col("content"))
     closed = tail.endswith("</transactions>") | (tail.endswith("/>") & tail.contains("<transactions"))
@@ -138,10 +149,17 @@ def check_xml_documents(files: DataFrame) -> DataFrame:
 
 
 def xml_records(documents: DataFrame) -> DataFrame:
-    """Typed records of the given checked documents, numbered from 1 in document
-    order. Empty or missing element texts are NULL (the transaction id is kept as written)."""
+    """Typed records of the accepted documents among the given checked ones,
+    numbered from 1 in document order. Empty or missing element texts are NULL
+    (the transaction id is kept as written).
+
+    Rejected documents explode to no rows instead of being filtered out: a filter
+    on the verdict would be pushed below the parse and make Spark parse every
+    document again.
+    """
     rec = F.col("r")
-    exploded = documents.select("file_name", F.posexplode("records").alias("pos", "r"),
+    records = F.when(F.col("accepted"), F.col("records")) if "accepted" in documents.columns else F.col("records")
+    exploded = documents.select("file_name", F.posexplode(records).alias("pos", "r"),
                                 *[c for c in documents.columns if c == "loaded_timestamp"])
     return exploded.select(
         F.col("file_name").alias("imported_file"),
@@ -221,7 +239,7 @@ def accepted_csv_sales(csv_lines: DataFrame, files: DataFrame, loaded_timestamp:
 def accepted_xml_sales(xml_files: DataFrame, files: DataFrame, loaded_timestamp: Column | None = None) -> DataFrame:
     """Every record of the given XML documents, typed, when the whole document is accepted."""
     wanted = files.select("file_name", *([] if loaded_timestamp is not None else [F.col("loaded_timestamp")]))
-    docs = check_xml_documents(xml_files).where("accepted").join(wanted, "file_name", "inner")
+    docs = check_xml_documents(xml_files).join(wanted, "file_name", "inner")
     landed = xml_records(docs)
     if loaded_timestamp is not None:
         landed = landed.withColumn("loaded_timestamp", loaded_timestamp)

@@ -50,13 +50,16 @@ def land_csv_batch(files: DataFrame, batch_id: int, landing_root: str) -> None:
 def land_xml_batch(files: DataFrame, batch_id: int, landing_root: str) -> None:
     """Judge and land one micro-batch of whole XML files."""
     now = F.localtimestamp().cast("timestamp_ntz")
-    checked = feeds.check_xml_documents(files)
-    rows = (feeds.xml_records(checked.where("accepted")).withColumn("loaded_timestamp", now)
-            .select(*feeds.FEED_SALE_COLUMNS))
-    _write_batch(rows, f"{landing_root}/{LANDING_XML}", batch_id)
-    rejected = checked.where(~F.col("accepted")).select(
-        "file_name", F.lit("xml").alias("extension"), "record_count", "bad_records")
-    _write_batch(rejected, f"{landing_root}/{QUARANTINE}/feed=xml", batch_id)
+    checked = feeds.check_xml_documents(files).persist()   # one micro-batch, parsed once for both writes
+    try:
+        rows = (feeds.xml_records(checked).withColumn("loaded_timestamp", now)
+                .select(*feeds.FEED_SALE_COLUMNS))
+        _write_batch(rows, f"{landing_root}/{LANDING_XML}", batch_id)
+        rejected = checked.where(~F.col("accepted")).select(
+            "file_name", F.lit("xml").alias("extension"), "record_count", "bad_records")
+        _write_batch(rejected, f"{landing_root}/{QUARANTINE}/feed=xml", batch_id)
+    finally:
+        checked.unpersist()
 
 
 def stream_reseller_files(spark: SparkSession, csv_folder: str, xml_folder: str, landing_root: str,
