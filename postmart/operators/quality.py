@@ -8,6 +8,7 @@ checks (ranges and sequences), which sort within each partition key.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -283,3 +284,59 @@ def column_constraints(df: DataFrame, column: str, not_null: bool = False, uniqu
     if not parts:
         return counts.limit(0).select(F.lit("").alias("constraint_name"), "value", "n")
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+@dataclass
+class Check:
+    """One data check for a report: its violations and how they are judged.
+
+    ``severity`` is 'error' or 'warn'. A check errors when its failure count meets
+    ``error_if`` (for error checks), warns when it meets ``warn_if``, and passes
+    otherwise; thresholds are comparisons such as '!= 0', '> 10' or '< 1'.
+    ``where`` filters the violating rows before counting.
+    """
+
+    name: str
+    violations: DataFrame
+    severity: str = "error"
+    warn_if: str = "!= 0"
+    error_if: str = "!= 0"
+    where: object = None
+
+
+def failure_count(violations: DataFrame) -> Column:
+    """The failure count of a violations frame: summed differences for row-count
+    comparisons, rows plus the imbalance between the sides for set equality, and
+    the number of rows otherwise."""
+    cols = set(violations.columns)
+    if "diff_count" in cols:
+        return F.coalesce(F.sum("diff_count"), F.lit(0))
+    if "row_count_delta" in cols:
+        return F.coalesce(F.sum("row_count_delta"), F.lit(0))
+    if "which_diff" in cols:
+        a = F.sum(F.when(F.col("which_diff") == "a_minus_b", 1).otherwise(0))
+        b = F.sum(F.when(F.col("which_diff") == "b_minus_a", 1).otherwise(0))
+        return F.count(F.lit(1)) + F.coalesce(F.abs(a - b), F.lit(0))
+    return F.count(F.lit(1))
+
+
+def _meets(threshold: str) -> Column:
+    return F.expr(f"failures {threshold}")
+
+
+def quality_report(checks) -> DataFrame:
+    """One row per check: ``check_name``, ``failures`` and ``status`` ('pass', 'warn'
+    or 'error'). Each count is one aggregate over that check's violations; the
+    report never raises on failures, so a load it follows is never stopped."""
+    if isinstance(checks, dict):
+        checks = [Check(name, df) for name, df in checks.items()]
+    rows = []
+    for c in checks:
+        v = c.violations.where(_expr(c.where)) if c.where is not None else c.violations
+        counted = v.agg(failure_count(v).cast("bigint").alias("failures"))
+        if c.severity == "error":
+            status = F.when(_meets(c.error_if), "error").when(_meets(c.warn_if), "warn").otherwise("pass")
+        else:
+            status = F.when(_meets(c.warn_if), "warn").otherwise("pass")
+        rows.append(counted.select(F.lit(c.name).alias("check_name"), "failures", status.alias("status")))
+    return reduce(lambda a, b: a.unionByName(b), rows)

@@ -44,13 +44,6 @@ def top_products_by_region(fact: DataFrame, products: DataFrame, geography: Data
 WARNING_CHECKS = ("customer_email_not_null", "reseller_recency")
 
 
-def _count(name: str, violations: DataFrame, measure=None) -> DataFrame:
-    """One report row from a violations frame: its row count, or the sum of ``measure``."""
-    value = F.count(F.lit(1)) if measure is None else F.coalesce(F.sum(measure), F.lit(0))
-    return violations.agg(value.cast("bigint").alias("failures")).select(
-        F.lit(name).alias("check_name"), "failures")
-
-
 def warehouse_checks(landing, staged, tables: dict, now: str = "2024-07-01 00:00:00",
                      recency_days: int = 7, email_share: float = 0.99) -> dict[str, DataFrame]:
     """The violations of each warehouse check, keyed by check name.
@@ -75,17 +68,12 @@ def warehouse_checks(landing, staged, tables: dict, now: str = "2024-07-01 00:00
 
 
 def quality_report(violations: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: ``check_name``, ``failures`` and ``status`` ('pass', or
-    'warn' / 'error' by the check's severity). Row-count checks report the summed
-    differences; the e-mail share check reports 1 when the share is too low."""
-    rows = []
-    for name, df in violations.items():
-        measure = F.col("diff_count") if "diff_count" in df.columns else None
-        rows.append(_count(name, df, measure))
-    report = reduce(lambda a, b: a.unionByName(b), rows)
-    status = (F.when(F.col("failures") == 0, "pass")
-              .when(F.col("check_name").isin(*WARNING_CHECKS), "warn").otherwise("error"))
-    return report.withColumn("status", status)
+    """The warehouse report: one row per check with ``failures`` and ``status``
+    ('pass', else 'warn' for the e-mail share and reseller recency checks and
+    'error' for the others)."""
+    checks = [quality.Check(name, df, severity="warn" if name in WARNING_CHECKS else "error")
+              for name, df in violations.items()]
+    return quality.quality_report(checks)
 
 
 def run_quality_report(landing, staged, tables) -> dict[str, DataFrame]:

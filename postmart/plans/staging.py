@@ -86,6 +86,16 @@ def reseller_customer_key(reseller_id, transaction_id) -> F.Column:
     return surrogate_key(reseller_id, customer_natural_id(reseller_id, transaction_id))
 
 
+def attach_sales_agent(customers: DataFrame, resellers: DataFrame, lookups_checked: bool = False) -> DataFrame:
+    """Add ``sales_agent_key``: the customer's ``reseller_id`` when that reseller is
+    staged, else -1 (no agent)."""
+    agents = _lookup(resellers.select("reseller_id", F.lit(True).alias("_agent")), LOOKUP_MAX_ROWS, lookups_checked)
+    return (customers.join(agents, "reseller_id", "left")
+            .withColumn("sales_agent_key", F.when(F.col("_agent"), F.col("reseller_id"))
+                        .otherwise(F.lit(DIRECT_AGENT)).cast("bigint"))
+            .drop("_agent"))
+
+
 def conform_customers(customers: DataFrame, landed_feeds: DataFrame, resellers: DataFrame,
                       lookups_checked: bool = False) -> DataFrame:
     """Direct and reseller customers in one shape: customer_key, original_customer_id,
@@ -101,16 +111,13 @@ def conform_customers(customers: DataFrame, landed_feeds: DataFrame, resellers:
         F.col("customer_id").alias("original_customer_id"),
         "first_name", "last_name", "email",
         F.lit(DIRECT_AGENT).cast("bigint").alias("sales_agent_key"))
-    agents = _lookup(resellers.select("reseller_id", F.lit(True).alias("_agent")), LOOKUP_MAX_ROWS, lookups_checked)
-    feed = (latest_feed_sales(landed_feeds)
-            .join(agents, "reseller_id", "left")
+    feed = (attach_sales_agent(latest_feed_sales(landed_feeds), resellers, lookups_checked)
             .select(reseller_customer_key(F.col("reseller_id"), F.col("transaction_id")).alias("customer_key"),
                     customer_natural_id(F.col("reseller_id"), F.col("transaction_id")).alias("original_customer_id"),
                     F.col("customer_first_name").alias("first_name"),
                     F.col("customer_last_name").alias("last_name"),
                     F.col("customer_email").alias("email"),
-                    F.when(F.col("_agent"), F.col("reseller_id"))
-                    .otherwise(F.lit(DIRECT_AGENT)).cast("bigint").alias("sales_agent_key")))
+                    "sales_agent_key"))
     return direct.unionByName(feed)
 
 

@@ -137,3 +137,20 @@ def test_not_accepted_values_and_constraints(spark):
     got = rows(q.column_constraints(df, "c", not_null=True, unique=True, accepted_values=["CH1", "CH2"]))
     assert got == [("accepted_values", "CH4", 1), ("accepted_values", "ch1", 1), ("not_null", None, 1),
                    ("unique", "CH1", 2)]
+
+
+def test_quality_report_counts_and_thresholds(spark):
+    a = spark.createDataFrame([(1,), (2,), (2,)], "g int")
+    b = spark.createDataFrame([(1,), (1,), (3,)], "g int")
+    checks = [
+        q.Check("rows", spark.createDataFrame([(1,), (2,)], "x int")),
+        q.Check("warned", spark.createDataFrame([(1,)], "x int"), severity="warn"),
+        q.Check("big_only", spark.createDataFrame([(1,), (5,)], "x int"), error_if="> 5", warn_if="> 0"),
+        q.Check("filtered", spark.createDataFrame([(1,), (5,)], "x int"), where="x > 9"),
+        q.Check("counts", q.equal_rowcount(a, b, by="g", strict=True)),
+        q.Check("sets", q.equality(spark.createDataFrame([(1,), (2,), (4,)], "v int"),
+                                   spark.createDataFrame([(1,)], "v int"))),
+    ]
+    got = {r.check_name: (r.failures, r.status) for r in q.quality_report(checks).collect()}
+    assert got == {"rows": (2, "error"), "warned": (1, "warn"), "big_only": (2, "warn"), "filtered": (0, "pass"),
+                   "counts": (4, "error"), "sets": (4, "error")}
