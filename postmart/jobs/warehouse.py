@@ -53,13 +53,13 @@ def resolve_direct_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_csv_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest CSV reseller sales resolved into fact rows."""
     lt, st = _staged(spark, tables_dir)
-    return staging.resolve_feed_sales(st.csv_landed, st.products, st.channels, st.resellers)
+    return staging.resolve_csv_sales(st.csv_landed, st.products, st.channels, st.resellers)
 
 
 def resolve_xml_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest XML reseller sales resolved into fact rows."""
     lt, st = _staged(spark, tables_dir)
-    return staging.resolve_feed_sales(st.xml_landed, st.products, st.channels, st.resellers)
+    return staging.resolve_xml_sales(st.xml_landed, st.products, st.channels, st.resellers)
 
 
 def union_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

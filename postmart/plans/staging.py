@@ -255,6 +255,18 @@ def resolve_feed_sales(landed: DataFrame, products: DataFrame, channels: DataFra
     return _fact_select(rows, ["loaded_timestamp"] if keep_landing_time else [])
 
 
+def resolve_csv_sales(landed: DataFrame, products: DataFrame, channels: DataFrame, resellers: DataFrame,
+                      keep_landing_time: bool = False, lookups_checked: bool = False) -> DataFrame:
+    """CSV reseller sales resolved into fact rows (the reseller comes from the file name)."""
+    return resolve_feed_sales(landed, products, channels, resellers, keep_landing_time, lookups_checked)
+
+
+def resolve_xml_sales(landed: DataFrame, products: DataFrame, channels: DataFrame, resellers: DataFrame,
+                      keep_landing_time: bool = False, lookups_checked: bool = False) -> DataFrame:
+    """XML reseller sales resolved into fact rows (the reseller comes from the record)."""
+    return resolve_feed_sales(landed, products, channels, resellers, keep_landing_time, lookups_checked)
+
+
 def union_sales(*resolved: DataFrame) -> DataFrame:
     """All resolved sales of the three feeds, by column name, duplicates kept."""
     return reduce(lambda a, b: a.unionByName(b), resolved)

@@ -190,9 +190,9 @@ def staged_sales(landing: LandingTables, st: Staged, keep_landing_time: bool = F
     else:
         direct = staging.resolve_direct_sales(landing.transactions, st.products, st.channels, landing.customers,
                                               keep_landing_time)
-    csv = staging.resolve_feed_sales(st.csv_landed, st.products, st.channels, st.resellers, keep_landing_time,
+    csv = staging.resolve_csv_sales(st.csv_landed, st.products, st.channels, st.resellers, keep_landing_time,
                                      st.lookups_checked)
-    xml = staging.resolve_feed_sales(st.xml_landed, st.products, st.channels, st.resellers, keep_landing_time,
+    xml = staging.resolve_xml_sales(st.xml_landed, st.products, st.channels, st.resellers, keep_landing_time,
                                      st.lookups_checked)
     return staging.union_sales(direct, csv, xml)
 

@@ -54,7 +54,7 @@ def xml_documents_as_json(checked_documents: DataFrame) -> DataFrame:
                     record_to_json(F.col("r")).alias("data")))
 
 
-def write_json_lines(documents: DataFrame, path: str) -> None:
+def xml_to_json_lines(documents: DataFrame, path: str) -> None:
     """Write documents as newline-delimited JSON, one object per line:
     ``{"imported_file": ..., "record_no": ..., "document": {...}}``."""
     head = F.to_json(F.struct("imported_file", "record_no"))

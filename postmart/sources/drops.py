@@ -56,13 +56,13 @@ def read_whole_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
                      F.col("_metadata.file_path").alias("file_path"))
 
 
-def read_csv_drop(spark: SparkSession, path: str) -> DataFrame:
+def read_reseller_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of every ``*.csv`` file in a drop folder (placeholders and partial
     uploads are skipped by the name filter)."""
     return csv_text_to_lines(read_whole_files(spark, path, "*.csv").select("file_name", "content"))
 
 
-def read_xml_drop(spark: SparkSession, path: str) -> DataFrame:
+def read_reseller_xml(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, content`` of every ``*.xml`` file in a drop folder."""
     return read_whole_files(spark, path, "*.xml").select("file_name", "content")
 

@@ -256,3 +256,41 @@ def landed_feed_sales(listing: DataFrame, csv_lines: DataFrame, xml_files: DataF
     if feed == "xml":
         return accepted_xml_sales(xml_files, files)
     raise ValueError(f"unknown feed {feed!r}")
+
+
+def rejection_reasons(listing: DataFrame, csv_lines: DataFrame, xml_files: DataFrame) -> DataFrame:
+    """Why each rejected drop file was rejected: ``file_name, extension,
+    record_count, bad_quantity, bad_amount, bad_date, unreadable``.
+
+    CSV counts come from one partial aggregate per file; XML counts are computed
+    inside each document's own row, so no document is shuffled."""
+    parsed = parse_csv_lines(csv_lines)
+    csv = (parsed.groupBy(F.col("imported_file").alias("file_name"))
+           .agg(F.count(F.lit(1)).alias("record_count"),
+                F.count_if(F.col("qty").isNull()).alias("bad_quantity"),
+                F.count_if(F.col("total_amount").isNull()).alias("bad_amount"),
+                F.count_if(F.col("bought_date").isNull()).alias("bad_date"))
+           .withColumn("unreadable", F.lit(False)))
+    docs = parse_xml_documents(xml_files)
+    recs = F.col("records")
+
+    def bad(test) -> Column:
+        return F.when(F.col("well_formed"), F.size(F.filter(recs, test)).cast("bigint"))
+
+    xml = docs.select(
+        "file_name",
+        F.when(F.col("well_formed"), F.size(recs).cast("bigint")).alias("record_count"),
+        bad(lambda r: parse_quantity(r["qty"]).isNull()).alias("bad_quantity"),
+        bad(lambda r: parse_amount(r["totalAmount"]).isNull()).alias("bad_amount"),
+        bad(lambda r: parse_feed_date(r["dateCreated"], "yyyyMMdd").isNull()).alias("bad_date"),
+        (~F.col("well_formed")).alias("unreadable"))
+    cols = ["file_name", "extension", "record_count", "bad_quantity", "bad_amount", "bad_date", "unreadable"]
+    listed = listing.select("file_name", "extension")
+    csv_out = listed.where(F.col("extension") == "csv").join(csv, "file_name").select(*cols)
+    xml_out = (listed.where(F.col("extension") == "xml").join(xml, "file_name", "left")
+               .select("file_name", "extension", "record_count", "bad_quantity", "bad_amount", "bad_date",
+                       F.coalesce("unreadable", F.lit(True)).alias("unreadable")))
+    out = csv_out.unionByName(xml_out)
+    rejected = (F.col("unreadable") | (F.col("bad_quantity") > 0) | (F.col("bad_amount") > 0)
+                | (F.col("bad_date") > 0))
+    return out.withColumn("_rejected", rejected).where("_rejected").drop("_rejected")

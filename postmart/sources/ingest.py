@@ -80,7 +80,7 @@ def read_landed(store: TableStore, table: str, loaded_at: str) -> DataFrame:
 def import_csv(store: TableStore, listing: DataFrame, csv_lines: DataFrame, registry: DataFrame,
                loaded_at: str) -> ImportResult:
     """Import the pending CSV files of the listing (``csv_lines`` holds the raw lines
-    of the drop folder, as :func:`postmart.sources.drops.read_csv_drop` reads them)."""
+    of the drop folder, as :func:`postmart.sources.drops.read_reseller_csv` reads them)."""
     pending = pending_files(listing, registry, "csv").select("file_name", "extension")
     outcomes = feeds.csv_outcomes(pending, csv_lines.join(pending.select("file_name"), "file_name", "left_semi"))
     outcomes = store.publish("imports/csv_outcomes", outcomes)

@@ -131,7 +131,7 @@ def test_json_documents_round_trip(spark):
     second = data[("rawDailySales_20233101_1001.xml", 2)]
     assert "customer" not in second and second["productID"] is None and "totalAmount" in second
     path = tempfile.mkdtemp(prefix="postmart-json-") + "/docs"
-    documents.write_json_lines(out, path)
+    documents.xml_to_json_lines(out, path)
     landed = documents.land_json_documents(spark, path, "2024-07-02 04:00:00")
     assert rows(landed.select("imported_file", "record_no", "data")) == rows(out)
     flat = documents.flatten_reseller_documents(landed)
@@ -151,7 +151,7 @@ def test_drop_folder_readers(spark):
         fh.write(schemas.CSV_HEADER + "\n")
     open(f"{root}/csv/.keep", "w").close()
     open(f"{root}/csv/DailySales_20230202_1003.csv.partial", "w").write("junk")
-    got = rows(drops.read_csv_drop(spark, f"{root}/csv"))
+    got = rows(drops.read_reseller_csv(spark, f"{root}/csv"))
     assert got == [
         ("DailySales_20230131_1003.csv", 2, "TC0", 'Pier, "Gulls"', "", "3", "6.9", "CHweb", "Zoë", "Ng", "",
          "Perth ", "2023-01-31"),
@@ -164,7 +164,7 @@ def test_drop_folder_readers(spark):
     os.makedirs(f"{root}/xml")
     with open(f"{root}/xml/rawDailySales_20233101_1001.xml", "w", encoding="utf-8") as fh:
         fh.write(XML_TWO)
-    xml = drops.read_xml_drop(spark, f"{root}/xml")
+    xml = drops.read_reseller_xml(spark, f"{root}/xml")
     assert feeds.xml_records(feeds.check_xml_documents(xml)).count() == 2
 
 
@@ -211,3 +211,23 @@ def test_csv_import_rerun_after_crash_lands_nothing_twice(spark):
         "DailySales_20230202_1003.csv": False}
     again = ingest.import_csv(store, lst, lines, rerun.registry, at)
     assert rows(again.landed) == expected
+
+
+def test_rejection_reasons(spark):
+    data = [line("DailySales_20230131_1003.csv", 2),
+            line("DailySales_20230131_1004.csv", 2, quantity="three"),
+            line("DailySales_20230131_1004.csv", 3, quantity="2.5", created_date="2023-02-30"),
+            line("DailySales_20230201_1004.csv", 2, total_amount="N/A")]
+    lines = csv_lines(spark, data)
+    names = ["DailySales_20230131_1003.csv", "DailySales_20230131_1004.csv", "DailySales_20230201_1004.csv",
+             "rawDailySales_20233101_1001.xml", "rawDailySales_20230302_1001.xml", "rawDailySales_20230402_1001.xml",
+             "rawDailySales_20230502_1001.xml"]
+    got = {r.file_name: tuple(r)[2:] for r in feeds.rejection_reasons(listing(spark, names), lines,
+                                                                        xml_docs(spark)).collect()}
+    assert got == {
+        "DailySales_20230131_1004.csv": (2, 2, 0, 1, False),
+        "DailySales_20230201_1004.csv": (1, 0, 1, 0, False),
+        "rawDailySales_20230302_1001.xml": (None, None, None, None, True),     # cut short
+        "rawDailySales_20230402_1001.xml": (2, 1, 0, 0, False),
+        "rawDailySales_20230502_1001.xml": (None, None, None, None, True),     # listed, no document
+    }

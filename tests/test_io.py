@@ -78,9 +78,9 @@ def test_jdbc_replace_and_partitioned_read(spark):
     df = spark.createDataFrame([("PA1", "Zoë ", D("1.50"), 1), ("PA2", "Ann", D("9.90"), 7)],
                                "product_id string, name string, price decimal(18,2), geography_key int")
     other = spark.createDataFrame([(1,)], "whatever int")
-    jdbc.replace_table(other, url, "products", properties={"driver": DERBY})
+    jdbc.replace_jdbc_table(other, url, "products", properties={"driver": DERBY})
     for _ in range(2):
-        jdbc.replace_table(df, url, "products", num_partitions=2, properties={"driver": DERBY})
+        jdbc.replace_jdbc_table(df, url, "products", num_partitions=2, properties={"driver": DERBY})
     back = jdbc.read_table(spark, url, "products", partition_column="geography_key", lower_bound=1,
                            upper_bound=8, num_partitions=3, properties={"driver": DERBY})
     assert back.rdd.getNumPartitions() == 3
