@@ -181,3 +181,32 @@ def test_stream_fold_matches_refresh(spark, landing):
     assert rows(fact.drop("loaded_timestamp")) == rows(expected)
     again = facts.stream_fact_sales(spark, ctx, paths, f"{root}/ck", max_files_per_trigger=1)
     assert rows(again.drop("loaded_timestamp")) == rows(expected)
+
+
+def test_resolved_plus_dropped_equals_latest(spark, small):
+    from postmart.jobs._common import landing_tables
+    lt = landing_tables(spark, small)
+    st = warehouse.stage(lt)
+    audit = {(r.feed, r.reason): r.sales for r in staging.unmatched_sales_audit(
+        lt.transactions, lt.customers, st.csv_landed, st.xml_landed, st.products, st.channels,
+        st.resellers).collect()}
+    resolved = {
+        "direct": staging.resolve_direct_sales(lt.transactions, st.products, st.channels, lt.customers).count(),
+        "csv": staging.resolve_csv_sales(st.csv_landed, st.products, st.channels, st.resellers).count(),
+        "xml": staging.resolve_xml_sales(st.xml_landed, st.products, st.channels, st.resellers).count(),
+    }
+    latest = {"direct": staging.latest_direct_sales(lt.transactions).count(),
+              "csv": staging.latest_feed_sales(st.csv_landed).count(),
+              "xml": staging.latest_feed_sales(st.xml_landed).count()}
+    for feed in ("direct", "csv", "xml"):
+        dropped = sum(n for (f, _), n in audit.items() if f == feed)
+        assert resolved[feed] + dropped == latest[feed], feed
+
+
+def test_existing_empty_incremental_target_loads_everything(spark, landing):
+    st = warehouse.stage(landing)
+    path = tempfile.mkdtemp(prefix="postmart-inc-") + "/t"
+    spark.createDataFrame([], incremental.INCREMENTAL_SALES).write.parquet(path)
+    assert incremental.read_target(spark, path).count() == 0
+    out = incremental.append_incremental(spark, path, landing, st)
+    assert out.count() == 6
