@@ -25,13 +25,32 @@ INCREMENTAL_SALES = StructType(
 )
 
 
-def read_target(spark: SparkSession, path: str) -> DataFrame:
-    """The append-only target, or an empty one."""
+def append_new_rows(spark: SparkSession, path: str, schema: StructType, source: DataFrame, transform,
+                    column: str = "loaded_timestamp", target_filter=None) -> DataFrame:
+    """Append to the Parquet table at ``path`` the transform of the source rows
+    strictly newer than the table's greatest ``column`` (among the target rows
+    matching ``target_filter``); the first run, or an empty table, takes every
+    source row. Earlier rows are never rewritten. Returns the appended rows."""
+    target = read_table_or_empty(spark, path, schema)
+    if target_filter is not None:
+        target = target.where(target_filter)
+    fresh = transform(after_high_water_mark(source, target, column)).select(*schema.fieldNames())
+    fresh.write.mode("append").parquet(path)
+    return fresh
+
+
+def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path`` with ``schema``, or an empty one when none exists."""
     from postmart.plans.tables import _fs
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return spark.createDataFrame([], INCREMENTAL_SALES)
-    return spark.read.schema(INCREMENTAL_SALES).parquet(path)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_target(spark: SparkSession, path: str) -> DataFrame:
+    """The append-only staged sales, or an empty table."""
+    return read_table_or_empty(spark, path, INCREMENTAL_SALES)
 
 
 def incremental_batch(target: DataFrame, direct: DataFrame, csv_landed: DataFrame, xml_landed: DataFrame,

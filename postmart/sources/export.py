@@ -5,6 +5,9 @@ Numbering never sorts a reseller's sales in one task: sales are counted per
 (reseller, day, bucket), running offsets are taken over that small count table,
 and each bucket numbers its own rows. Ids are therefore exactly 0..n-1 per
 reseller, and every id of an earlier day is smaller than every id of a later day.
+Files are written after a ``rebalance`` on (reseller, day): AQE coalesces small
+days into few tasks and splits a busy day over several, each writing its own
+file into that day's folder.
 """
 
 from __future__ import annotations
@@ -19,6 +22,13 @@ from postmart.schemas import CSV_FIELDS, CSV_HEADER
 NUMBER_BUCKETS = 16
 
 
+def _rebalance(df: DataFrame) -> DataFrame:
+    """Spread the rows of each (reseller, day) folder over the cluster before
+    writing: one file per folder normally, several for a busy day."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.hint("rebalance", slots, "reseller_id", "day")
+
+
 def number_per_reseller(sales: DataFrame, prefix: str, reseller: str = "reseller_id", day: str = "day",
                         tie: str = "transaction_id", buckets: int = NUMBER_BUCKETS) -> DataFrame:
     """Replace ``transaction_id`` by '<prefix><n>', n counting from 0 per reseller in day order."""
@@ -51,7 +61,7 @@ def export_daily_csv(sales: DataFrame, path: str) -> None:
     }
     header = CSV_HEADER.split(",")
     out = rows.select("reseller_id", "day", *[source[f].alias(h) for f, h in zip(CSV_FIELDS, header)])
-    (out.repartition("reseller_id", "day").write.mode("errorifexists").partitionBy("reseller_id", "day")
+    (_rebalance(out).write.mode("errorifexists").partitionBy("reseller_id", "day")
      .option("header", "true").option("escape", '"').option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
@@ -94,7 +104,7 @@ def export_daily_xml(sales: DataFrame, path: str) -> None:
                  F.col("customer_email").alias("email")).alias("customer"),
         F.date_format("bought_date", "yyyyMMdd").alias("dateCreated"),
         F.col("office_location").alias("seriesCity"))
-    (out.repartition("reseller_id", "day").write.mode("errorifexists").partitionBy("reseller_id", "day")
+    (_rebalance(out).write.mode("errorifexists").partitionBy("reseller_id", "day")
      .format("xml").option("rootTag", "transactions").option("rowTag", "transaction")
      .option("encoding", "UTF-8").save(path))
 

@@ -48,3 +48,10 @@ def update_file_registry(registry: DataFrame, outcomes: DataFrame) -> DataFrame:
     updated = o.join(known, "filename", "left").select(
         "filename", F.coalesce("_known_ext", "_ext").alias("extension"), "load_date", "processed", "validated")
     return kept.select("filename", "extension", "load_date", "processed", "validated").unionByName(updated)
+
+
+def pending_drop_files(spark, path: str, registry: DataFrame, extension: str, stage: str = "validated") -> DataFrame:
+    """Files of ``extension`` in the drop folder at ``path`` that the registry does not
+    yet mark in ``stage``. The folder is listed without reading file contents."""
+    from postmart.sources.drops import list_drop
+    return pending_files(list_drop(spark, path), registry, extension, stage)

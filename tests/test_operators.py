@@ -165,3 +165,27 @@ def test_calendar_rows(spark):
                 .select("day_of_month", "day_suffix").collect()}
     assert suffixes[2] == "2nd" and suffixes[3] == "3rd" and suffixes[11] == "11th" and suffixes[22] == "22nd"
     assert cal.where("year(date_actual) <> year_actual").count() == 136
+
+
+def test_project_source_feeds_two_names(spark):
+    df = spark.createDataFrame([("CH1", "web", TS(2023, 1, 1))], "channel_id string, channel_name string, "
+                                                                 "loaded_timestamp timestamp_ntz")
+    out = rel.project_source(df, {"channel_key": "channel_id", "original_channel_id": "channel_id",
+                                  "channel_name": "channel_name"})
+    assert out.columns == ["channel_key", "original_channel_id", "channel_name"]
+    assert rows(out) == [("CH1", "CH1", "web")]
+
+
+def test_append_new_rows(spark):
+    import tempfile
+    from postmart.plans.incremental import append_new_rows
+    from pyspark.sql.types import StructType
+    schema = StructType.fromJson({"type": "struct", "fields": [
+        {"name": "id", "type": "integer", "nullable": True, "metadata": {}},
+        {"name": "loaded_timestamp", "type": "timestamp_ntz", "nullable": True, "metadata": {}}]})
+    path = tempfile.mkdtemp(prefix="postmart-append-") + "/t"
+    src = spark.createDataFrame([(1, TS(2023, 1, 1)), (2, TS(2023, 1, 2))], schema)
+    assert append_new_rows(spark, path, schema, src, lambda d: d).count() == 2
+    more = src.unionByName(spark.createDataFrame([(3, TS(2023, 1, 3)), (4, None)], schema))
+    assert rows(append_new_rows(spark, path, schema, more, lambda d: d)) == [(3, TS(2023, 1, 3))]
+    assert spark.read.parquet(path).count() == 3
