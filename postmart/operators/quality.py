@@ -178,65 +178,113 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_b
     """Ranges, sorted by (lower, upper) within each partition, that break
     ``lower < upper`` (``<=`` when zero length is allowed) or ``upper OP next lower``
     (OP ``<=`` for gaps 'allowed', ``=`` for 'not_allowed', ``<`` for 'required').
-    NULL bounds fail; the last range of a partition skips the second rule."""
+    NULL bounds fail; the last range of a partition skips the second rule.
+
+    The next range is found by :func:`neighbours`, so a partition holding most of
+    the rows is still sorted by many tasks.
+    """
     keys = _names(partition_by)
-    w = Window.partitionBy(*keys).orderBy(F.col(lower).asc_nulls_last(), F.col(upper).asc_nulls_last())
-    nxt = F.lead(F.col(lower)).over(w)
-    is_last = F.lead(F.lit(1)).over(w).isNull()
+    nb = neighbours(df, keys, [lower, upper], [lower], "next")
+    nxt = F.col(f"_next_{lower}")
+    is_last = ~F.col("_has_next")
     lo, hi = F.col(lower), F.col(upper)
     own = (lo <= hi) if zero_length_range_allowed else (lo < hi)
     rel = {"allowed": hi <= nxt, "not_allowed": hi == nxt, "required": hi < nxt}[gaps]
     ok = F.coalesce(own, F.lit(False)) & (is_last | F.coalesce(rel, F.lit(False)))
-    return df.withColumn("_ok", ok).where(~F.col("_ok")).drop("_ok")
+    return nb.withColumn("_ok", ok).where(~F.col("_ok")).select(*df.columns)
 
 
 def sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: str | None = None,
                       by=()) -> DataFrame:
     """Values that are not the previous value plus the step (numeric, or a ``datepart``
-    step for dates and times), with ``previous_<column>``. The first value passes.
-
-    Ungrouped, the table is range-partitioned on the value and each partition is
-    checked on its own; the predecessor of a partition's first row comes from the
-    previous partition's last value, found by a small aggregate.
-    """
+    step for dates and times), with ``previous_<column>``. The first value of each
+    group passes. The predecessor comes from :func:`neighbours`, so neither the
+    whole table nor one large group is sorted in a single task."""
     keys = _names(by)
     prev_name = f"previous_{column}"
-    if keys:
-        w = Window.partitionBy(*keys).orderBy(F.col(column))
-        prev = F.lag(F.col(column)).over(w)
-        out = df.withColumn(prev_name, prev)
-    elif isinstance(df.schema[column].dataType, T.NumericType):
-        out = _lag_by_ranges(df, column, prev_name)
-    else:
-        out = df.withColumn(prev_name, F.lag(F.col(column)).over(Window.orderBy(F.col(column))))
+    nb = neighbours(df, keys, [column], [column], "previous")
+    out = nb.select(*df.columns, F.col(f"_previous_{column}").alias(prev_name))
     expected = (F.col(prev_name) + F.lit(interval)) if datepart is None else \
         F.timestamp_add(datepart.upper(), F.lit(interval), F.col(prev_name))
     return out.where(F.col(prev_name).isNotNull() & ~(F.col(column) == expected))
 
 
-def _lag_by_ranges(df: DataFrame, column: str, prev_name: str, buckets: int = 64) -> DataFrame:
-    """The previous value of ``column`` in ascending order over the whole table,
-    without sorting everything in one task.
+# Value ranges per group used to spread an ordered scan over many tasks.
+NEIGHBOUR_RANGES = 64
 
-    Values are cut into ``buckets`` ranges by approximate quantiles; within each
-    range a window gives the predecessor; a range's first value takes the
-    greatest value of the nearest earlier non-empty range.
+
+def _ordinal(c: Column, dtype: T.DataType):
+    """A double that grows with ``c`` (None when the type has no such projection)."""
+    if isinstance(dtype, T.NumericType):
+        return c.cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("double")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_diff("MICROSECOND", epoch, c.cast("timestamp_ntz")).cast("double")
+    return None
+
+
+def neighbours(df: DataFrame, keys, order, values, direction: str, ranges: int = NEIGHBOUR_RANGES) -> DataFrame:
+    """Add, for each row, the ``values`` of the previous or next row of its group
+    (``keys``) in ``order`` (ascending, NULL last; remaining columns break ties), as
+    ``_previous_<v>`` / ``_next_<v>``, and ``_has_previous`` / ``_has_next``.
+
+    Rows are cut into ranges of the first order column (approximate quantiles,
+    one small driver-side list); a window runs within each (group, range), and a
+    range's edge row is carried to the neighbouring range through a small
+    per-(group, range) table. No group, however large, is sorted in one task.
     """
-    vals = df.where(F.col(column).isNotNull())
-    qs = vals.approxQuantile(column, [i / buckets for i in range(1, buckets)], 0.001)
-    edges = sorted(set(q for q in qs if q is not None))
-    bucket = F.lit(0)
-    for i, edge in enumerate(edges):
-        bucket = F.when(F.col(column) > F.lit(edge), F.lit(i + 1)).otherwise(bucket)
-    b = vals.withColumn("_bucket", bucket)
-    w = Window.partitionBy("_bucket").orderBy(F.col(column))
-    local = b.withColumn(prev_name, F.lag(F.col(column)).over(w))
-    tops = b.groupBy("_bucket").agg(F.max(column).alias("_top"))
-    carry = tops.select(
-        "_bucket", F.lag("_top").over(Window.orderBy("_bucket")).alias("_carry"))
-    return (local.join(F.broadcast(carry), "_bucket", "left")
-            .withColumn(prev_name, F.coalesce(F.col(prev_name), F.col("_carry")))
-            .drop("_bucket", "_carry"))
+    keys = _names(keys)
+    order = _names(order)
+    values = _names(values)
+    if direction not in ("previous", "next"):
+        raise ValueError("direction must be 'previous' or 'next'")
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    sort_cols = order + rest
+    first = order[0]
+    ordc = _ordinal(F.col(first), df.schema[first].dataType)
+    if ordc is None:
+        bucket = F.lit(0)
+    else:
+        probe = df.select(ordc.alias("_o")).where(F.col("_o").isNotNull())
+        edges = sorted(set(q for q in probe.approxQuantile("_o", [i / ranges for i in range(1, ranges)], 0.001)
+                           if q is not None))
+        bucket = F.lit(0)
+        for i, edge in enumerate(edges):
+            bucket = F.when(ordc > F.lit(edge), F.lit(i + 1)).otherwise(bucket)
+        bucket = F.when(F.col(first).isNull(), F.lit(len(edges) + 1)).otherwise(bucket)
+    b = df.withColumn("_range", bucket)
+    w = Window.partitionBy(*keys, "_range").orderBy(*[F.col(c).asc_nulls_last() for c in sort_cols])
+    step = F.lag if direction == "previous" else F.lead
+    local = b
+    for v in values:
+        local = local.withColumn(f"_local_{v}", step(F.col(v)).over(w))
+    local = local.withColumn("_at_edge", step(F.lit(1)).over(w).isNull())
+    # The edge row of each (group, range): last for 'previous', first for 'next'.
+    pairs = []
+    for c in sort_cols:
+        pairs += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(f"_v_{c}")]
+    edge_row = (F.max if direction == "previous" else F.min)(F.struct(*pairs)).alias("_edge")
+    edges_df = b.groupBy(*keys, "_range").agg(edge_row)
+    wr = Window.partitionBy(*keys).orderBy("_range")
+    carried = edges_df.select(
+        *keys, "_range",
+        *[(F.lag if direction == "previous" else F.lead)(F.col(f"_edge._v_{v}")).over(wr).alias(f"_carry_{v}")
+          for v in values],
+        (F.lag if direction == "previous" else F.lead)(F.lit(1)).over(wr).isNotNull().alias("_carried"))
+    cond = [F.col(f"_c_{k}").eqNullSafe(F.col(k)) for k in keys] + [F.col("_c_range") == F.col("_range")]
+    carried = carried.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_range").alias("_c_range"),
+                             *[F.col(f"_carry_{v}") for v in values], "_carried")
+    joined = local.join(carried, reduce(lambda x, y: x & y, cond), "left")
+    name = "previous" if direction == "previous" else "next"
+    out = joined
+    for v in values:
+        out = out.withColumn(f"_{name}_{v}",
+                             F.when(F.col("_at_edge"), F.col(f"_carry_{v}")).otherwise(F.col(f"_local_{v}")))
+    has = F.when(F.col("_at_edge"), F.coalesce(F.col("_carried"), F.lit(False))).otherwise(F.lit(True))
+    out = out.withColumn(f"_has_{name}", has)
+    return out.select(*df.columns, *[f"_{name}_{v}" for v in values], f"_has_{name}")
 
 
 def unique_combination(df: DataFrame, columns) -> DataFrame:

@@ -118,3 +118,33 @@ def test_date_key_and_intervals(spark, pairs):
         assert r.d == (b - a).days
         assert r.m == (b.year * 12 + b.month) - (a.year * 12 + a.month)
         assert r.p == a
+
+
+NB_ROW = st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.one_of(st.none(), st.integers(0, 50)),
+                   st.integers(0, 3))
+
+
+@SETTINGS
+@given(st.lists(NB_ROW, min_size=1, max_size=60))
+def test_neighbours_against_sorting(spark, data):
+    from postmart.operators.quality import neighbours
+    df = spark.createDataFrame(data, "g string, v int, t int")
+    for direction in ("previous", "next"):
+        got = neighbours(df.repartition(4), ["g"], ["v"], ["v", "t"], direction, ranges=4).collect()
+
+        def key(r):   # ascending with NULL last, remaining column breaking ties
+            return (r[1] is None, r[1] or 0, r[2])
+
+        expected = {}
+        for g in {r[0] for r in data}:
+            group = sorted([r for r in data if r[0] == g], key=key)
+            for i, r in enumerate(group):
+                j = i - 1 if direction == "previous" else i + 1
+                other = group[j] if 0 <= j < len(group) else None
+                expected.setdefault(r, []).append((other[1], other[2], True) if other else (None, None, False))
+        observed = {}
+        for r in got:
+            observed.setdefault((r.g, r.v, r.t), []).append(
+                (r[f"_{direction}_v"], r[f"_{direction}_t"], r[f"_has_{direction}"]))
+        assert {k: sorted(v, key=str) for k, v in observed.items()} == \
+            {k: sorted(v, key=str) for k, v in expected.items()}
