@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from postmart.jobs._common import landing, landing_tables
 from postmart.operators import quality
@@ -91,13 +90,14 @@ def mutually_exclusive_ranges(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def validity_ranges(df: DataFrame, key: str, at: str, open_end: str) -> DataFrame:
     """One range per row: from its ``at`` to the smallest strictly later ``at`` of
-    the same key, or ``open_end``. Versions of a key are few, so the window over
-    distinct load times per key stays small."""
-    times = df.select(key, at).distinct()
-    nxt = times.withColumn("valid_to", F.lead(at).over(Window.partitionBy(key).orderBy(F.col(at).asc_nulls_last())))
+    the same key, or ``open_end``. The next load time comes from
+    :func:`postmart.operators.quality.neighbours` over the distinct load times,
+    so a key with very many versions is not sorted in one task."""
+    times = df.select(key, at).distinct().where(F.col(at).isNotNull())
+    nxt = quality.neighbours(times, [key], [at], [at], "next").select(
+        key, F.col(at).alias("valid_from"), F.col(f"_next_{at}").alias("valid_to"))
     rows = df.select(key, F.col(at).alias("valid_from"))
-    j = rows.join(nxt.where(F.col(at).isNotNull()).select(key, F.col(at).alias("valid_from"), "valid_to"),
-                  [key, "valid_from"], "left")
+    j = rows.join(nxt, [key, "valid_from"], "left")
     end = F.lit(open_end).cast("timestamp_ntz")
     return j.select(key, "valid_from",
                     F.when(F.col("valid_from").isNull(), F.lit(None).cast("timestamp_ntz"))
