@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Batches up to this many rows are broadcast into the merge; larger ones are shuffled with the target.
+MERGE_BROADCAST_MAX_ROWS = 1_000_000
+
+
 def upsert(target: DataFrame, source: DataFrame, keys, tracked, loaded_at: str,
-           timestamp_column: str = "loaded_timestamp") -> DataFrame:
+           timestamp_column: str = "loaded_timestamp", broadcast_max_rows: int = MERGE_BROADCAST_MAX_ROWS
+           ) -> DataFrame:
     """The next version of ``target`` after merging ``source`` (one row per key).
 
     * a key only in the source is inserted, stamped with ``loaded_at``;
@@ -18,18 +23,37 @@ def upsert(target: DataFrame, source: DataFrame, keys, tracked, loaded_at: str,
     * every other target row, and every untracked column of a matched row, is
       kept as it was, timestamp included. No row is ever deleted.
 
-    One full outer join on the keys; the result has the target's columns in the
-    target's order. The caller writes it to a new location and then switches
-    readers, since a table cannot be overwritten while it is being read.
+    A batch of at most ``broadcast_max_rows`` rows (checked) is broadcast: the
+    target is scanned, never shuffled. A larger batch is merged by one full outer
+    join on the keys. The result has the target's columns in the target's order;
+    the caller writes it to a new location and then switches readers, since a
+    table cannot be overwritten while it is being read.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     tracked = [tracked] if isinstance(tracked, str) else list(tracked)
-    stamp = F.lit(loaded_at).cast("timestamp_ntz")
+    src = source.select(*[c for c in source.columns if c != timestamp_column])
+    small = broadcast_max_rows > 0 and src.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns], F.lit(True).alias("_in_t"))
-    s = source.select(*[F.col(c).alias(f"s_{c}") for c in source.columns if c != timestamp_column],
-                      F.lit(True).alias("_in_s"))
+    s = src.select(*[F.col(c).alias(f"s_{c}") for c in src.columns], F.lit(True).alias("_in_s"))
     on = reduce(lambda a, b: a & b, [F.col(f"t_{k}").eqNullSafe(F.col(f"s_{k}")) for k in keys])
-    j = t.join(s, on, "full_outer")
+    if not small:
+        return _merged(t.join(s, on, "full_outer"), target, keys, tracked, loaded_at, timestamp_column)
+    kept = _merged(t.join(F.broadcast(s), on, "left"), target, keys, tracked, loaded_at, timestamp_column)
+    batch_keys = src.select(*[F.col(k).alias(f"s_{k}") for k in keys])
+    known = (target.select(*[F.col(k).alias(f"t_{k}") for k in keys])
+             .join(F.broadcast(batch_keys), on, "left_semi"))   # at most one row per batch key
+    new_on = reduce(lambda a, b: a & b, [F.col(f"s_{k}").eqNullSafe(F.col(f"t_{k}")) for k in keys])
+    fresh = s.join(F.broadcast(known), new_on, "left_anti").select("*", F.lit(None).cast("boolean").alias("_in_t"))
+    for c in target.columns:
+        if f"t_{c}" not in fresh.columns:
+            fresh = fresh.withColumn(f"t_{c}", F.lit(None).cast(target.schema[c].dataType))
+    inserted = _merged(fresh, target, keys, tracked, loaded_at, timestamp_column)
+    return kept.unionByName(inserted)
+
+
+def _merged(j: DataFrame, target: DataFrame, keys, tracked, loaded_at: str, timestamp_column: str) -> DataFrame:
+    """Target-shaped rows from joined ``t_*`` / ``s_*`` columns and presence flags."""
+    stamp = F.lit(loaded_at).cast("timestamp_ntz")
     in_t, in_s = F.col("_in_t").isNotNull(), F.col("_in_s").isNotNull()
     changed = reduce(lambda a, b: a | b, [~F.col(f"t_{c}").eqNullSafe(F.col(f"s_{c}")) for c in tracked])
     take_source = in_s & (~in_t | changed)

@@ -189,3 +189,17 @@ def test_append_new_rows(spark):
     more = src.unionByName(spark.createDataFrame([(3, TS(2023, 1, 3)), (4, None)], schema))
     assert rows(append_new_rows(spark, path, schema, more, lambda d: d)) == [(3, TS(2023, 1, 3))]
     assert spark.read.parquet(path).count() == 3
+
+
+def test_upsert_broadcast_and_shuffle_paths_agree(spark):
+    target = spark.createDataFrame([(k, f"n{k}", None if k % 3 else "e", TS(2023, 1, 1)) for k in range(20)]
+                                   + [(None, "nullkey", None, TS(2023, 1, 1))],
+                                   "k int, name string, email string, loaded_timestamp timestamp_ntz")
+    source = spark.createDataFrame([(k, f"n{k}" if k % 2 else "changed", "e") for k in range(10, 30)]
+                                   + [(None, "nullkey", "x")], "k int, name string, email string")
+    small = rows(upsert(target, source, "k", ["name", "email"], "2024-01-01 00:00:00"))
+    big = rows(upsert(target, source, "k", ["name", "email"], "2024-01-01 00:00:00", broadcast_max_rows=0))
+    assert small == big and len(small) == 31
+    plan = upsert(target, source, "k", ["name", "email"], "2024-01-01 00:00:00")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "SortMergeJoin" not in plan
