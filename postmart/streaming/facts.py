@@ -14,6 +14,7 @@ would have them. Tables are versioned (write, then switch readers); one writer.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def fold_batch(ctx: FoldContext, feed: str, batch: DataFrame, batch_id: int) ->
     latest = _latest(feed, state.join(touched, keys, "left_semi").unionByName(batch))
     new_state = state.join(touched, keys, "left_anti").unionByName(latest)
     store.publish(state_name, new_state)
-    loaded_at = spark.range(1).select(F.date_format(F.localtimestamp(), "yyyy-MM-dd HH:mm:ss")).first()[0]
+    loaded_at = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
 
     # Customers of the touched sales first.
     customers = store.read("dim_customer", schemas.DIM_CUSTOMER)
