@@ -109,6 +109,13 @@ def top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_products_by_region(t["fact_sales"], t["dim_product"], t["dim_geography"])
 
 
+def region_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, units, revenue and commission per region and month over the refreshed
+    warehouse (the dashboard's trend view)."""
+    t = refresh(spark, tables_dir, with_checks=False)
+    return reports.region_monthly_sales(t["fact_sales"], t["dim_product"], t["dim_geography"])
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The post-refresh quality report: one row per check."""
     return refresh(spark, tables_dir)["quality_report"]

@@ -40,6 +40,23 @@ def top_products_by_region(fact: DataFrame, products: DataFrame, geography: Data
             .select("region_name", "product_name", "units"))
 
 
+def region_monthly_sales(fact: DataFrame, products: DataFrame, geography: DataFrame) -> DataFrame:
+    """Units, revenue and commission per region and month of sale (``yyyyMM``),
+    the region reached through each sale's product. The fact is first reduced
+    per (product, month) map-side, then joined to the two small dimensions."""
+    month = (F.col("bought_date_key") / 100).cast("int")
+    per_product = fact.groupBy("product_key", month.alias("month")).agg(
+        F.sum("qty").alias("units"), F.sum("total_amount").alias("revenue"),
+        F.sum("commission_paid").alias("commission"), F.count(F.lit(1)).alias("sales"))
+    prod = broadcast_if_small(products.select("product_key", "geography_key"), DIM_MAX_ROWS)
+    geo = broadcast_if_small(geography.select("geography_key", "region_name"), DIM_MAX_ROWS)
+    return (per_product.join(prod, "product_key").join(geo, "geography_key")
+            .groupBy("region_name", "month")
+            .agg(F.sum("sales").cast("bigint").alias("sales"), F.sum("units").cast("bigint").alias("units"),
+                 F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+                 F.sum("commission").cast("decimal(18,2)").alias("commission")))
+
+
 # Checks whose failure is a warning rather than an error.
 WARNING_CHECKS = ("customer_email_not_null", "reseller_recency")
 

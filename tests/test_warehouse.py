@@ -210,3 +210,15 @@ def test_existing_empty_incremental_target_loads_everything(spark, landing):
     assert incremental.read_target(spark, path).count() == 0
     out = incremental.append_incremental(spark, path, landing, st)
     assert out.count() == 6
+
+
+def test_region_monthly_sales_against_python(spark):
+    fact = spark.createDataFrame([
+        ("P1", 20230105, 2, D("4.00"), None), ("P1", 20230131, 1, D("2.00"), D("0.20")),
+        ("P2", 20230201, 3, D("9.00"), D("0.90")), ("P3", 20230201, 5, D("1.00"), None),
+    ], "product_key string, bought_date_key int, qty int, total_amount decimal(18,2), commission_paid decimal(18,2)")
+    products = spark.createDataFrame([("P1", 1), ("P2", 2), ("P3", 1)], "product_key string, geography_key int")
+    geo = spark.createDataFrame([(1, "North"), (2, "South")], "geography_key int, region_name string")
+    got = rows(reports.region_monthly_sales(fact, products, geo))
+    assert got == [("North", 202301, 2, 3, D("6.00"), D("0.20")), ("North", 202302, 1, 5, D("1.00"), None),
+                   ("South", 202302, 1, 3, D("9.00"), D("0.90"))]
