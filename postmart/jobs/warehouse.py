@@ -75,6 +75,14 @@ def unmatched_sales_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          st.products, st.channels, st.resellers)
 
 
+def unmatched_sales_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each latest sale dropped by the member joins, with its feed, the first member
+    that failed to match and the ids as landed, so member data can be fixed."""
+    lt, st = _staged(spark, tables_dir)
+    return staging.unmatched_sales(lt.transactions, lt.customers, st.csv_landed, st.xml_landed, st.products,
+                                   st.channels, st.resellers)
+
+
 def load_dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The geography dimension loaded into an empty table from the staged products."""
     lt = landing_tables(spark, tables_dir)

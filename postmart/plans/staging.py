@@ -272,22 +272,43 @@ def union_sales(*resolved: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), resolved)
 
 
-def unmatched_sales_audit(transactions: DataFrame, customers: DataFrame, csv_landed: DataFrame,
-                          xml_landed: DataFrame, products: DataFrame, channels: DataFrame,
-                          resellers: DataFrame, latest_inputs: bool = False, lookups_checked: bool = False
-                          ) -> DataFrame:
-    """Latest sales that the inner joins drop, counted by feed and by the first member
-    (product, channel, customer, agent) that finds no match."""
+def unmatched_sales(transactions: DataFrame, customers: DataFrame, csv_landed: DataFrame, xml_landed: DataFrame,
+                    products: DataFrame, channels: DataFrame, resellers: DataFrame, latest_inputs: bool = False,
+                    lookups_checked: bool = False) -> DataFrame:
+    """The latest sales that the member joins drop, one row each: ``feed``,
+    ``transaction_id``, ``sales_agent_key`` (-1 for direct sales), ``reason`` (the
+    first member, in the order product, channel, customer, agent, that finds no
+    match; direct sales have no agent check, feed sales no customer check) and
+    the ids as landed (``product_id``, ``channel``, ``customer_id``), with
+    ``bought_date``."""
     latest = transactions if latest_inputs else latest_direct_sales(transactions)
     known = customers if latest_inputs else latest_direct_customers(customers)
     direct = match_direct_sales(latest, products, channels, known, lookups_checked)
     direct_reason = (F.when(F.col("_product").isNull(), "product").when(F.col("_channel").isNull(), "channel")
                      .when(F.col("_customer").isNull(), "customer"))
-    parts = [direct.select(F.lit("direct").alias("feed"), direct_reason.alias("reason"))]
+    parts = [direct.select(F.lit("direct").alias("feed"), F.col("transaction_id").cast("string"),
+                           F.lit(DIRECT_AGENT).cast("bigint").alias("sales_agent_key"),
+                           direct_reason.alias("reason"), "product_id", F.col("channel_id").alias("channel"),
+                           "customer_id", "bought_date")]
     feed_reason = (F.when(F.col("_product").isNull(), "product").when(F.col("_channel").isNull(), "channel")
                    .when(F.col("_agent").isNull(), "agent"))
     for name, landed in (("csv", csv_landed), ("xml", xml_landed)):
-        m = match_feed_sales(latest_feed_sales(landed), products, channels, resellers, lookups_checked)
-        parts.append(m.select(F.lit(name).alias("feed"), feed_reason.alias("reason")))
-    dropped = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("reason").isNotNull())
+        latest_feed = latest_feed_sales(landed).withColumn("_landed_product_id", F.col("product_id"))
+        m = match_feed_sales(latest_feed, products, channels, resellers, lookups_checked)
+        parts.append(m.select(F.lit(name).alias("feed"), "transaction_id",
+                              F.col("reseller_id").cast("bigint").alias("sales_agent_key"),
+                              feed_reason.alias("reason"), F.col("_landed_product_id").alias("product_id"),
+                              F.col("sales_channel").alias("channel"), F.lit(None).cast("string").alias("customer_id"),
+                              "bought_date"))
+    return reduce(lambda a, b: a.unionByName(b), parts).where(F.col("reason").isNotNull())
+
+
+def unmatched_sales_audit(transactions: DataFrame, customers: DataFrame, csv_landed: DataFrame,
+                          xml_landed: DataFrame, products: DataFrame, channels: DataFrame,
+                          resellers: DataFrame, latest_inputs: bool = False, lookups_checked: bool = False
+                          ) -> DataFrame:
+    """Latest sales that the inner joins drop, counted by feed and by the first member
+    (product, channel, customer, agent) that finds no match."""
+    dropped = unmatched_sales(transactions, customers, csv_landed, xml_landed, products, channels, resellers,
+                              latest_inputs, lookups_checked)
     return dropped.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("sales"))

@@ -222,3 +222,13 @@ def test_region_monthly_sales_against_python(spark):
     got = rows(reports.region_monthly_sales(fact, products, geo))
     assert got == [("North", 202301, 2, 3, D("6.00"), D("0.20")), ("North", 202302, 1, 5, D("1.00"), None),
                    ("South", 202302, 1, 3, D("9.00"), D("0.90"))]
+
+
+def test_unmatched_detail_rows(spark, landing):
+    st = warehouse.stage(landing)
+    detail = staging.unmatched_sales(landing.transactions, landing.customers, st.csv_landed, st.xml_landed,
+                                     st.products, st.channels, st.resellers)
+    got = rows(detail.select("feed", "transaction_id", "sales_agent_key", "reason", "product_id", "channel"))
+    assert got == [("csv", "TC2", 1003, "channel", "PA3", "CHfax"), ("direct", "3", -1, "customer", "PA1", "CH1"),
+                   ("direct", "4", -1, "channel", "PA7", "CH4"), ("direct", "5", -1, "product", "PA0", "CH1"),
+                   ("direct", "6", -1, "customer", "PA7", "CH1"), ("xml", "TX0", 1002, "agent", "PA4", "CHin-store")]
