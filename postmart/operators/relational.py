@@ -150,16 +150,22 @@ def with_scalar(df: DataFrame, query: DataFrame, name: str, default=None) -> Dat
 
 
 def column_values(df: DataFrame, column: str, max_records: int | None = None, default=None,
-                  where=None) -> DataFrame:
+                  where=None, order_by: Column | None = None) -> DataFrame:
     """Distinct values of ``column`` (NULL included) with their row count ``n`` and
     ``position``, most frequent first, ties by value ascending (NULL last).
 
-    ``where`` filters first, ``max_records`` limits. When no row passes, the
-    result is the default: one row with value ``default``, n 0 and position 1.
+    ``order_by`` replaces the row count as the ordering with another aggregate
+    over each value's rows (descending, e.g. ``F.max("created_at")``). ``where``
+    filters first, ``max_records`` limits. When no row passes, the result is the
+    default: one row with value ``default``, n 0 and position 1.
     """
     src = df.where(where) if where is not None else df
-    counts = src.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    order = [F.col("n").desc(), F.col("value").asc_nulls_last()]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    if order_by is not None:
+        aggs.append(order_by.alias("_order"))
+    counts = src.groupBy(F.col(column).alias("value")).agg(*aggs)
+    first = F.col("n").desc() if order_by is None else F.col("_order").desc_nulls_last()
+    order = [first, F.col("value").asc_nulls_last()]
     if max_records is not None:
         counts = counts.orderBy(*order).limit(max_records)
     ranked = counts.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),

@@ -203,3 +203,9 @@ def test_upsert_broadcast_and_shuffle_paths_agree(spark):
     plan = upsert(target, source, "k", ["name", "email"], "2024-01-01 00:00:00")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "SortMergeJoin" not in plan
+
+
+def test_column_values_order_by_aggregate(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 9), ("c", 5)], "v string, t int")
+    got = rows(rel.column_values(df, "v", order_by=F.max("t")))
+    assert got == [(1, "b", 1), (2, "c", 1), (3, "a", 2)]
