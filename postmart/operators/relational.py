@@ -76,28 +76,60 @@ def _parse_order(order_by) -> list[tuple[str, bool]]:
     return out
 
 
+def _descending_form(c: str, dtype: T.DataType, asc: bool):
+    """Struct fields that sort ``c`` so that the wanted first row is the greatest:
+    descending with NULL last as (is not NULL, value); ascending with NULL first
+    as (is NULL, reversed value). None when the type cannot be reversed."""
+    col = F.col(c)
+    if not asc:
+        return [col.isNotNull(), col]
+    if isinstance(dtype, T.NumericType):
+        reverse = -col
+    elif isinstance(dtype, T.DateType):
+        reverse = -F.unix_date(col)
+    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        reverse = -F.timestamp_diff("MICROSECOND", epoch, col.cast("timestamp_ntz"))
+    elif isinstance(dtype, T.BooleanType):
+        reverse = ~col
+    else:
+        return None
+    return [col.isNull(), reverse]
+
+
 def deduplicate(df: DataFrame, partition_by, order_by) -> DataFrame:
     """Keep the first row of each partition under ``order_by`` (e.g. 'line_no desc').
 
     Rows that tie on the ordering are separated by their remaining columns, so
     the result is deterministic. Rows holding NULLs are kept like any other.
-    When every ordering column has one direction this is a partial aggregate
-    (max or min of a struct); mixed directions fall back to ``row_number``.
+    The pick is a partial aggregate (max or min of a struct): mixed directions
+    are folded into one by reversing ascending numeric, date, time and boolean
+    columns; only a mixed ordering with ascending text falls back to ``row_number``.
     """
     keys = _names(partition_by)
     order = _parse_order(order_by)
+    by = [c for c, _ in order]
+    rest = [c for c in df.columns if c not in keys and c not in by]
+
+    def pick(fields, fn):
+        winner = fn(F.struct(*fields, *[F.col(c).alias(f"_r_{c}") for c in df.columns if c not in keys]))
+        return (df.groupBy(*keys).agg(winner.alias("_first"))
+                .select(*[F.col(c) for c in keys], *[F.col(f"_first._r_{c}").alias(c) for c in df.columns
+                                                     if c not in keys])
+                .select(*df.columns))
+
     directions = {asc for _, asc in order}
     if len(directions) <= 1:
         asc = directions.pop() if directions else False
-        by = [c for c, _ in order]
-        rest = [c for c in df.columns if c not in keys and c not in by]
-        pick = F.min if asc else F.max
-        winner = pick(F.struct(*[F.col(c) for c in by + rest])).alias("_first")
-        return (df.groupBy(*keys).agg(winner)
-                .select(*[F.col(c) for c in keys], *[F.col(f"_first.{c}").alias(c) for c in by + rest])
-                .select(*df.columns))
+        fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(by + rest)]
+        return pick(fields, F.min if asc else F.max)
+    forms = [_descending_form(c, df.schema[c].dataType, asc) for c, asc in order]
+    if all(f is not None for f in forms):
+        fields = [e.alias(f"_o{i}_{j}") for i, form in enumerate(forms) for j, e in enumerate(form)]
+        fields += [F.col(c).alias(f"_t_{c}") for c in rest]
+        return pick(fields, F.max)
     sort = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
-    tie = [F.col(c).desc_nulls_last() for c in df.columns if c not in keys and c not in dict(order)]
+    tie = [F.col(c).desc_nulls_last() for c in rest]
     w = Window.partitionBy(*keys).orderBy(*sort, *tie)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 

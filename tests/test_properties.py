@@ -148,3 +148,26 @@ def test_neighbours_against_sorting(spark, data):
                 (r[f"_{direction}_v"], r[f"_{direction}_t"], r[f"_has_{direction}"]))
         assert {k: sorted(v, key=str) for k, v in observed.items()} == \
             {k: sorted(v, key=str) for k, v in expected.items()}
+
+
+DEDUP_ROW = st.tuples(st.sampled_from(["hot", "hot", "x"]), st.one_of(st.none(), st.integers(0, 5)),
+                      st.one_of(st.none(), st.dates(dt.date(2023, 1, 1), dt.date(2023, 1, 5))),
+                      st.sampled_from(["a", "b"]))
+
+
+@SETTINGS
+@given(st.lists(DEDUP_ROW, min_size=1, max_size=40))
+def test_deduplicate_mixed_directions_against_sorting(spark, data):
+    from postmart.operators.relational import deduplicate
+    df = spark.createDataFrame(data, "k string, n int, d date, s string")
+    got = {r.k: tuple(r) for r in deduplicate(df.repartition(3), "k", ["n desc", "d asc"]).collect()}
+
+    def key(r):   # n descending NULL last, then d ascending NULL first, then s descending
+        return (r[1] is not None, r[1] if r[1] is not None else 0,
+                r[2] is None, -(r[2].toordinal()) if r[2] else 0, r[3])
+
+    expected = {}
+    for r in data:
+        if r[0] not in expected or key(r) > key(expected[r[0]]):
+            expected[r[0]] = r
+    assert got == expected
