@@ -54,3 +54,13 @@ def test_report_keeps_the_fact_unshuffled(spark, small):
     t = warehouse.refresh(spark, small, with_checks=False)
     plan = plan_text(reports.units_by_region_product(t["fact_sales"], t["dim_product"], t["dim_geography"]))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_json_documents_parse_each_document_once(spark, small):
+    from postmart.sources import documents, feeds as feed_ops
+    xml = Landing(spark, small).xml_feed_files
+    plan = plan_text(documents.xml_documents_as_json(feed_ops.check_xml_documents(xml)))
+    assert plan.count("from_xml") == 1
+    quarantine = plan_text(feed_ops.rejection_reasons(Landing(spark, small).feed_listing,
+                                                      Landing(spark, small).csv_feed_lines, xml))
+    assert quarantine.count("from_xml") == 1
