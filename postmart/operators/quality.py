@@ -125,8 +125,10 @@ def at_least_one(df: DataFrame, column: str, by=()) -> DataFrame:
     Ungrouped, an empty table fails."""
     keys = _names(by)
     if not keys:
-        n = df.agg(F.count(F.col(column)).alias("filled"), F.count(F.lit(1)).alias("lines"))
-        return n.where("filled = 0").drop("filled")
+        # One row is enough to pass: probe with a limit before counting anything.
+        if df.where(F.col(column).isNotNull()).limit(1).count() > 0:
+            return df.sparkSession.createDataFrame([], "lines bigint")
+        return df.agg(F.count(F.lit(1)).alias("lines"))
     return (df.groupBy(*keys).agg(F.count(F.col(column)).alias("filled"), F.count(F.lit(1)).alias("lines"))
             .where("filled = 0").drop("filled"))
 

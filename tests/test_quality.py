@@ -62,6 +62,8 @@ def test_at_least_one(spark):
     df = spark.createDataFrame([("a", 1), ("b", None), ("b", None)], "field string, value int")
     assert rows(q.at_least_one(df, "value", by="field")) == [("b", 2)]
     assert q.at_least_one(df.limit(0), "value").count() == 1
+    assert q.at_least_one(df, "value").count() == 0
+    assert rows(q.at_least_one(df.where("field = 'b'"), "value")) == [(2,)]
 
 
 def test_not_constant(spark):
