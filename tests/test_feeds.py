@@ -231,3 +231,14 @@ def test_rejection_reasons(spark):
         "rawDailySales_20230402_1001.xml": (2, 1, 0, 0, False),
         "rawDailySales_20230502_1001.xml": (None, None, None, None, True),     # listed, no document
     }
+
+
+def test_pending_drop_files_from_folder(spark):
+    root = tempfile.mkdtemp(prefix="postmart-pending-")
+    for name in ("rawDailySales_20230101_1001.xml", "rawDailySales_20230201_1001.xml", "notes.txt"):
+        with open(f"{root}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("<transactions></transactions>")
+    reg = spark.createDataFrame([("rawDailySales_20230101_1001.xml", "xml", TS(2023, 1, 2), True, True)],
+                                schemas.FILE_REGISTRY)
+    got = sorted(r.file_name for r in registry.pending_drop_files(spark, root, reg, "xml").collect())
+    assert got == ["rawDailySales_20230201_1001.xml"]
