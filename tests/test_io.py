@@ -114,3 +114,12 @@ def test_publish_and_scan_by_pattern(spark):
     assert out.columns[0] == "source_relation"
     assert rows(out.groupBy("source_relation").count()) == [(f"{ns}.csv_sales_202301", 1),
                                                            (f"{ns}.csv_sales_202302", 2)]
+
+
+def test_load_seed_csv_keeps_values_exactly(spark):
+    path = tempfile.mkdtemp(prefix="postmart-seed-") + "/cities.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("id,cityname,countryname,regionname\n1,Huzë,Anze,Far Shore\n2,Lima ,Per,West\n")
+    seed = catalog.load_seed(spark, path, schemas.CITIES)
+    assert rows(seed) == [(1, "Huzë", "Anze", "Far Shore"), (2, "Lima ", "Per", "West")]
+    assert dict(seed.dtypes)["id"] == "int"
