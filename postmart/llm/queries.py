@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.llm import byte_bpe, quality, token_files, web_archives
+from postmart.llm import byte_bpe, line_runs, quality, token_files, web_archives
 
 #: Texts with at least this chance of being good are predicted good.
 QUALITY_THRESHOLD = 0.3
@@ -65,3 +65,9 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", byte_bpe.token_count(F.col("ids")).alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(byte_bpe.decode(ranks)(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the line runs of 50 words or more that occur earlier in the corpus."""
+    return line_runs.remove_repeated_runs(_table(spark, tables_dir, "documents")) \
+        .select("doc_id", "text", "removed_lines")
