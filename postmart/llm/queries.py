@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.llm import byte_bpe, line_runs, quality, token_files, web_archives
+from postmart.llm import byte_bpe, contamination, line_runs, quality, token_files, web_archives
 
 #: Texts with at least this chance of being good are predicted good.
 QUALITY_THRESHOLD = 0.3
@@ -71,3 +71,8 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the line runs of 50 words or more that occur earlier in the corpus."""
     return line_runs.remove_repeated_runs(_table(spark, tables_dir, "documents")) \
         .select("doc_id", "text", "removed_lines")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the item and the place of the overlap."""
+    return contamination.find_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
