@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.llm import byte_bpe, contamination, line_runs, quality, token_files, web_archives
+from postmart.llm import byte_bpe, contamination, line_runs, near_duplicates, quality, token_files, web_archives
 
 #: Texts with at least this chance of being good are predicted good.
 QUALITY_THRESHOLD = 0.3
@@ -76,3 +76,9 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the item and the place of the overlap."""
     return contamination.find_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its near-duplicate group: three-word shingles, 85 % of the union shared; the first stays."""
+    grouped = near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=3, percent=85)
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
