@@ -7,10 +7,13 @@ densification). Bands of the signature are bucket keys.
 
 Documents with equal sets are one node from the start. Within a bucket, nodes are
 linked to a centre only, the node that shares most buckets, so a bucket of n nodes
-gives n - 1 candidate pairs. Pairs that pass the exact test join components. As
-long as a bucket still holds several components, it gets new centres, twice as
-many each time, until every pair in it is tested or joined: no link is lost to the
-star shape, and large groups of copies cost one pair per copy.
+gives n - 1 candidate pairs. Pairs that pass the exact test join components.
+
+A star can miss a link between two nodes that are both unlike its centre. So nodes
+of buckets that still hold several components are compared again by their rarest
+shingles: two sets that share P percent of their union have a shingle in common
+among the rarest 100 - P percent of each. A passage that many documents share is
+never among those, unless it is nearly all of them.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmart.llm.storage import stored
@@ -105,8 +108,8 @@ def _described(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(describe, "doc_id long, n_shingles long, print1 long, print2 long, buckets array<long>")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Of ``pairs`` (a, b), those whose whole sets overlap by ``percent`` of their union."""
+def _sets(documents: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The shingle sets of ``nodes`` as packed hashes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
@@ -118,6 +121,12 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int)
                     names=["node", "shingles"])
                 first += len(part)
 
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
+    return stored(texts.join(nodes, "node").mapInArrow(pack, "node long, shingles binary"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of ``pairs`` (a, b), those whose whole sets overlap by ``percent`` of their union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -128,13 +137,39 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int)
                 kept.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "paired-nodes")
-    sets = stored(documents.select(F.col("doc_id").alias("node"), "text").join(nodes, "node").mapInArrow(
-        pack, "node long, shingles binary"), "paired-sets")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return (pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
-            .mapInArrow(compare, "a long, b long").distinct())
+    return stored(pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
+                  .mapInArrow(compare, "a long, b long").distinct(), "links")
+
+
+def _alike(n: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can share ``percent`` of their union."""
+    return F.least(n, other) * 100 >= F.greatest(n, other) * percent
+
+
+def _rare_pairs(sets: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes in different components that share one of their rarest shingles."""
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                hashes = np.frombuffer(packed.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), value)) for value in (node, len(hashes))]
+                                                 + [pa.array(hashes)], names=["node", "n", "shingle"])
+
+    rows = sets.mapInArrow(unfold, "node long, n long, shingle long")
+    rarest = Window.partitionBy("node").orderBy("count", "shingle")
+    prefix = (rows.join(rows.groupBy("shingle").count(), "shingle").withColumn("place", F.row_number().over(rarest))
+              .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("count > 1")
+              .join(component, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    prefix = stored(prefix.select("shingle", "node", "n", "component"), "rare-shingles")
+    mixed = prefix.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("shingle")
+    prefix = prefix.join(mixed, "shingle")
+    other = prefix.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("other"))
+    return (prefix.join(other, "shingle").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("other"))
+                                                & _alike("n", "n_b", percent))
+            .select(F.col("node").alias("a"), "b").distinct())
 
 
 def connect(edges: DataFrame) -> DataFrame:
@@ -172,7 +207,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     nodes = stored(described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*prints)
                    .agg(F.min("doc_id").alias("node")), "nodes")
     representatives = described.join(nodes, (described.doc_id == nodes.node) & (described.print1 == nodes.print1)
-                                     & (described.print2 == nodes.print2)).select("node", F.explode("buckets").alias("bucket"))
+                                     & (described.print2 == nodes.print2)).select("node", described.n_shingles.alias("n"), F.explode("buckets").alias("bucket"))
     members = stored(representatives.distinct(), "bucket-members")
     shared = members.groupBy("bucket").count().where("count > 1")
     members = stored(members.join(shared, "bucket"), "shared-buckets")
@@ -180,36 +215,26 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     weight = members.groupBy("node").agg(F.sum("count").alias("weight"))
     waiting = stored(members.drop("count").join(weight, "node"), "shared-buckets")
 
-    rank = F.struct(-F.col("weight"), "node")
-    edges, component, centres = None, None, 1
-    while not waiting.isEmpty():
-        if centres == 1:
-            chosen = waiting.groupBy("bucket").agg(F.min(rank).alias("rank")).select("bucket", F.col("rank.node").alias("a"))
-        else:
-            order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
-            chosen = waiting.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres) \
-                .select("bucket", F.col("node").alias("a"))
-        pairs = waiting.join(chosen, "bucket").where(F.col("node") != F.col("a"))
-        if component is not None:
-            mine = component.select("node", F.col("component").alias("mine"))
-            pairs = (pairs.join(mine, "node", "left")
-                     .join(mine.select(F.col("node").alias("a"), F.col("mine").alias("other")), "a", "left")
-                     .where(F.coalesce("mine", "node") != F.coalesce("other", "a")))
-        pairs = stored(pairs.select(F.least("node", "a").alias("a"), F.greatest("node", "a").alias("b")).distinct(), "pairs")
-        found = _confirmed(pairs, documents.select(F.col("doc_id").cast("long"), "text"), size, percent)
-        edges = stored(found if edges is None else edges.union(found), "links")
-        component = connect(edges)
-        # Centres are done; buckets whose other nodes are all one component with each other are done as well.
-        rest = waiting.join(chosen.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti") \
-            .join(component, "node", "left")
-        open_buckets = rest.groupBy("bucket").agg(F.min(F.coalesce("component", "node")).alias("low"),
-                                                  F.max(F.coalesce("component", "node")).alias("high")).where("low < high")
-        waiting = stored(rest.join(open_buckets, "bucket").select("bucket", "node", "weight"), "shared-buckets")
-        centres *= 2
-
-    named = nodes if component is None else nodes.join(component, "node", "left")
-    named = named.select(*[F.col(c).alias(f"_{c}") for c in prints],
-                         (F.col("node") if component is None else F.coalesce("component", "node")).alias("component_id"))
+    centre = waiting.groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "node", "n")).alias("centre"))
+    pairs = stored(waiting.join(centre.select("bucket", F.col("centre.node").alias("a"), F.col("centre.n").alias("n_a")), "bucket")
+                   .where((F.col("node") != F.col("a")) & _alike("n", "n_a", percent))
+                   .select(F.least("node", "a").alias("a"), F.greatest("node", "a").alias("b")).distinct(), "pairs")
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "paired-nodes")
+    links = _confirmed(pairs, _sets(documents, paired, size), percent)
+    component = connect(links)
+
+    placed = waiting.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("n")).where("low < high AND n > 2").select("bucket")
+    unsettled = stored(placed.join(mixed, "bucket").select("node").distinct(), "unsettled-nodes")
+    if not unsettled.isEmpty():
+        sets = _sets(documents, unsettled, size)
+        more = _confirmed(_rare_pairs(sets, component, percent), sets, percent)
+        if not more.isEmpty():
+            component = connect(links.union(more))
+
+    named = nodes.join(component, "node", "left").select(*[F.col(c).alias(f"_{c}") for c in prints],
+                                                          F.coalesce("component", "node").alias("component_id"))
     return described.join(named, (described.print1 == named._print1) & (described.print2 == named._print2)
                           & (described.n_shingles == named._n_shingles), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
