@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.llm import byte_bpe, contamination, line_runs, near_duplicates, quality, token_files, web_archives
+from postmart.llm import byte_bpe, contamination, line_runs, near_duplicates, page_text, quality, token_files, web_archives
 
 #: Texts with at least this chance of being good are predicted good.
 QUALITY_THRESHOLD = 0.3
@@ -82,3 +82,9 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its near-duplicate group: three-word shingles, 85 % of the union shared; the first stays."""
     grouped = near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=3, percent=85)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page, without menus, notices, adverts and other parts of the site's template."""
+    return page_text.extract_text(_table(spark, tables_dir, "pages")) \
+        .select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
