@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.llm import byte_bpe, contamination, line_runs, near_duplicates, page_text, quality, token_files, web_archives
+from postmart.llm import byte_bpe, contamination, line_runs, near_duplicates, nearest, page_text, quality, token_files, web_archives
 
 #: Texts with at least this chance of being good are predicted good.
 QUALITY_THRESHOLD = 0.3
@@ -20,17 +20,17 @@ QUALITY_THRESHOLD = 0.3
 END_OF_TEXT = 1
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages written to web archives and read back: payload size, digest, and whether a record revisits another."""
-    captures = _table(spark, tables_dir, "pages").select(
+    captures = table(spark, tables_dir, "pages").select(
         F.col("page_id").alias("record_id"), "url",
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     packages = web_archives.write_packages(web_archives.mark_revisits(captures))
@@ -42,8 +42,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score from a classifier trained outside the held-out fifth."""
-    documents = _table(spark, tables_dir, "documents")
-    weights = quality.train(documents, _table(spark, tables_dir, "labels"))
+    documents = table(spark, tables_dir, "documents")
+    weights = quality.train(documents, table(spark, tables_dir, "labels"))
     return documents.select(
         "doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"),
         quality.scorer(weights)(F.col("text")).alias("score"),
@@ -52,16 +52,16 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_and_read_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus as bit-packed token files, read back: each document's place, length and checksum of ids."""
-    manifest = token_files.write_token_files(_table(spark, tables_dir, "documents"),
-                                             _tokenizer("word_bpe_49k.json"), END_OF_TEXT)
+    manifest = token_files.write_token_files(table(spark, tables_dir, "documents"),
+                                             tokenizer("word_bpe_49k.json"), END_OF_TEXT)
     return token_files.read_token_files(manifest).select(
         "doc_id", "start", byte_bpe.token_count(F.col("ids")).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's byte-level BPE ids and the text decoded from them, as counts and digests."""
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = _table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(ranks)(F.col("text")).alias("ids"))
+    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
+    encoded = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(ranks)(F.col("text")).alias("ids"))
     return encoded.select("doc_id", byte_bpe.token_count(F.col("ids")).alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(byte_bpe.decode(ranks)(F.col("ids")), 256).alias("decoded_sha256"))
@@ -69,22 +69,28 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the line runs of 50 words or more that occur earlier in the corpus."""
-    return line_runs.remove_repeated_runs(_table(spark, tables_dir, "documents")) \
+    return line_runs.remove_repeated_runs(table(spark, tables_dir, "documents")) \
         .select("doc_id", "text", "removed_lines")
 
 
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the item and the place of the overlap."""
-    return contamination.find_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return contamination.find_overlaps(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its near-duplicate group: three-word shingles, 85 % of the union shared; the first stays."""
-    grouped = near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=3, percent=85)
+    grouped = near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), size=3, percent=85)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page, without menus, notices, adverts and other parts of the site's template."""
-    return page_text.extract_text(_table(spark, tables_dir, "pages")) \
+    return page_text.extract_text(table(spark, tables_dir, "pages")) \
         .select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
