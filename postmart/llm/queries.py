@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.llm import byte_bpe, contamination, line_runs, near_duplicates, nearest, page_text, quality, token_files, web_archives
+from postmart.llm import byte_bpe, contamination, line_runs, near_duplicates, nearest, page_text, quality, repeated_text, token_files, web_archives
 
 #: Texts with at least this chance of being good are predicted good.
 QUALITY_THRESHOLD = 0.3
@@ -94,3 +94,9 @@ def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors, by inner product, of every vector whose id is divisible by 20."""
     vectors = table(spark, tables_dir, "embeddings")
     return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur elsewhere, as counts and a digest."""
+    return repeated_text.remove_repeats(table(spark, tables_dir, "documents")) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -22,18 +22,18 @@ _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTES[[9, 10, 11, 12, 13, 32]] = 0
 _LOWER = _BYTES.copy()
 _LOWER[65:91] = _BYTES[97:123]
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_known = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _power(count: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, grown on demand."""
-    if len(_powers[0]) < count:
+    if len(_known[0]) < count:
         size = max(count, CHUNK_BYTES)
         for k, base in enumerate((_BASE, _INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
+            _known[k] = np.multiply.accumulate(steps)
+    return _known[0], _known[1]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -95,7 +95,7 @@ def words(texts: pa.Array, lower: bool = True) -> Words:
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(data, starts, np.empty(0, np.uint64), bounds)
-    power, inverse = _power(len(data))
+    power, inverse = powers(len(data))
     values = (_LOWER if lower else _BYTES)[data]
     values *= power[:len(data)]
     return Words(data, starts, mix(np.add.reduceat(values, starts) * inverse[starts]), bounds)
