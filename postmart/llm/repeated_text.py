@@ -161,19 +161,22 @@ def repeated_starts(shared: np.ndarray, before: list[bytes], low: np.ndarray, hi
     return nearest, farthest
 
 
-def _spans(texts: DataFrame) -> DataFrame:
-    """(key, first, last): stretches that repeat, for distinct texts (key, text)."""
+def _spans(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """(key, first, last): stretches that repeat in ``texts`` (doc_id, key, text), each text taken once."""
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for part in chunks(batch.column(1)):
-                found = anchors(*text_bytes(part))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)).take(pa.array(found["text"])),
-                                                  pa.array(found["gram"])], names=["key", "gram"])
+                found = pd.DataFrame(anchors(*text_bytes(part))).groupby(["text", "gram"]).size().reset_index(name="times")
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(part)).take(pa.array(found["text"], pa.int64())),
+                     pa.array(found["gram"], pa.int64()), pa.array(found["times"], pa.int64())], names=["key", "gram", "times"])
                 first += len(part)
 
-    grams = texts.mapInArrow(list_grams, "key binary, gram long")
-    repeated = stored(grams.groupBy("gram").count().where("count > 1"), "repeated-grams")
+    grams = texts.select("key", "text").mapInArrow(list_grams, "key binary, gram long, times long")
+    repeated = stored(grams.groupBy("gram").agg(  # in different texts, or several times in one
+        F.count("*").alias("count"), F.min("key").alias("low"), F.max("key").alias("high"), F.max("times").alias("times"))
+        .where("low < high OR times > 1").select("gram", "count"), "repeated-grams")
     total = repeated.agg(F.sum("count")).first()[0] or 0
     parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // PART_SUFFIXES + 1)
     wanted = stored(grams.join(repeated.select("gram"), "gram").groupBy("key").agg(F.collect_set("gram").alias("grams")),
@@ -218,7 +221,8 @@ def _spans(texts: DataFrame) -> DataFrame:
                          "first": pa.array(at[hit] - farthest[hit], pa.int64()),
                          "last": pa.array(at[hit] - nearest[hit] + LENGTH, pa.int64())})
 
-    runs = texts.join(wanted, "key").select("key", "text", "grams").mapInArrow(
+    once = F.col("_copies").isNull() | F.col("doc_id").eqNullSafe(F.col("_first"))
+    runs = texts.join(wanted.join(copies, "key", "left"), "key").where(once).select("key", "text", "grams").mapInArrow(
         sort_runs, "part long, shared array<long>, rest array<binary>, before array<binary>, key array<binary>, "
                    "at array<long>, low array<long>, high array<long>")
     return runs.repartition(parts, "part").groupBy("part").applyInArrow(merge, "key binary, first long, last long")
@@ -236,9 +240,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     # Texts that occur more than once repeat as a whole; one of their rows stands for them in the search.
     copies = stored(long.groupBy("key").agg(F.min("doc_id").alias("_first"), F.count("*").alias("_copies"))
                     .where("_copies > 1"), "copied-texts")
-    single = long.join(copies, "key", "left").where(
-        F.col("_copies").isNull() | F.col("doc_id").eqNullSafe(F.col("_first"))).select("key", "text")
-    spans = stored(_spans(single).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")), "spans")
+    spans = _spans(long, copies).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,6 +262,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                                               *[pa.array(values, pa.int64()) for values in numbers]],
                                              names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    decided = spans.join(copies.select("key", F.lit(True).alias("copied")), "key", "full")
+    # The spans grow with the corpus, so they are never broadcast.
+    decided = spans.join(copies.select("key", F.lit(True).alias("copied")), "key", "full").hint("merge")
     return keyed.join(decided, "key", "left").select("doc_id", "text", "spans", "copied").mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
