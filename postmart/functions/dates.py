@@ -10,8 +10,8 @@ from postmart.functions._util import col
 # Feed date forms: the CSV feed writes 'yyyy-MM-dd', the XML feed 'yyyyMMdd';
 # either may be followed by ' HH:mm:ss'.
 _DATE_FORMS = {
-    "yyyy-MM-dd": r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$",
-    "yyyyMMdd": r"^([0-9]{4})([0-9]{2})([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$",
+    "yyyy-MM-dd": r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-5][0-9]))?\z",
+    "yyyyMMdd": r"^([0-9]{4})([0-9]{2})([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-5][0-9]))?\z",
 }
 
 
@@ -19,7 +19,7 @@ def parse_feed_date(text, form: str = "yyyy-MM-dd") -> Column:
     """Parse feed date text, optionally followed by ' HH:mm:ss', into TIMESTAMP_NTZ.
 
     NULL unless the text has exactly that shape and names a real date and time
-    ('2023-02-30' and '25:00:00' are NULL). Independent of the session time zone.
+    ('2023-02-30', '25:00:00' and second 60 are NULL). Independent of the session time zone.
     """
     pattern = _DATE_FORMS[form]
     text = col(text)

@@ -32,7 +32,7 @@ def reseller_id_from_filename(name) -> Column:
     """
     name = col(name)
     stem = F.substring_index(F.substring_index(name, "_", -1), ".", 1)
-    return F.when(name.contains("_") & stem.rlike("^[0-9]+$"), stem.try_cast("bigint"))
+    return F.when(name.contains("_") & stem.rlike(r"^[0-9]+\z"), stem.try_cast("bigint"))
 
 
 def customer_natural_id(reseller_id, transaction_id) -> Column:

@@ -84,10 +84,11 @@ def unmatched_sales_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The geography dimension loaded into an empty table from the staged products."""
+    """The geography dimension, loaded from the staged products and written as a warehouse table."""
     lt = landing_tables(spark, tables_dir)
     products = staging.stage_products(lt.products, lt.cities)
-    return warehouse.load_dim_geography(spark.createDataFrame([], schemas.DIM_GEOGRAPHY), products, lt.cities)
+    loaded = warehouse.load_dim_geography(spark.createDataFrame([], schemas.DIM_GEOGRAPHY), products, lt.cities)
+    return TableStore(spark, new_work_dir(spark, "warehouse")).publish("dim_geography", loaded)
 
 
 def refresh(spark: SparkSession, tables_dir: str, loaded_at: str = REFRESH_AT,
@@ -112,9 +113,12 @@ def units_by_region_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship report: the five best-selling products (by name) of each region, ties kept."""
-    t = refresh(spark, tables_dir, with_checks=False)
-    return reports.top_products_by_region(t["fact_sales"], t["dim_product"], t["dim_geography"])
+    """Flagship report: the five best-selling products (by name) of each region, ties kept.
+    It is published beside the warehouse tables, where the dashboard reads it."""
+    store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    t = refresh(spark, tables_dir, store=store, with_checks=False)
+    report = reports.top_products_by_region(t["fact_sales"], t["dim_product"], t["dim_geography"])
+    return store.publish("reports/top_products_by_region", report)
 
 
 def region_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -253,9 +253,12 @@ def refresh_warehouse(spark: SparkSession, landing: LandingTables, store: TableS
         out["dim_date"] = store.publish("dim_date", calendar(spark, CALENDAR_START, CALENDAR_DAYS))
     out["fact_sales"] = _load(store, "fact_sales", schemas.FACT_SALES, loaded_at,
                               staged_sales(landing, st).select(*schemas.FACT_COLUMNS), load_fact_sales)
-    out["unmatched_sales"] = store.publish("audit/unmatched_sales", staging.unmatched_sales_audit(
-        st.direct_latest, st.customers_latest, st.csv_landed, st.xml_landed, st.products, st.channels,
-        st.resellers, latest_inputs=True, lookups_checked=st.lookups_checked))
+    try:
+        out["unmatched_sales"] = store.publish("audit/unmatched_sales", staging.unmatched_sales_audit(
+            st.direct_latest, st.customers_latest, st.csv_landed, st.xml_landed, st.products, st.channels,
+            st.resellers, latest_inputs=True, lookups_checked=st.lookups_checked))
+    except Exception as exc:  # the audit reports on the load, so it must not stop it
+        out["audit_error"] = spark.createDataFrame([(type(exc).__name__, str(exc))], "error string, message string")
     for name in ("products", "channels", "resellers", "csv_sales", "xml_sales", "direct_sales", "customers"):
         out[f"staging/{name}"] = store.read(f"staging/{name}")
     if report is not None:
@@ -265,6 +268,6 @@ def refresh_warehouse(spark: SparkSession, landing: LandingTables, store: TableS
             out.update({f"violations/{k}": v for k, v in stored.items()})
             out["quality_report"] = store.publish("audit/quality_report", quality_report(stored))
         except Exception as exc:  # a failing check must never undo or stop the load
-            out["report_error"] = spark.createDataFrame([(type(exc).__name__, str(exc)[:2000])],
+            out["report_error"] = spark.createDataFrame([(type(exc).__name__, str(exc))],
                                                         "error string, message string")
     return out

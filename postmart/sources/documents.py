@@ -74,6 +74,12 @@ def land_json_documents(spark, path: str, loaded_at: str) -> DataFrame:
         F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_timestamp"))
 
 
+def append_documents(landed: DataFrame, table_path: str) -> DataFrame:
+    """Append landed documents to the raw-document table and return the whole table."""
+    landed.write.mode("append").parquet(table_path)
+    return landed.sparkSession.read.schema(landed.schema).parquet(table_path)
+
+
 def flatten_reseller_documents(documents: DataFrame) -> DataFrame:
     """Typed sale columns from landed JSON documents (``imported_file, record_no,
     data, loaded_timestamp``). An absent, null or unconvertible value is NULL;

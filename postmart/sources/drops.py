@@ -14,26 +14,31 @@ from pyspark.sql import functions as F
 
 from postmart.schemas import CSV_FIELDS
 
-# One CSV field: quoted (with "" for a quote) or bare, after the line start or a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A quoted text with "" for a quote; one CSV field, quoted or bare, after a comma; one
+# record, which ends at a line break outside quotes (a quote never closed is plain text).
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CSV_FIELD = rf',({_QUOTED}|[^,]*)'
+_CSV_RECORD = rf'((?:[^"\n]++|{_QUOTED}|")*+)(?:\n|\z)'
 
 
 def split_csv_line(line: Column) -> Column:
     """The fields of one CSV line as an array of text, quotes removed ('' stays '')."""
-    return F.regexp_extract_all(line, F.lit(_CSV_FIELD), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1))
 
 
 def csv_text_to_lines(files: DataFrame) -> DataFrame:
     """``file_name, content`` of whole CSV files -> one row per data line with its
-    number (the header is line 1) and the eleven fields as text."""
+    number (the header is line 1) and the eleven fields as text. A line with another
+    number of fields has none, so its file is judged bad."""
     extra = [c for c in files.columns if c not in ("file_name", "content")]
-    lines = files.select("file_name", *extra, F.posexplode(F.split("content", r"\r?\n")).alias("pos", "line"))
-    data = lines.where((F.col("pos") > 0) & (F.col("line") != ""))
+    lines = files.select("file_name", *extra, F.posexplode(
+        F.regexp_extract_all("content", F.lit(_CSV_RECORD), F.lit(1))).alias("pos", "raw"))
+    data = lines.withColumn("line", F.regexp_replace("raw", r"\r\z", "")).where((F.col("pos") > 0) & (F.col("line") != ""))
     fields = data.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), *extra,
                          split_csv_line(F.col("line")).alias("_fields"))
     out = [F.col("file_name"), F.col("line_no"), *[F.col(c) for c in extra]]
     for i, name in enumerate(CSV_FIELDS):
-        raw = F.element_at("_fields", i + 1)
+        raw = F.when(F.size("_fields") == len(CSV_FIELDS), F.get("_fields", F.lit(i)))
         out.append(raw.alias(name))
     staged = fields.select(*out)
     return staged.select("file_name", "line_no", *extra,

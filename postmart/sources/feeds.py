@@ -16,8 +16,11 @@ from postmart.functions.dates import parse_feed_date
 from postmart.functions.keys import reseller_id_from_filename
 
 # A quantity is an optional '-' and digits; an amount may add a '.' and digits.
-QTY_PATTERN = r"^-?[0-9]+$"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+QTY_PATTERN = r"^-?[0-9]+\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+
+# The end of a whole document: the closed root, then only blanks and comments.
+XML_END = r"(?:</transactions\s*>|<transactions(?:\s[^<>]*)?/>)\s*(?:<!--(?:[^-]++|-(?!->))*+-->\s*)*\z"
 
 FEED_SALE_COLUMNS = (
     "imported_file", "record_no", "reseller_id", "transaction_id", "product_name", "product_id", "qty",
@@ -113,8 +116,7 @@ def parse_xml_documents(files: DataFrame) -> DataFrame:
     """
     files = spread(files)
     doc = F.from_xml(F.col("content"), XML_DOCUMENT_DDL, XML_OPTIONS)
-    tail = F.rtrim(F.col("content"))
-    closed = tail.endswith("</transactions>") | (tail.endswith("/>") & tail.contains("<transactions"))
+    closed = F.col("content").rlike(XML_END) & (F.regexp_count("content", F.lit(r"</transactions\s*>")) <= 1)
     return (files.select("file_name", doc.alias("doc"), closed.alias("closed"))
             .select("file_name",
                     (F.col("doc._corrupt_record").isNull() & F.col("closed")).alias("well_formed"),

@@ -47,16 +47,13 @@ def _landed_table(store: TableStore, table: str) -> DataFrame | None:
     return spark.read.schema(schema).parquet(_landing_path(store, table))
 
 
-def files_already_landed(store: TableStore, table: str, registry: DataFrame, names: DataFrame) -> DataFrame:
-    """Names among ``names`` with rows in the landing table newer than the registry's
-    latest load date: files landed by a run that stopped before its registry write."""
+def files_already_landed(store: TableStore, table: str, names: DataFrame) -> DataFrame:
+    """Names among ``names``, all missing from the registry, that have landed rows: files
+    of a run that stopped before its registry write. Other imports may have written
+    the registry since, so its dates say nothing about these files."""
     landed = _landed_table(store, table)
     if landed is None:
         return names.limit(0)
-    mark = registry.agg(F.max("load_date")).first()[0]
-    if mark is not None:
-        at = F.lit(mark.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-        landed = landed.where((F.col("load_date") >= F.to_date(at)) & (F.col("loaded_timestamp") > at))
     present = landed.select(F.col("imported_file").alias("file_name")).distinct()
     return names.join(present, "file_name", "left_semi")
 
@@ -84,7 +81,7 @@ def import_csv(store: TableStore, listing: DataFrame, csv_lines: DataFrame, regi
     pending = pending_files(listing, registry, "csv").select("file_name", "extension")
     outcomes = feeds.csv_outcomes(pending, csv_lines.join(pending.select("file_name"), "file_name", "left_semi"))
     outcomes = store.publish("imports/csv_outcomes", outcomes)
-    skip = files_already_landed(store, LANDED_CSV, registry, outcomes.select("file_name"))
+    skip = files_already_landed(store, LANDED_CSV, outcomes.select("file_name"))
     to_land = outcomes.where("accepted").select("file_name").join(skip, "file_name", "left_anti")
     rows = feeds.accepted_csv_sales(csv_lines.join(to_land, "file_name", "left_semi"), to_land,
                                     F.lit(loaded_at).cast("timestamp_ntz"))
@@ -100,7 +97,7 @@ def import_xml(store: TableStore, xml_files: DataFrame, registry: DataFrame, loa
     pending = pending_files(names, registry, "xml").select("file_name", "extension")
     docs = xml_files.join(pending.select("file_name"), "file_name", "left_semi")
     outcomes = store.publish("imports/xml_outcomes", feeds.xml_outcomes(pending, docs))
-    skip = files_already_landed(store, LANDED_XML, registry, outcomes.select("file_name"))
+    skip = files_already_landed(store, LANDED_XML, outcomes.select("file_name"))
     to_land = outcomes.where("accepted").select("file_name").join(skip, "file_name", "left_anti")
     rows = feeds.accepted_xml_sales(docs.join(to_land, "file_name", "left_semi"), to_land,
                                     F.lit(loaded_at).cast("timestamp_ntz"))

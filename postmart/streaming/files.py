@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart import schemas
+from postmart.plans.tables import folder_exists
 from postmart.sources import feeds
 from postmart.sources.drops import csv_text_to_lines
 
@@ -89,10 +90,8 @@ def read_landed_files(spark: SparkSession, landing_root: str) -> DataFrame:
     parts = []
     for table in (LANDING_CSV, LANDING_XML):
         path = f"{landing_root}/{table}"
-        try:
+        if folder_exists(spark, path):  # a feed that has landed nothing yet has no folder
             parts.append(spark.read.schema(schemas.FEED_SALE).parquet(path).select(*feeds.FEED_SALE_COLUMNS))
-        except Exception:
-            continue
     if not parts:
         return spark.createDataFrame([], schemas.FEED_SALE)
     return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]

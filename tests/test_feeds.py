@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from postmart import schemas
+from postmart.functions.dates import parse_feed_date
 from postmart.plans.tables import TableStore
 from postmart.sources import documents, drops, feeds, ingest, registry
 from tests.conftest import rows
@@ -242,3 +243,37 @@ def test_pending_drop_files_from_folder(spark):
                                 schemas.FILE_REGISTRY)
     got = sorted(r.file_name for r in registry.pending_drop_files(spark, root, reg, "xml").collect())
     assert got == ["rawDailySales_20230201_1001.xml"]
+
+
+def test_xml_files_may_end_in_blanks_and_comments(spark):
+    good = ('<transactions><transaction date="20230102" reseller-id="1001"><transactionId>TX1</transactionId><qty>1</qty>'
+            '<totalAmount>2.5</totalAmount><dateCreated>20230102</dateCreated></transaction></transactions>')
+    files = {"plain": good, "newline": good + "\r\n", "comment": good + "\n<!-- end - of file -->\n", "empty": "<transactions/>\n",
+             "spaced": good[:-1] + " >", "cut": good[:-20], "text": good + "\nmore", "second": good + good}
+    got = feeds.parse_xml_documents(spark.createDataFrame(list(files.items()), "file_name string, content string"))
+    assert {r.file_name for r in got.where("well_formed").collect()} == {"plain", "newline", "comment", "empty", "spaced"}
+
+
+def test_odd_csv_lines_never_stop_the_reader(spark):
+    head = ",".join(f"h{k}" for k in range(11))
+    row = "TC1,name,PA1,2,3.5,CHweb,a,b,c@d.example,City,2023-01-02"
+    content = "\r\n".join([head, row, row[3:], "short,line", row + ",more", row.replace("name", '"two\nlines, ""q"""')])
+    lines = drops.csv_text_to_lines(spark.createDataFrame([("f.csv", content)], "file_name string, content string"))
+    got = {r.line_no: (r.transaction_id, r.product_name, r.created_date) for r in lines.collect()}
+    assert got == {2: ("TC1", "name", "2023-01-02"), 3: ("", "name", "2023-01-02"), 4: (None,) * 3, 5: (None,) * 3,
+                   6: ("TC1", 'two\nlines, "q"', "2023-01-02")}
+
+
+def test_values_with_a_trailing_newline_or_a_60th_second_are_bad(spark):
+    df = spark.createDataFrame([("5\n", "2023-01-01 23:59:60"), ("5", "2023-01-01 23:59:59")], "q string, d string")
+    got = df.select(feeds.parse_quantity(F.col("q")).isNull(), parse_feed_date("d").isNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]
+
+
+def test_csv_rerun_after_a_crash_and_another_import_lands_no_file_twice(spark):
+    """The registry may be newer than the rows that the stopped run left."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="postmart-rerun-"))
+    sale = spark.createDataFrame([("a.csv", dt.datetime(2024, 7, 1, 2))], "imported_file string, loaded_timestamp timestamp_ntz")
+    ingest.append_landed(store, ingest.LANDED_CSV, sale)
+    names = spark.createDataFrame([("a.csv",), ("b.csv",)], "file_name string")
+    assert rows(ingest.files_already_landed(store, ingest.LANDED_CSV, names)) == [("a.csv",)]

@@ -114,6 +114,7 @@ def test_publish_and_scan_by_pattern(spark):
     assert out.columns[0] == "source_relation"
     assert rows(out.groupBy("source_relation").count()) == [(f"{ns}.csv_sales_202301", 1),
                                                            (f"{ns}.csv_sales_202302", 2)]
+    spark.sql(f"DROP DATABASE {ns} CASCADE")
 
 
 def test_load_seed_csv_keeps_values_exactly(spark):
