@@ -162,14 +162,20 @@ def _rare_pairs(sets: DataFrame, component: DataFrame, percent: int) -> DataFram
     prefix = (rows.join(rows.groupBy("shingle").count(), "shingle").withColumn("place", F.row_number().over(rarest))
               .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("count > 1")
               .join(component, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    prefix = stored(prefix.select("shingle", "node", "n", "component"), "rare-shingles")
+    prefix = stored(prefix.select("shingle", "node", "n", "place", "component"), "rare-shingles")
     mixed = prefix.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("shingle")
     prefix = prefix.join(mixed, "shingle")
-    other = prefix.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("other"))
-    return (prefix.join(other, "shingle").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("other"))
+    other = prefix.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"),
+                          F.col("place").alias("place_b"), F.col("component").alias("other"))
+    # The smaller set needs fewer of its rarest, and what follows the shared one in both must still suffice.
+    smaller = F.struct("n", "node") < F.struct("n_b", "b")
+    early = F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
+    enough = (1 + F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))) * (100 + percent) \
+        >= percent * (F.col("n") + F.col("n_b"))
+    return (prefix.join(other, "shingle").where(smaller & early & enough & (F.col("component") != F.col("other"))
                                                 & _alike("n", "n_b", percent))
-            .select(F.col("node").alias("a"), "b").distinct())
+            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
 
 
 def connect(edges: DataFrame) -> DataFrame:
