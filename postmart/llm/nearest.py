@@ -107,8 +107,13 @@ class Tree:
 
 
 def _best(queries, query_ids, vectors, ids, k: int) -> pd.DataFrame:
-    """The k best vectors of one block for each query of another; equal scores by smaller id."""
-    scores = queries @ vectors.T
+    """The k best vectors of one block for each query of another; equal scores by smaller id.
+
+    Equal vectors are multiplied once: a matrix product may round the copies differently.
+    """
+    _, firsts, copies = np.unique(vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel(),
+                                  return_index=True, return_inverse=True)
+    scores = (queries @ vectors[firsts].T)[:, copies]
     scores[query_ids[:, None] == ids[None]] = -np.inf
     count = min(k, len(ids))
     least = np.partition(scores, len(ids) - count, axis=1)[:, len(ids) - count]
@@ -175,12 +180,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         if len(depths):
             visits = int(depths[min(len(depths) - 1, int(np.ceil(recall * len(depths))))]) + 1
 
+    sizes = dict(filed.groupBy("leaf").count().collect())  # a row per leaf
+
+    def reached(query: np.ndarray) -> list[int]:
+        """The leaves a query visits: as many as calibrated, and more while they hold too few vectors."""
+        leaves, held = [], 0
+        for leaf in tree.leaves_for(query):
+            if len(leaves) >= visits and held > k:
+                break
+            leaves.append(leaf)
+            held += sizes.get(leaf, 0)
+        return leaves
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = []
-            for query in _matrix(batch.column(1).to_pylist(), width) if batch.num_rows else []:
-                walk = tree.leaves_for(query)
-                lists.append([leaf for leaf, _ in zip(walk, range(visits))])
+            lists = [reached(query) for query in (_matrix(batch.column(1).to_pylist(), width) if batch.num_rows else [])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], names=["id", "vector", "leaves"])
 
     routed = asked.mapInArrow(route, packed + ", leaves array<int>").select("id", "vector", F.explode("leaves").alias("leaf"))

@@ -37,6 +37,21 @@ def test_odd_vectors_ties_and_few_candidates(spark):
     assert n.nearest(df.limit(0), df).count() == 0
 
 
+def test_small_clusters_still_give_enough_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(n, "LEAF_ROWS", 10)
+    rng = np.random.default_rng(2)
+    rows = [(i, ((i % 40 + 1) * np.eye(40)[i % 40] + 0.01 * rng.normal(size=40)).tolist()) for i in range(200)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert n.nearest(df, df.where("vec_id < 40"), 20).count() == 40 * 20
+
+
+def test_copies_are_ranked_by_id(spark):
+    vector = np.random.default_rng(3).normal(size=37).tolist()
+    df = spark.createDataFrame([(i, vector) for i in range(301)], SCHEMA)
+    got = n.nearest(df, df.where("vec_id IN (3, 300)"), 5).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == [0, 1, 2, 4, 5, 0, 1, 2, 3, 4]
+
+
 def test_embeddings_query(spark, small):
     rows = [tuple(r)[:2] for r in spark.read.parquet(f"{small}/embeddings.parquet").collect()]
     got = queries.find_nearest_vectors(spark, small).collect()
