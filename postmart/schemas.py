@@ -84,6 +84,9 @@ FILE_REGISTRY = columns(
     "filename string, extension string, load_date timestamp_ntz, processed boolean, validated boolean"
 )
 
+SALE_OFFICES = columns("reseller_id bigint, transaction_id string, office_city string")
+CITY_COORDINATES = columns("city_id bigint, latitude double, longitude double")
+
 LANDING = {
     "txn_snapshots": TXN_SNAPSHOTS,
     "customer_snapshots": CUSTOMER_SNAPSHOTS,
@@ -95,6 +98,8 @@ LANDING = {
     "xml_feed_files": XML_FEED_FILES,
     "feed_listing": FEED_LISTING,
     "file_registry": FILE_REGISTRY,
+    "sale_offices": SALE_OFFICES,
+    "city_coordinates": CITY_COORDINATES,
 }
 
 # One landed reseller sale, as both feeds produce it after parsing.
