@@ -9,7 +9,9 @@ item (all words of a shorter one), at least MIN_EQUAL percent stand at the same
 places in the document.
 
 With this mask, any two replaced words in a window leave a seed intact, which is
-as many as the rule allows, so no such window is missed.
+as many as the rule allows, so no such window is missed. Items shorter than a window
+are cut into one part more than the words that may be replaced, so one part is
+intact; each part is a seed.
 """
 
 from __future__ import annotations
@@ -46,25 +48,39 @@ def _seeds(table: DataFrame, words: Column, mask: tuple[int, ...]) -> DataFrame:
             .select(*table.columns, F.posexplode_outer(seeds).alias("_at", "_seed")))
 
 
+def _part(n_words: int, min_equal: int) -> int:
+    """Words in each part of a short item."""
+    return n_words // (n_words * (100 - min_equal) // 100 + 1)
+
+
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, mask: tuple[int, ...] = MASK, window: int = WINDOW,
                   min_equal: int = MIN_EQUAL) -> DataFrame:
     """One row for each document (doc_id, text) and benchmark item (item_id, text) that overlap.
 
     ``first_word`` and ``n_words`` tell where the overlap stands in the document, and
     ``n_equal`` how many words of its best window are equal. NULL and empty texts
-    overlap nothing, nor do items shorter than the mask. Rows that repeat give one
-    result; rows without an id are reported under NULL.
+    overlap nothing. Rows that repeat give one result; rows without an id are reported
+    under NULL.
     """
     items = stored(benchmark.select(F.filter(_words(F.col("text")), lambda w: w != "").alias("item_words"))
-                   .where(F.size("item_words") > mask[-1]).distinct()
+                   .where(F.size("item_words") > 0).distinct()
                    .withColumn("item", F.xxhash64("item_words")), "benchmark-items")
-    wanted = stored(_seeds(items, F.col("item_words"), mask)
-                    .select("_seed", "item", F.size("item_words").alias("n"), F.col("_at").alias("item_at")),
-                    "benchmark-seeds")
+    n_words = F.size("item_words")
+    seeds = _seeds(items.where(n_words >= window), F.col("item_words"), mask)
+    parts: dict[int, list[int]] = {}
+    for n, in items.where(n_words < window).select(n_words).distinct().collect():
+        parts.setdefault(_part(n, min_equal), []).append(n)
+    for part, lengths in parts.items():
+        seeds = seeds.union(_seeds(items.where(n_words.isin(lengths)), F.col("item_words"), tuple(range(part)))
+                            .where(F.col("_at") % part == 0))
+    wanted = stored(seeds.select("_seed", "item", n_words.alias("n"), F.col("_at").alias("item_at")), "benchmark-seeds")
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
     texts = documents.select("doc_id", _once(_words(F.col("text"))).alias("words"))
-    hits = stored(_seeds(texts, F.col("words"), mask).drop("words").join(wanted, "_seed")
+    places = _seeds(texts, F.col("words"), mask).drop("words")
+    for part in parts:
+        places = places.union(_seeds(texts, F.col("words"), tuple(range(part))).drop("words"))
+    hits = stored(places.join(wanted, "_seed")
                   .select("doc_id", F.struct("item", "n", (F.col("_at") - F.col("item_at")).alias("shift")).alias("hit"))
                   .groupBy("doc_id").agg(F.collect_set("hit").alias("hits")), "seed-hits")
 

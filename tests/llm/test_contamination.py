@@ -16,7 +16,7 @@ def brute_force(documents, items):
         have = words(text)
         for i, passage in items:
             want = words(passage)
-            if len(want) <= c.MASK[-1]:
+            if not want:
                 continue
             width = min(c.WINDOW, len(want))
             for shift in range(-len(want), len(have)):
@@ -52,6 +52,22 @@ def test_equals_brute_force_with_replaced_words(spark):
     assert {(r.doc_id, r.item_id) for r in got} == expected and len(got) == len(expected) > 15
 
 
+def test_short_items_equal_brute_force(spark):
+    """Items of 1 to 12 words, each with up to three words replaced, at the start, inside and at the end of documents."""
+    rng = random.Random(5)
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(1, 13)]
+    documents = []
+    for n, passage in items:
+        for gone in [g for size in range(4) for g in combinations(range(n), size)]:
+            changed = ["changed" if k in gone else w for k, w in enumerate(words(passage))]
+            documents.append((len(documents), " ".join(["a"] * rng.randint(0, 2) + changed + ["z"] * rng.randint(0, 2))))
+    got = c.find_overlaps(spark.createDataFrame(documents, "doc_id long, text string").repartition(4),
+                          spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = brute_force(documents, items)
+    assert {(r.doc_id, r.item_id) for r in got} == expected and len(got) == len(expected)
+    assert {i for _, i in expected} == set(range(1, 13))
+
+
 def test_place_of_the_overlap_and_odd_rows(spark):
     passage = " ".join(f"p{k}" for k in range(20))
     documents = spark.createDataFrame([(1, f"one two {passage} end", "x"), (1, f"one two {passage} end", "x"),
