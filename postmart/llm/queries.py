@@ -12,10 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.llm import byte_bpe, contamination, line_runs, near_duplicates, nearest, page_text, quality, repeated_text, token_files, web_archives
+from postmart.llm import (byte_bpe, centroids, contamination, line_runs, near_duplicates, nearest, page_text, quality,
+                          repeated_text, token_files, toxicity, web_archives, whitening)
 
 #: Texts with at least this chance of being good are predicted good.
 QUALITY_THRESHOLD = 0.3
+#: Texts with at least this score are predicted toxic.
+TOXIC_THRESHOLD = 0.5
 #: The id that closes each document in token files.
 END_OF_TEXT = 1
 
@@ -100,3 +103,23 @@ def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that occur elsewhere, as counts and a digest."""
     return repeated_text.remove_repeats(table(spark, tables_dir, "documents")) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster out of eight, its squared distance and the digest of its centroid."""
+    found = centroids.cluster(table(spark, tables_dir, "embeddings"))
+    components = F.array_join(F.transform("centroid", lambda c: c.cast("string")), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(components, 256).alias("centroid_sha256"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score from language models trained outside the held-out fifth."""
+    scored = toxicity.score(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_THRESHOLD).cast("int").alias("predicted"))
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every vector."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"))
