@@ -5,10 +5,10 @@ lower order of any Kneser-Ney model, a word counts once for each different word
 follows, so neither copies of a text nor a word repeated over and over weigh more.
 A rare word is judged by the longest beginning it shares with enough other words, so
 unseen compounds and inflected forms are covered. Both models back off to the same
-counts, those of the whole corpus: an expression whose class counts are few, or could
-differ by chance, is as likely in either model and says nothing.
+pooled counts: an expression whose class counts are few, or could differ by chance, is
+as likely in either model and says nothing.
 
-What remains is a table of words, each with the logarithm of how much likelier it is
+What remains is a table of expressions, each with the logarithm of how much likelier it is
 in toxic texts. A text's evidence is their mean over all its words, the difference of
 both log-likelihoods for its length. (Pairs of words as a further order made held-out
 results worse: they learn which junk repeats itself.)
@@ -17,13 +17,18 @@ results worse: they learn which junk repeats itself.)
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from postmart.llm.quality import is_held_out
 from postmart.llm.storage import stored
+from postmart.llm.words import chunks
 
 #: What Kneser-Ney smoothing takes off every count.
 DISCOUNT = 0.75
@@ -37,11 +42,35 @@ SIGNIFICANCE = 20.0
 RATIO = 2.0
 #: Steps to the unit in which evidence is counted when the boundary between the classes is sought.
 STEPS = 2000
+#: Expressions sent to every task, at most; a larger table is joined.
+SENT_EXPRESSIONS = 200_000
+#: Text bytes whose words are told apart at once.
+PART_BYTES = 16 << 20
+
+_SEPARATORS = r"[\x00-/:-@\[-`{-\x7f]+"  # ASCII but letters and digits
+_LETTERS = np.arange(256, dtype=np.uint8)
+_LETTERS[[*range(48), *range(58, 65), *range(91, 97), *range(123, 128)]] = 32
 
 
 def words(text: Column) -> Column:
-    """The lower-cased runs of letters and digits of a text; none for NULL."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """The lower-cased words of a text: what stands between ASCII blanks, signs and punctuation."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _SEPARATORS), "")
+
+
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """:func:`words` of many texts: (number of each word, the different words, the text of each word)."""
+    lower = pc.utf8_lower(pc.fill_null(texts, "")).cast(pa.large_string())
+    if not pc.sum(pc.binary_length(lower)).as_py():
+        return np.empty(0, np.int64), pa.array([], pa.string()), np.empty(0, np.int64)
+    data = np.frombuffer(lower.buffers()[2], np.uint8)
+    spaced = pa.Array.from_buffers(pa.large_string(), len(lower), [None, lower.buffers()[1], pa.py_buffer(_LETTERS[data])],
+                                   offset=lower.offset)
+    split = pc.ascii_split_whitespace(spaced)
+    coded = split.flatten().dictionary_encode()
+    codes = coded.indices.to_numpy()
+    rows = np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy())
+    blank = pc.index(coded.dictionary, "").as_py()
+    return codes[codes != blank], coded.dictionary, rows[codes != blank]
 
 
 def training_labels(labels: DataFrame, label_col: str = "toxic") -> DataFrame:
@@ -51,12 +80,38 @@ def training_labels(labels: DataFrame, label_col: str = "toxic") -> DataFrame:
 
 
 def class_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(word, toxic, ordinary): how many different words each word follows in texts of either class."""
-    found = (documents.select("doc_id", words(F.col("text")).alias("words")).join(labels, "doc_id")
-             .select("toxic", F.posexplode("words").alias("place", "word"), "words")
-             .select("toxic", "word", F.xxhash64(F.get("words", F.col("place") - 1)).alias("before")))
-    return (found.distinct().groupBy("word")
-            .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")))
+    """(word, toxic, ordinary): how many different words each word follows in texts of either class.
+
+    A pair of words travels as one number: 40 bits of the word's hash, 23 of that of
+    the word before it, and its class.
+    """
+    learned = documents.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic, first = batch.column(1).to_numpy(zero_copy_only=False), 0
+            for part in chunks(batch.column(0), PART_BYTES):
+                codes, known, rows = coded_words(part)
+                hashes = np.array([xxh64_intdigest(word, 42) for word in known.to_pylist()], np.uint64)[codes]
+                before = np.zeros(len(codes), np.uint64)
+                before[1:] = np.where(rows[1:] == rows[:-1], hashes[:-1] >> np.uint64(41), 0)
+                label = toxic[first + rows].astype(np.uint64)
+                first += len(part)
+                found = np.unique((hashes >> np.uint64(24)) << np.uint64(24) | before << np.uint64(1) | label)
+                yield pa.RecordBatch.from_pydict({"pair": found.view(np.int64)})
+
+    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch.column(0), PART_BYTES):
+                yield pa.RecordBatch.from_pydict({"word": coded_words(part)[1]})
+
+    toxic = F.col("pair").bitwiseAND(F.lit(1)) == 1
+    counts = (learned.mapInArrow(pairs, "pair long").distinct()
+              .groupBy(F.shiftrightunsigned("pair", 24).alias("hash"))
+              .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("ordinary")))
+    known = learned.select("text").mapInArrow(vocabulary, "word string").where("word != ''").distinct()
+    return (known.withColumn("hash", F.shiftrightunsigned(F.xxhash64("word"), 24)).join(counts, "hash")
+            .select("word", "toxic", "ordinary"))
 
 
 def expressions(word: Column) -> Column:
@@ -70,18 +125,20 @@ def expressions(word: Column) -> Column:
 def expression_weights(counts: DataFrame) -> DataFrame:
     """(expression, weight) for the words and beginnings that tell toxic texts from ordinary ones.
 
-    ``counts`` holds, for every word, its uses in the corpus and the class counts.
+    ``counts`` holds the class counts of every word. The result grows with the labelled
+    vocabulary and is empty without texts of both classes.
     """
-    toxic, ordinary, uses = F.col("toxic"), F.col("ordinary"), F.col("uses")
-    totals = counts.agg(F.sum(toxic), F.sum(ordinary), F.count_if(toxic > 0), F.count_if(ordinary > 0), F.sum(uses)).first()
-    grouped = (counts.select(F.explode(expressions(F.col("word"))).alias("expression"), toxic, ordinary, uses)
-               .groupBy("expression").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "uses"))))
+    toxic, ordinary = F.col("toxic"), F.col("ordinary")
+    totals = counts.agg(F.sum(toxic), F.sum(ordinary), F.count_if(toxic > 0), F.count_if(ordinary > 0)).first()
+    grouped = (counts.select(F.explode(expressions(F.col("word"))).alias("expression"), toxic, ordinary)
+               .groupBy("expression").agg(F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary")))
     if not totals[0] or not totals[1]:
         return grouped.select("expression", F.lit(0.0).alias("weight")).where("false")
-    all_toxic, all_ordinary, toxic_words, ordinary_words, all_uses = map(float, totals)
+    all_toxic, all_ordinary, toxic_words, ordinary_words = map(float, totals)
+    shared = (toxic + ordinary) / (all_toxic + all_ordinary)
 
     def chance(count: Column, of: float, distinct: float) -> Column:
-        return (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * distinct * uses / all_uses) / of
+        return (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * distinct * shared) / of
 
     def surprise(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / ((toxic + ordinary) * share))).otherwise(0.0)
@@ -92,32 +149,54 @@ def expression_weights(counts: DataFrame) -> DataFrame:
     return grouped.where(telling).select("expression", weight.alias("weight")).where(F.abs("weight") >= math.log(RATIO))
 
 
-def word_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(word, weight) for the words of ``documents`` that tell: each by its longest expression that does.
-
-    The table grows with the vocabulary and is empty without labelled texts of both classes.
-    """
-    everywhere = documents.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    counts = stored(everywhere.join(class_counts(documents, labels), "word", "left")
-                    .na.fill(0, ["toxic", "ordinary"]), "word-counts")
-    weights = stored(expression_weights(counts), "expression-weights")
-    return stored(counts.select("word", F.explode(expressions(F.col("word"))).alias("expression")).join(weights, "expression")
-                  .groupBy("word").agg(F.max_by("weight", F.char_length("expression")).alias("weight")), "word-weights")
-
-
-def evidence(documents: DataFrame, weights: DataFrame) -> DataFrame:
-    """(doc_id, evidence) for every document: the mean weight of its words; 0 without words.
+def sent_evidence(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """:func:`evidence` by weights that every task holds."""
+    least, most = BEGINNING
 
-    Spark sends a small table of weights to all tasks, and joins a large one by shuffles.
-    """
+    def weigh(word: str) -> float:
+        """The weight of a word's longest expression that has one."""
+        found = weights.get(word + " ")
+        for length in range(min(most, len(word)), least - 1, -1):
+            if found is not None:
+                break
+            found = weights.get(word[:length])
+        return found or 0.0
+
+    @F.arrow_udf("double")
+    def mean(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            means = [np.empty(0)]
+            for part in chunks(batch, PART_BYTES):
+                codes, known, rows = coded_words(part)
+                weighed = np.array([weigh(word) for word in known.to_pylist()])
+                sums = np.bincount(rows, weighed[codes] if len(codes) else None, len(part))
+                means.append(sums / np.maximum(1, np.bincount(rows, minlength=len(part))))
+            yield pa.array(np.concatenate(means), pa.float64())
+
+    return documents.select("doc_id", mean("text").alias("evidence"))
+
+
+def joined_evidence(documents: DataFrame, weights: DataFrame) -> DataFrame:
+    """:func:`evidence` by weights of any number, joined to the words of the documents."""
+    vocabulary = documents.select(F.explode(words(F.col("text"))).alias("word")).distinct()
+    known = stored(vocabulary.select("word", F.explode(expressions(F.col("word"))).alias("expression"))
+                   .join(weights, "expression").groupBy("word")
+                   .agg(F.max_by("weight", F.char_length("expression")).alias("weight")), "word-weights")
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
                             F.posexplode_outer(words(F.col("text"))).alias("place", "word"))
-    found = (rows.join(weights, "word", "left").groupBy("doc_id", "text_hash")  # repeated rows share a mean
+    found = (rows.join(known, "word", "left").groupBy("doc_id", "text_hash")  # repeated rows share a mean
              .agg(F.avg(F.coalesce("weight", F.lit(0.0))).alias("evidence"),
                   F.count_if(F.coalesce("place", F.lit(0)) == 0).cast("int").alias("rows")))
     return found.select("doc_id", "evidence", F.explode(F.array_repeat(F.lit(1), F.col("rows")))).drop("col")
 
 
+def evidence(documents: DataFrame, weights: DataFrame) -> DataFrame:
+    """(doc_id, evidence) for every document: the mean weight of its words; 0 without words."""
+    if weights.count() > SENT_EXPRESSIONS:
+        return joined_evidence(documents, weights)
+    return sent_evidence(documents, {row.expression: row.weight for row in weights.collect()})
+
+
 def boundary(found: DataFrame, labels: DataFrame) -> float:
     """The evidence that parts both classes with the least error shares; the middle of equally good values."""
     step = F.least(F.greatest(F.floor(F.col("evidence") * STEPS), F.lit(0)), F.lit(STEPS)).cast("int")
@@ -138,7 +217,8 @@ def score(documents: DataFrame, labels: DataFrame, label_col: str = "toxic") ->
     Rows without an id are scored, but not learned from.
     """
     known = stored(training_labels(labels, label_col), "training-labels")
-    found = stored(evidence(documents, word_weights(documents, known)), "evidence")
+    weights = stored(expression_weights(stored(class_counts(documents, known), "class-counts")), "expression-weights")
+    found = stored(evidence(documents, weights), "evidence")
     middle = boundary(found, known)
     above = F.greatest("evidence", F.lit(0.0))
     return found.select("doc_id", (above / (above + middle)).alias("score"))

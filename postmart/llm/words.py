@@ -67,8 +67,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in slices of at most CHUNK_BYTES, or of one text."""
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """``texts`` in slices of at most ``limit`` bytes, or of one text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -76,7 +76,7 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     first = 0
     while first < len(texts):
         done = ends[first - 1] if first else 0
-        stop = max(first + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, "right")))
+        stop = max(first + 1, int(np.searchsorted(ends, done + limit, "right")))
         yield texts.slice(first, stop - first)
         first = stop
 

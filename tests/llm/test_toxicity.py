@@ -43,14 +43,25 @@ def test_class_counts_equal_counting_in_python(corpus):
 
 
 def test_weights_equal_the_formula(spark):
-    counts = spark.createDataFrame([("rude", 30, 0, 40), ("the", 400, 4000, 9000), ("rare", 2, 0, 2)],
-                                   "word string, toxic long, ordinary long, uses long")
+    counts = spark.createDataFrame([("rude", 30, 0), ("the", 400, 4000), ("rare", 2, 0)],
+                                   "word string, toxic long, ordinary long")
     found = {r.expression: r.weight for r in toxicity.expression_weights(counts).collect()}
-    shared = 0.75 * 40 / 9042
+    shared = 0.75 * 30 / 4432
     weight = math.log(((30 - 0.75 + 3 * shared) / 432) / (shared / 4000))
     assert found == {"rude": pytest.approx(weight), "rude ": pytest.approx(weight)}
 
 
+def test_large_tables_of_weights_are_joined_with_the_same_result(spark, corpus):
+    texts = corpus.select("doc_id", "text").union(spark.createDataFrame(
+        [(7, None), (7, None), (None, "Éclairs; zonkwitéx"), (8, "x" * 50_000)], "doc_id long, text string"))
+    weights = spark.createDataFrame([("zonk", 3.0), ("zonkwitta", 4.0), ("ta ", -1.0), ("lensu", 0.5), ("écla", 1.0)],
+                                    "expression string, weight double")
+    sent = toxicity.sent_evidence(texts, {r.expression: r.weight for r in weights.collect()}).collect()
+    joined = toxicity.joined_evidence(texts, weights).collect()
+    by_row = [sorted((r.doc_id is None, r.doc_id, round(r.evidence, 9)) for r in rows) for rows in (sent, joined)]
+    assert by_row[0] == by_row[1] and len({r.evidence for r in sent}) > 100
+
+
 def test_odd_rows_have_defined_scores(spark, corpus):
     labels = corpus.drop("text")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "?! \n"), (None, "blurgh " * 3), (-4, "blurgh"), (-4, "blurgh"),
