@@ -29,6 +29,7 @@ from xxhash import xxh64_intdigest
 from postmart.llm.quality import is_held_out
 from postmart.llm.storage import stored
 from postmart.llm.words import chunks
+from postmart.operators.relational import broadcast_if_small
 
 #: What Kneser-Ney smoothing takes off every count.
 DISCOUNT = 0.75
@@ -44,6 +45,8 @@ RATIO = 2.0
 STEPS = 2000
 #: Expressions sent to every task, at most; a larger table is joined.
 SENT_EXPRESSIONS = 200_000
+#: Labels (a document's id and its class) sent likewise, so that texts need no shuffle.
+SENT_LABELS = 1_000_000
 #: Text bytes whose words are told apart at once.
 PART_BYTES = 16 << 20
 
@@ -85,7 +88,8 @@ def class_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     A pair of words travels as one number: 40 bits of the word's hash, 23 of that of
     the word before it, and its class.
     """
-    learned = documents.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    learned = (documents.select("doc_id", "text").join(broadcast_if_small(labels, SENT_LABELS), "doc_id")
+               .select("text", "toxic"))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
