@@ -46,6 +46,11 @@ def date_key(d) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def date_from_key(key) -> Column:
+    """The date of a yyyyMMdd integer."""
+    return F.to_date(col(key).cast("string"), "yyyyMMdd")
+
+
 def intervals_between(start, end, datepart: str) -> Column:
     """Number of ``datepart`` boundaries crossed from ``start`` to ``end``.
 

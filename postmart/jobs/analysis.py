@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postmart.jobs import warehouse as jobs
-from postmart.jobs._common import landing
-from postmart.plans import analysis
+from postmart.jobs._common import landing, landing_tables
+from postmart.plans import analysis, persons, settlement, warehouse
 from postmart.plans.tables import TableStore
 from postmart.session import new_work_dir
 
@@ -34,3 +34,15 @@ def flag_sales_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a region sold unusually many or few units, compared with its four weeks before."""
     t = jobs.refresh(spark, tables_dir, with_checks=False)
     return analysis.unusual_days(t["fact_sales"], t["dim_product"], t["dim_geography"])
+
+
+def settle_reseller_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly commission statement of every reseller, corrections to sales of earlier months apart."""
+    st = warehouse.stage(landing_tables(spark, tables_dir))
+    return settlement.commission_statement([st.csv_landed, st.xml_landed], st.products, st.channels, st.resellers)
+
+
+def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each person bought, over all customer records that are the same person."""
+    t = jobs.refresh(spark, tables_dir, with_checks=False)
+    return persons.profiles(t["dim_customer"], t["fact_sales"])

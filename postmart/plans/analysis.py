@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmart.functions.geo import haversine_distance
+from postmart.functions.dates import date_from_key
 from postmart.operators.relational import broadcast_if_small
 from postmart.plans.reports import DIM_MAX_ROWS
 
@@ -14,10 +15,6 @@ from postmart.plans.reports import DIM_MAX_ROWS
 BASELINE_DAYS, MAX_DEVIATIONS = 28, 3
 
 
-def _sale_date(key="bought_date_key"):
-    return F.to_date(F.col(key).cast("string"), "yyyyMMdd")
-
-
 def product_distances(sales: DataFrame, offices: DataFrame, cities: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Distance from the office that took each reseller sale to the city of its product.
 
@@ -57,7 +54,7 @@ def wrong_prices(sales: DataFrame, products: DataFrame) -> DataFrame:
     end = F.date_add("bought_date", 2).cast("timestamp_ntz")
     in_force = F.filter("versions", lambda v: v["loaded_timestamp"] < end)
     in_force = F.coalesce(F.try_element_at(in_force, F.lit(-1)), F.get("versions", F.lit(0)))
-    return (sales.withColumn("bought_date", _sale_date())
+    return (sales.withColumn("bought_date", date_from_key("bought_date_key"))
             .join(broadcast_if_small(versions, DIM_MAX_ROWS), "product_key", "left")
             .withColumn("price_in_force", in_force["price"])
             .withColumn("expected_amount", (F.col("qty") * F.col("price_in_force")).cast("decimal(18,2)"))
@@ -86,7 +83,7 @@ def dashboard_sales(tables: dict[str, DataFrame]) -> DataFrame:
             .join(names("dim_date", F.col("date_key").alias("bought_date_key"), "year_actual", "week_of_year", "weekend_indr"),
                   "bought_date_key", "left")
             .select("transaction_id", "sales_agent_key", "reseller_name", "channel_name", "product_name", "city_name",
-                    "country_name", "region_name", "first_name", "last_name", _sale_date().alias("bought_date"),
+                    "country_name", "region_name", "first_name", "last_name", date_from_key("bought_date_key").alias("bought_date"),
                     "year_actual", "week_of_year", "weekend_indr", "qty", "total_amount", "commission_paid"))
 
 
@@ -102,8 +99,8 @@ def unusual_days(fact: DataFrame, products: DataFrame, geography: DataFrame) ->
     daily = (per_product
              .join(broadcast_if_small(products.select("product_key", "geography_key"), DIM_MAX_ROWS), "product_key")
              .join(broadcast_if_small(geography.select("geography_key", "region_name"), DIM_MAX_ROWS), "geography_key")
-             .groupBy("region_name", _sale_date().alias("sale_date")).agg(F.sum("units").alias("units")))
-    first, last = fact.agg(F.min(_sale_date()), F.max(_sale_date())).first()
+             .groupBy("region_name", date_from_key("bought_date_key").alias("sale_date")).agg(F.sum("units").alias("units")))
+    first, last = fact.agg(F.min(date_from_key("bought_date_key")), F.max(date_from_key("bought_date_key"))).first()
     every_day = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
     spine = daily.select("region_name").distinct().select("region_name", F.explode(every_day).alias("sale_date"))
     before = Window.partitionBy("region_name").orderBy("sale_date").rowsBetween(-BASELINE_DAYS, -1)

@@ -139,3 +139,8 @@ DIM_CUSTOMER = columns(
     "customer_key string, original_customer_id string, first_name string, last_name string, email string, "
     "sales_agent_key bigint, loaded_timestamp timestamp_ntz"
 )
+
+# Sales held back because a member they name is unknown.
+HELD_SALES = columns(
+    "feed string, transaction_id string, sales_agent_key bigint, missing_member string, held_since timestamp_ntz"
+)
