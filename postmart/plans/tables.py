@@ -23,17 +23,20 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
+def _folders(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    names = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name)
-    return sorted(names)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory())
+
+
+def _attempts(spark: SparkSession, folder: str) -> list[str]:
+    """All version folders, complete or not."""
+    return [name for name in _folders(spark, folder) if name.startswith("v") and name[1:].isdigit()]
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in _attempts(spark, folder) if folder_exists(spark, f"{folder}/{name}/_SUCCESS")]
 
 
 class TableStore:
@@ -65,10 +68,22 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.path(table)}/{version}")
 
+    def tables(self, folder: str) -> list[str]:
+        """Names of the tables directly below ``folder`` that have a complete version."""
+        return [name for name in _folders(self.spark, self.path(folder)) if self.exists(f"{folder}/{name}")]
+
+    def read_all(self, tables: list[str]) -> DataFrame:
+        """The current versions of tables of one schema, as one table."""
+        paths = [f"{self.path(table)}/{self.current_version(table)}" for table in tables]
+        return self.spark.read.schema(self.read(tables[0]).schema).parquet(*paths)
+
     def publish(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the table's next version and return that version, read back."""
-        version = self.current_version(table)
-        number = int(version[1:]) + 1 if version else 1
+        """Write ``df`` as the table's next version and return that version, read back.
+
+        A folder that an interrupted write left behind keeps its number and is never read.
+        """
+        attempts = _attempts(self.spark, self.path(table))
+        number = int(attempts[-1][1:]) + 1 if attempts else 1
         target = f"{self.path(table)}/v{number:06d}"
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)

@@ -1,14 +1,13 @@
 """Fold newly landed sales into the customer dimension and the sales fact, one
 micro-batch at a time.
 
-Each feed keeps a state table holding the latest landed version of every sale
-seen so far. A batch touches only its own keys: their latest version is taken
-over (state + batch), so batches may arrive in any order or be replayed and the
-outcome is the same. The touched sales' customers are upserted into
-``dim_customer`` first; then the fact rows of the touched keys are replaced by
-their newly resolved rows (unchanged rows keep their stamp, and a sale whose
-latest version no longer resolves leaves the fact), exactly as a full refresh
-would have them. Tables are versioned (write, then switch readers); one writer.
+A micro-batch writes only what it brings, under its own batch id: first the customers
+of its sales, then their fact rows, each with the landed version it was made from
+(:mod:`postmart.plans.changes`). Of all versions of a sale the latest landed one counts,
+so batches may arrive in any order, late sales included, and a replayed batch finds its
+rows already written. A sale whose latest version no longer resolves leaves the fact,
+exactly as a full refresh would have it. Changes are merged into one table once in a
+while, so that readers never open very many small files.
 """
 
 from __future__ import annotations
@@ -20,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart import schemas
-from postmart.operators.merge import upsert
 from postmart.plans import staging
+from postmart.plans.changes import ChangeLog
 from postmart.plans.tables import TableStore
-from postmart.plans.warehouse import FACT_KEYS, FACT_TRACKED, Staged
+from postmart.plans.warehouse import FACT_KEYS, Staged
 
-FEED_KEYS = {"direct": ["transaction_id"], "csv": ["transaction_id", "reseller_id"],
-             "xml": ["transaction_id", "reseller_id"]}
+FEEDS = ("direct", "csv", "xml")
+
+#: Batches after which a feed's changes are merged into one table.
+COMPACT_AFTER = 50
 
 
 @dataclass
@@ -35,57 +36,73 @@ class FoldContext:
     staged: Staged          # staged products, channels and resellers
     customers: DataFrame    # customer snapshots (all landing rows)
 
+    def customer_changes(self, feed: str) -> ChangeLog:
+        return ChangeLog(self.store, f"stream/dim_customer/{feed}", ["customer_key"])
+
+    def fact_changes(self, feed: str) -> ChangeLog:
+        return ChangeLog(self.store, f"stream/fact_sales/{feed}", FACT_KEYS)
+
 
 def _latest(feed: str, rows: DataFrame) -> DataFrame:
+    """The latest version of each sale of a batch; ``version`` orders it among those of other batches."""
     if feed == "direct":
-        return staging.latest_direct_sales(rows)
-    return staging.latest_feed_sales(rows)
+        latest, order = staging.latest_direct_sales(rows), ["loaded_timestamp"]
+    else:
+        latest, order = staging.latest_feed_sales(rows), ["loaded_timestamp", "record_no"]
+    return latest.withColumn("version", F.struct(*order, *(c for c in rows.columns if c not in order)))
 
 
-def _fact_key(feed: str, rows: DataFrame) -> DataFrame:
-    """The fact key (transaction_id string, sales_agent_key) of landed rows."""
-    if feed == "direct":
-        return rows.select(F.col("transaction_id").cast("string").alias("transaction_id"),
-                           F.lit(staging.DIRECT_AGENT).cast("bigint").alias("sales_agent_key"))
-    return rows.select("transaction_id", F.col("reseller_id").cast("bigint").alias("sales_agent_key"))
-
-
-def fold_batch(ctx: FoldContext, feed: str, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of landed rows of ``feed`` ('direct', 'csv' or 'xml')."""
-    store, spark = ctx.store, batch.sparkSession
-    keys = FEED_KEYS[feed]
-    state_name = f"stream/state/{feed}"
-    state = store.read(state_name, batch.schema)
-    touched = batch.select(*keys).distinct()
-    latest = _latest(feed, state.join(touched, keys, "left_semi").unionByName(batch))
-    new_state = state.join(touched, keys, "left_anti").unionByName(latest)
-    store.publish(state_name, new_state)
-    loaded_at = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-
-    # Customers of the touched sales first.
-    customers = store.read("dim_customer", schemas.DIM_CUSTOMER)
+def fold_batch(ctx: FoldContext, feed: str, batch: DataFrame, batch_name: str) -> None:
+    """Fold one micro-batch of landed rows of ``feed`` ('direct', 'csv' or 'xml').
+
+    ``batch_name`` must be the same whenever the same rows are replayed.
+    """
+    customers, facts = ctx.customer_changes(feed), ctx.fact_changes(feed)
+    if facts.has(batch_name):
+        return
+    spark, members = batch.sparkSession, ctx.staged
+    loaded_at = F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    latest = ctx.store.publish(f"stream/batches/{feed}/{batch_name}", _latest(feed, batch))  # read for both tables below
+    sales = latest.drop("version")
     if feed == "direct":
-        ids = latest.select("customer_id").distinct()
-        conformed = staging.conform_customers(ctx.customers.join(ids, "customer_id", "left_semi"),
-                                              spark.createDataFrame([], schemas.FEED_SALE), ctx.staged.resellers)
-        resolved = staging.resolve_direct_sales(latest, ctx.staged.products, ctx.staged.channels,
-                                                ctx.customers)
+        ids = sales.select("customer_id").distinct()
+        known = ctx.customers.join(ids, "customer_id", "left_semi")
+        conformed = staging.conform_customers(known, spark.createDataFrame([], schemas.FEED_SALE), members.resellers)
+        changed = conformed.withColumn("version", F.struct(loaded_at.alias("loaded_timestamp")))
+        resolved = staging.resolve_direct_sales(sales, members.products, members.channels, known)
+        keys = latest.select(F.col("transaction_id").cast("string"), F.lit(staging.DIRECT_AGENT).cast("bigint").alias("sales_agent_key"),
+                             "version")
     else:
-        conformed = staging.conform_customers(spark.createDataFrame([], schemas.CUSTOMER_SNAPSHOTS), latest,
-                                              ctx.staged.resellers)
-        resolved = staging.resolve_feed_sales(latest, ctx.staged.products, ctx.staged.channels,
-                                              ctx.staged.resellers)
-    store.publish("dim_customer", upsert(customers, conformed, "customer_key",
-                                         ["first_name", "last_name", "email"], loaded_at))
-
-    # Then the fact rows of the touched keys.
-    fact = store.read("fact_sales", schemas.FACT_SALES)
-    touched_keys = _fact_key(feed, touched)
-    untouched = fact.join(touched_keys, FACT_KEYS, "left_anti")
-    previous = fact.join(touched_keys, FACT_KEYS, "left_semi")
-    merged = upsert(previous, resolved, FACT_KEYS, FACT_TRACKED, loaded_at).join(
-        resolved.select(*FACT_KEYS), FACT_KEYS, "left_semi")
-    store.publish("fact_sales", untouched.unionByName(merged))
+        key = staging.reseller_customer_key(F.col("reseller_id"), F.col("transaction_id")).alias("customer_key")
+        conformed = staging.conform_customers(spark.createDataFrame([], schemas.CUSTOMER_SNAPSHOTS), sales, members.resellers)
+        changed = conformed.join(latest.select(key, "version"), "customer_key")
+        resolved = staging.resolve_feed_sales(sales, members.products, members.channels, members.resellers)
+        keys = latest.select("transaction_id", F.col("reseller_id").cast("bigint").alias("sales_agent_key"), "version")
+    customers.write(batch_name, changed.withColumn("loaded_timestamp", loaded_at))
+    rows = keys.join(resolved.withColumn("resolved", F.lit(True)), FACT_KEYS, "left").withColumn("loaded_timestamp", loaded_at)
+    facts.write(batch_name, rows)
+    for log in (customers, facts):
+        if len(log.waiting()) >= COMPACT_AFTER:
+            log.compact()
+
+
+def _all_feeds(store: TableStore, logs: list[ChangeLog], schema, condition: str) -> DataFrame:
+    found = store.spark.createDataFrame([], schema)
+    for log in logs:
+        rows = log.read()
+        if rows is not None:
+            found = found.unionByName(rows.where(condition).select(*schema.fieldNames()))
+    return found
+
+
+def read_fact_sales(ctx: FoldContext) -> DataFrame:
+    """The fact table as all folded batches leave it."""
+    return _all_feeds(ctx.store, [ctx.fact_changes(feed) for feed in FEEDS], schemas.FACT_SALES, "resolved")
+
+
+def read_dim_customer(ctx: FoldContext) -> DataFrame:
+    """The customer dimension as all folded batches leave it: the customers of folded sales."""
+    return _all_feeds(ctx.store, [ctx.customer_changes(feed) for feed in FEEDS], schemas.DIM_CUSTOMER, "true")
 
 
 def stream_fact_sales(spark: SparkSession, ctx: FoldContext, landed: dict[str, tuple[str, object]],
@@ -94,17 +111,21 @@ def stream_fact_sales(spark: SparkSession, ctx: FoldContext, landed: dict[str, t
     order and fold every micro-batch into the warehouse; runs until the landed
     files are consumed (available-now trigger) and returns the fact table.
 
-    Feeds are folded one after another, so the warehouse has a single writer.
+    Batches are named by the id that the checkpoint gives the stream and their number in it.
     """
-    for feed in ("direct", "csv", "xml"):
+    for feed in FEEDS:
         if feed not in landed:
             continue
         folder, schema = landed[feed]
+        checkpoint = f"{checkpoint_root}/{feed}"
+
+        def fold(batch: DataFrame, number: int, feed=feed, checkpoint=checkpoint) -> None:
+            stream_id = spark.read.json(f"{checkpoint}/metadata").first().id
+            fold_batch(ctx, feed, batch, f"{stream_id}-{number:09d}")
+
         stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
                   .parquet(folder))
-        q = (stream.writeStream.queryName(f"fold_{feed}_sales")
-             .foreachBatch(lambda df, bid, feed=feed: fold_batch(ctx, feed, df, bid))
-             .option("checkpointLocation", f"{checkpoint_root}/{feed}")
-             .trigger(availableNow=True).start())
+        q = (stream.writeStream.queryName(f"fold_{feed}_sales").foreachBatch(fold)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         q.awaitTermination()
-    return ctx.store.read("fact_sales", schemas.FACT_SALES)
+    return read_fact_sales(ctx)

@@ -179,8 +179,41 @@ def test_stream_fold_matches_refresh(spark, landing):
     fact = facts.stream_fact_sales(spark, ctx, paths, f"{root}/ck", max_files_per_trigger=1)
     expected = warehouse.staged_sales(landing, warehouse.stage(landing))
     assert rows(fact.drop("loaded_timestamp")) == rows(expected)
-    again = facts.stream_fact_sales(spark, ctx, paths, f"{root}/ck", max_files_per_trigger=1)
+    assert rows(facts.stream_fact_sales(spark, ctx, paths, f"{root}/ck", max_files_per_trigger=1)) == rows(fact)
+    # A lost checkpoint streams every batch again, under new names; nothing but load times changes.
+    again = facts.stream_fact_sales(spark, ctx, paths, f"{root}/new-ck", max_files_per_trigger=1)
     assert rows(again.drop("loaded_timestamp")) == rows(expected)
+    conformed = warehouse.conformed_customers(landing, st)
+    bought = facts.read_dim_customer(ctx)
+    assert rows(bought.select(*conformed.columns)) == rows(conformed.join(bought, "customer_key", "left_semi"))
+    assert expected.join(bought, "customer_key", "left_anti").count() == 0
+
+
+def test_batches_in_any_order_replayed_and_compacted_give_the_refreshed_fact(spark, tiny, monkeypatch):
+    from postmart.jobs._common import landing_tables
+
+    monkeypatch.setattr(facts, "COMPACT_AFTER", 2)
+    landing = landing_tables(spark, tiny)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="postmart-fold-"))
+    st = warehouse.stage(landing, store)
+    ctx = facts.FoldContext(store, st, landing.customers)
+    part = F.pmod(F.xxhash64("transaction_id", "loaded_timestamp"), F.lit(3))
+    for number in (2, 0, 1, 0):                                # not in landing order, and one replayed
+        facts.fold_batch(ctx, "direct", landing.transactions.where(part == number), f"b{number}")
+    facts.fold_batch(ctx, "csv", st.csv_landed, "b0")
+    log = ctx.fact_changes("direct")
+    assert len(store.tables("stream/fact_sales/direct/batches")) == 3 and log.waiting() == ["b1"]
+    expected = warehouse.staged_sales(landing, st).where("transaction_id not like 'TX%'")
+    assert rows(facts.read_fact_sales(ctx).drop("loaded_timestamp")) == rows(expected)
+    log.compact()
+    assert log.waiting() == [] and rows(facts.read_fact_sales(ctx).drop("loaded_timestamp")) == rows(expected)
+
+
+def test_an_interrupted_write_is_never_read(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="postmart-store-"))
+    store.publish("t", spark.range(3))
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store.path('t')}/v000002")
+    assert store.read("t").count() == 3 and store.publish("t", spark.range(5)).count() == 5 == store.read("t").count()
 
 
 def test_resolved_plus_dropped_equals_latest(spark, small):
