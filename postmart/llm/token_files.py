@@ -11,6 +11,7 @@ blocks and unpacking them with numpy.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -32,6 +33,12 @@ _TAIL = struct.Struct("<QQQQQ")  # index position, blocks, documents, ids, bits
 BLOCK_IDS = 1 << 18
 #: Words whose ids a worker remembers.
 CACHED_WORDS = 1_000_000
+#: New words that go through the tokenizer as one text.
+JOINED_WORDS = 1_000
+#: Stands for a missing document id in a file; ids in order begin with it.
+NO_DOCUMENT = -1 << 63
+
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def bits_for(vocabulary: int) -> int:
@@ -143,6 +150,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.width = bits_for(self.tokenizer.get_vocab_size())
+        self.closes_word = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that end a word of letters
+        for token, number in self.tokenizer.get_vocab().items():
+            self.closes_word[number] = token.endswith("</w>")
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
@@ -150,12 +160,28 @@ class WordEncoder:
         for word in words:
             stem, tail = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalpha() else (word, "")
             bare[word] = (stem.lower() if stem.isascii() else stem, tail)
-        new = list({part for pair in bare.values() for part in pair if part not in self.known})
+        new = {part for pair in bare.values() for part in pair if part not in self.known}
+        self._learn_together([part for part in new if _LETTERS.fullmatch(part)])
+        new = list(new.difference(self.known))
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[part] = np.array(found.ids, "<u4").tobytes()
         for word, (stem, tail) in bare.items():
             self.known[word] = self.known[stem] + self.known[tail]
 
+    def _learn_together(self, words: list[str]) -> None:
+        """Learn words of Latin letters, many in one text, which is split where a token ends a word.
+
+        Words of a text that has another number of such tokens are left out.
+        """
+        groups = [words[first:first + JOINED_WORDS] for first in range(0, len(words), JOINED_WORDS)]
+        texts = self.tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, found in zip(groups, texts):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.closes_word[ids]) + 1)).tolist()
+            if len(ends) == len(group):
+                packed = ids.tobytes()
+                self.known.update({word: packed[start:end] for word, start, end in zip(group, [0, *ends], ends)})
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
@@ -179,7 +205,7 @@ def write_token_files(df: DataFrame, tokenizer_file: str, end_id: int, id_col: s
     Columns: ``number`` (files in order), ``path``, ``n_docs``, ``n_ids``.
     Documents are dealt to files by ranges of their id, so each file is one
     task's work. ``end_id`` closes every document; NULL texts are empty ones.
-    Documents without an id come first, under the id -1. A file counts only
+    Documents without an id come first. A file counts only
     once its row is in the returned table: what a lost task leaves is unread.
     """
     spark = df.sparkSession
@@ -197,7 +223,7 @@ def write_token_files(df: DataFrame, tokenizer_file: str, end_id: int, id_col: s
                     part = batch.slice(first, 256)
                     texts = [text or "" for text in part.column(1).to_pylist()]
                     for document, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
-                        writer.add(-1 if document is None else document, np.concatenate([ids, end]))
+                        writer.add(NO_DOCUMENT if document is None else document, np.concatenate([ids, end]))
             writer.close()
         yield pa.RecordBatch.from_pydict({"number": [TaskContext.get().partitionId()], "path": [path],
                                           "n_docs": [len(writer.documents)], "n_ids": [writer.total]})
@@ -224,7 +250,7 @@ def read_token_files(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
                 with system.open_input_file(row["path"]) as source:
                     rows: list[tuple] = []
                     for document, start, ids in Reader(source).each():
-                        rows.append((None if document == -1 else document, row["base"] + start, ids.tobytes()))
+                        rows.append((None if document == NO_DOCUMENT else document, row["base"] + start, ids.tobytes()))
                         if len(rows) == 1000:
                             yield _batch(rows)
                             rows = []

@@ -82,6 +82,23 @@ def test_token_files_hold_the_library_ids_in_document_order(spark, texts):
         start += len(expected)
 
 
+def test_words_learned_together_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    words = ["Éclair", "straße", "ÇA", "ﬁ", "İx", "don", "Unbelievably", "ªº", "µm", "w" * 300, "日本", "été,", "e\u0301te\u0301"]
+    assert [ids.tolist() for ids in encoder.encode([" ".join(words), *words])] == [
+        plain.encode(text, add_special_tokens=False).ids for text in (" ".join(words), *words)]
+
+
+def test_missing_and_negative_document_ids_stay_apart(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    odd = spark.createDataFrame([(-1, "a"), (None, "b"), (3, None)], "doc_id long, text string")
+    got = token_files.read_token_files(token_files.write_token_files(odd, path, 1, files=2)).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None, -1, 3]
+
+
 def test_empty_table_makes_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
