@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postmart.jobs import warehouse as jobs
 from postmart.jobs._common import landing, landing_tables
-from postmart.plans import analysis, persons, settlement, warehouse
+from postmart.plans import analysis, gaps, history, persons, settlement, warehouse
 from postmart.plans.tables import TableStore
 from postmart.session import new_work_dir
 
@@ -46,3 +46,28 @@ def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each person bought, over all customer records that are the same person."""
     t = jobs.refresh(spark, tables_dir, with_checks=False)
     return persons.profiles(t["dim_customer"], t["fact_sales"])
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the persons who first bought in each month buy again in every later month, and for how much."""
+    t = jobs.refresh(spark, tables_dir, with_checks=False)
+    return persons.retention(t["dim_customer"], t["fact_sales"])
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of postcards that the same people buy, and how much more often than chance."""
+    t = jobs.refresh(spark, tables_dir, with_checks=False)
+    return persons.bought_together(t["dim_customer"], t["fact_sales"], t["dim_product"])
+
+
+def missing_reseller_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in each reseller's own numbering: sales to request again."""
+    landed = gaps.landed_numbers({feed: jobs.landed_sales(spark, tables_dir, feed) for feed in gaps.PREFIXES})
+    store = TableStore(spark, new_work_dir(spark, "gaps"))  # the feeds are parsed once, though their numbers are read often
+    return gaps.missing_sales(store.publish("landed_numbers", landed), landing(spark, tables_dir).sale_offices)
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name and e-mail that a direct customer has had, with the period in which it held."""
+    return history.extend_customer_history(TableStore(spark, new_work_dir(spark, "warehouse")),
+                                           landing(spark, tables_dir).customer_snapshots)

@@ -150,9 +150,9 @@ def generate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     number = F.regexp_extract("product_id", r"^PA([0-9]+)$", 1).try_cast("bigint")
     bound = t.product_snapshots.where(F.col("product_id").rlike(r"^PA[0-9]+$")).agg(F.max(number)).first()[0]
     numbers = series(spark, int(bound) if bound is not None else 0)
-    used = (staging.latest_direct_sales(t.txn_snapshots).where(F.col("product_id").rlike(r"^PA[0-9]+$"))
-            .select(number.alias("generated_number")))
-    return numbers.join(used, "generated_number", "left_anti")
+    used = staging.latest_direct_sales(t.txn_snapshots).select("product_id").distinct()
+    named = numbers.withColumn("product_id", F.concat(F.lit("PA"), F.col("generated_number").cast("string")))
+    return named.join(used, "product_id", "left_anti").select("generated_number")  # 'PA007' is not product 7
 
 
 def daily_sales_spine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,6 @@ WITH latest AS (
 bound AS (SELECT max(CAST(substr(product_id, 3) AS BIGINT)) AS n FROM product_snapshots
           WHERE regexp_full_match(product_id, 'PA[0-9]+')),
 series AS (SELECT CAST(unnest(range(1, n + 1)) AS BIGINT) AS generated_number FROM bound),
-used AS (SELECT DISTINCT CAST(substr(product_id, 3) AS BIGINT) AS g FROM latest
-         WHERE regexp_full_match(product_id, 'PA[0-9]+'))
-SELECT generated_number FROM series WHERE generated_number NOT IN (SELECT g FROM used)
+used AS (SELECT DISTINCT product_id FROM latest)
+SELECT generated_number FROM series
+WHERE NOT EXISTS (SELECT 1 FROM used WHERE used.product_id = 'PA' || series.generated_number)

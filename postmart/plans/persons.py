@@ -7,10 +7,11 @@ and without blanks around them. A record that lacks one of the three is a person
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmart.functions.dates import date_from_key
+from postmart.operators.relational import broadcast_if_small
 
 _IDENTITY = ["first_name", "last_name", "email"]
 
@@ -49,3 +50,49 @@ def profiles(customers: DataFrame, sales: DataFrame) -> DataFrame:
                  total("total_amount").cast("decimal(18,2)").alias("total_amount"),
                  date_from_key(F.min("first")).alias("first_bought"), date_from_key(F.max("last")).alias("last_bought"))
             .drop("identity"))
+
+
+def retention(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """How many of the persons who first bought in a month (``cohort``) buy in each later ``month``.
+
+    One row per cohort and month up to the last sale: ``cohort_size``, ``active`` persons
+    and their ``total_amount``, both 0 in a month in which none of them bought.
+    """
+    month = F.trunc(date_from_key("bought_date_key"), "month")
+    monthly = (sales.groupBy("customer_key", month.alias("month")).agg(F.sum("total_amount").alias("amount"))
+               .join(customer_persons(customers), "customer_key")
+               .groupBy("person_key", "month").agg(F.sum("amount").alias("amount")))
+    cohort = F.min("month").over(Window.partitionBy("person_key"))  # a row per month and person
+    found = (monthly.withColumn("cohort", cohort).groupBy("cohort", "month")
+             .agg(F.count(F.lit(1)).alias("active"), F.sum("amount").alias("amount")))
+    # At most one row per pair of months from here on.
+    last = found.agg(F.max("month").alias("last"))
+    months = (found.where("cohort = month").select("cohort", F.col("active").alias("cohort_size")).join(F.broadcast(last))
+              .select("cohort", "cohort_size", F.explode(F.sequence("cohort", "last", F.expr("interval 1 month"))).alias("month")))
+    return months.join(found, ["cohort", "month"], "left").select(
+        "cohort", "month", "cohort_size", F.coalesce("active", F.lit(0)).alias("active"),
+        F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("total_amount"))
+
+
+def bought_together(customers: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of product names that the same persons bought: their buyers and ``lift``, how many
+    times more persons bought both than if one had nothing to do with the other.
+
+    A person counts once for a name. Persons who bought the same names are counted
+    together before pairs are formed, and there are never more pairs than the catalogue
+    has, so what is shuffled stays small however much one person buys.
+    """
+    names = broadcast_if_small(products.select("product_key", F.col("product_name").alias("name")))
+    bought = (sales.select("customer_key", "product_key").distinct().join(names, "product_key")
+              .join(customer_persons(customers), "customer_key").select("person_key", "name").distinct())
+    baskets = (bought.groupBy("person_key").agg(F.sort_array(F.collect_set("name")).alias("names"))
+               .groupBy("names").agg(F.count(F.lit(1)).alias("persons")))
+    first = baskets.select("persons", "names", F.posexplode("names").alias("place", "product_a"))
+    pairs = (first.select("persons", "product_a", F.explode(F.slice("names", F.col("place") + 2, F.size("names"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.sum("persons").alias("buyers_both")))
+    single = bought.groupBy("name").agg(F.count(F.lit(1)).alias("buyers"))
+    everyone = F.broadcast(bought.agg(F.count_distinct("person_key").alias("everyone")))
+    buyers = [single.select(F.col("name").alias(f"product_{k}"), F.col("buyers").alias(f"buyers_{k}")) for k in "ab"]
+    lift = F.col("buyers_both").cast("double") * F.col("everyone") / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    return (pairs.join(buyers[0], "product_a").join(buyers[1], "product_b").join(everyone)
+            .select("product_a", "product_b", "buyers_a", "buyers_b", "buyers_both", lift.alias("lift")))

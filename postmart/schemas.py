@@ -144,3 +144,7 @@ DIM_CUSTOMER = columns(
 HELD_SALES = columns(
     "feed string, transaction_id string, sales_agent_key bigint, missing_member string, held_since timestamp_ntz"
 )
+CUSTOMER_HISTORY = columns(
+    "customer_id string, first_name string, last_name string, email string, valid_from timestamp_ntz, "
+    "valid_to timestamp_ntz, is_current boolean"
+)
