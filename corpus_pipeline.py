@@ -15,16 +15,24 @@ from postmart.llm.queries import QUALITY_THRESHOLD, table, tokenizer
 from postmart.llm.storage import stored
 
 
+#: Words that an overlap with a benchmark item has at least to cost a document its place. Shorter ones,
+#: such as the item "yes", stand in many innocent texts.
+PASSAGE_WORDS = 8
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject. NULL and empty texts are judged like texts without words."""
     weights = quality.train(documents, table(spark, tables_dir, "labels"))
     return documents.where(quality.scorer(weights)(F.col("text")) >= QUALITY_THRESHOLD)
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without line runs that occur earlier; those of which nothing but blanks is left go."""
-    columns = documents.columns
-    cut = line_runs.remove_repeated_runs(documents)
+    """Documents without line runs that occur earlier; those of which nothing but blanks is left go. NULL texts stay.
+
+    An input column ``removed_lines`` is left out, since the operator uses its name.
+    """
+    columns = [column for column in documents.columns if column != "removed_lines"]
+    cut = line_runs.remove_repeated_runs(documents.select(columns))
     return (cut.where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
             .withColumn("n_chars", F.when(F.col("removed_lines") == 0, F.col("n_chars"))
                         .otherwise(F.char_length("text").cast("long"))).select(columns))
@@ -38,14 +46,17 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir:
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    overlaps = contamination.find_overlaps(documents, table(spark, tables_dir, "benchmark"))
-    hit = stored(overlaps.select("doc_id").distinct().withColumnRenamed("doc_id", "_hit"), "contaminated")
-    return documents.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    """Documents that hold no passage of a benchmark item of PASSAGE_WORDS words or more. NULL texts hold none."""
+    overlaps = contamination.find_overlaps(documents.select("doc_id", "text"), table(spark, tables_dir, "benchmark"))
+    hit = stored(overlaps.where(F.col("n_words") >= PASSAGE_WORDS).select("doc_id").distinct(), "contaminated")
+    return documents.join(hit, documents["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
 
 
 def encode(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document's packed token ids and their number, in place of its text."""
+    """Every document's packed token ids and their number, in place of its text (none for NULL and empty texts).
+
+    They also take the place of input columns named ``ids`` and ``n_tokens``.
+    """
     ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
     return (documents.withColumn("ids", byte_bpe.encode(ranks)(F.col("text")))
             .withColumn("n_tokens", byte_bpe.token_count(F.col("ids"))).drop("text"))
