@@ -51,6 +51,23 @@ def upsert(target: DataFrame, source: DataFrame, keys, tracked, loaded_at: str,
     return kept.unionByName(inserted)
 
 
+def changed_rows(target: DataFrame, source: DataFrame, keys: list[str], loaded_at: str,
+                 timestamp_column: str = "loaded_timestamp") -> DataFrame:
+    """What :func:`upsert` would insert or overwrite, if all columns but the keys are tracked.
+
+    One row per such key: ``new``, the row as it will be, and ``old``, the target's row
+    or NULL. Give ``source`` as a written table: it is read twice, and Spark then knows
+    whether it is small enough to be sent to the target's rows.
+    """
+    new = insert_all(source, target.schema, loaded_at, timestamp_column).select(F.struct("*").alias("new"))
+    old = target.select(F.struct("*").alias("old"))
+    same = reduce(lambda a, b: a & b, [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in keys])
+    found = old.join(new, same, "left_semi")
+    tracked = [c for c in target.columns if c not in keys and c != timestamp_column]
+    differs = reduce(lambda a, b: a | b, [~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in tracked])
+    return new.join(found, same, "left").where(F.col("old").isNull() | differs)
+
+
 def _merged(j: DataFrame, target: DataFrame, keys, tracked, loaded_at: str, timestamp_column: str) -> DataFrame:
     """Target-shaped rows from joined ``t_*`` / ``s_*`` columns and presence flags."""
     stamp = F.lit(loaded_at).cast("timestamp_ntz")

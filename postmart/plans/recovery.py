@@ -17,7 +17,7 @@ from postmart import schemas
 from postmart.operators.relational import broadcast_if_small
 from postmart.plans import staging
 from postmart.plans.tables import TableStore
-from postmart.plans.warehouse import LandingTables, Staged, load_fact_sales
+from postmart.plans.warehouse import LandingTables, Staged, load_fact_months
 
 HOLD = "held_sales"
 HOLD_KEYS = ["feed", "transaction_id", "sales_agent_key"]
@@ -71,6 +71,6 @@ def recover_held_sales(store: TableStore, landing: LandingTables, st: Staged, lo
     """
     held = store.read(HOLD, schemas.HELD_SALES)
     recovered = store.publish("recovered_sales", resolve_held_sales(held, landing, st))
-    store.publish("fact_sales", load_fact_sales(store.read("fact_sales", schemas.FACT_SALES), recovered, loaded_at))
+    load_fact_months(store, recovered, loaded_at)
     store.publish(HOLD, held.join(recovered.select(*HOLD_KEYS), HOLD_KEYS, "left_anti"))
     return recovered

@@ -4,13 +4,39 @@ Parquet cannot be updated in place, and a table cannot be overwritten while a
 plan still reads it. Each publish therefore writes a complete new version
 folder; readers take the newest version whose ``_SUCCESS`` marker exists, so
 a half-written version is never seen. One writer per table is assumed.
+
+A large table can be kept in parts, such as months. Its version is then a short list
+of part folders, and a new version lists the folders of unchanged parts again instead
+of writing their rows anew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Jobs of one step that run at the same time.
+JOBS_AT_ONCE = 4
+
+#: Name of the folders that hold a part each, ``table_part=<number>``.
+_PART = "table_part"
+
+
+def together(spark: SparkSession, jobs: Iterable[Callable]) -> list:
+    """Run jobs that don't depend on each other at the same time; returns their results in order.
+
+    All of them end before the first error, if any, is raised, so one that fails
+    leaves the others' tables complete.
+    """
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -63,10 +89,14 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(f"table {table!r} has no version in {self.root}")
             return self.spark.createDataFrame([], schema)
+        parts = self.parts(table)
+        return self._read([f"{self.path(table)}/{version}"] if parts is None else list(parts.values()), schema)
+
+    def _read(self, folders: list[str], schema: StructType | None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(f"{self.path(table)}/{version}")
+        return reader.parquet(*folders)
 
     def tables(self, folder: str) -> list[str]:
         """Names of the tables directly below ``folder`` that have a complete version."""
@@ -74,16 +104,53 @@ class TableStore:
 
     def read_all(self, tables: list[str]) -> DataFrame:
         """The current versions of tables of one schema, as one table."""
-        paths = [f"{self.path(table)}/{self.current_version(table)}" for table in tables]
+        paths = [f"{self.path(table)}/{self.current_version(table)}" for table in tables]  # none is kept in parts
         return self.spark.read.schema(self.read(tables[0]).schema).parquet(*paths)
 
-    def publish(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the table's next version and return that version, read back.
+    def _next_version(self, table: str) -> str:
+        """A name that no write has used yet; folders that an interrupted one left behind keep theirs."""
+        used = _attempts(self.spark, self.path(table)) + _attempts(self.spark, f"{self.path(table)}/parts")
+        return f"v{max((int(name[1:]) for name in used), default=0) + 1:06d}"
 
-        A folder that an interrupted write left behind keeps its number and is never read.
-        """
-        attempts = _attempts(self.spark, self.path(table))
-        number = int(attempts[-1][1:]) + 1 if attempts else 1
-        target = f"{self.path(table)}/v{number:06d}"
+    def publish(self, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the table's next version and return that version, read back."""
+        target = f"{self.path(table)}/{self._next_version(table)}"
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
+
+    def parts(self, table: str) -> dict[int, str] | None:
+        """The folder of each part of the current version; None if the table isn't kept in parts."""
+        version = self.current_version(table)
+        if version is None or not folder_exists(self.spark, f"{self.path(table)}/parts/{version}"):
+            return None
+        listed = self.spark.read.schema("part int, folder string").parquet(f"{self.path(table)}/{version}")
+        return {row.part: f"{self.path(table)}/parts/{row.folder}" for row in listed.collect()}
+
+    def read_parts(self, table: str, numbers: Iterable[int], schema: StructType) -> DataFrame:
+        """The rows of some parts only. Numbers that the table has no part for add nothing."""
+        parts = self.parts(table) or {}
+        folders = [parts[number] for number in numbers if number in parts]
+        return self._read(folders, schema) if folders else self.spark.createDataFrame([], schema)
+
+    def publish_parts(self, table: str, df: DataFrame, part: Column, replaced: Iterable[int] | None = None) -> DataFrame:
+        """Publish a version in parts, where the integer ``part`` tells the part of a row (NULL counts as 0).
+
+        ``df`` holds all rows of the parts numbered in ``replaced``, and those parts'
+        former rows go. Every other part stays as it is, in the folder it has. Without
+        ``replaced``, ``df`` is the whole table. There must be few parts, as with months:
+        their list passes through the driver.
+        """
+        kept = {} if replaced is None else self.parts(table) or {}
+        version = self._next_version(table)
+        written = f"{self.path(table)}/parts/{version}"
+        numbered = df.withColumn(_PART, F.coalesce(part.cast("int"), F.lit(0)))
+        numbered.hint("rebalance", F.col(_PART)).write.mode("errorifexists").partitionBy(_PART).parquet(written)
+        gone = {-1, *(replaced or ())}
+        folders = {number: "/".join(folder.rsplit("/", 2)[1:]) for number, folder in kept.items() if number not in gone}
+        folders |= {int(name.partition("=")[2]): f"{version}/{name}" for name in _folders(self.spark, written) if "=" in name}
+        if not folders:  # part -1 of a table without rows keeps its columns
+            df.limit(0).write.parquet(f"{written}/{_PART}=-1")
+            folders[-1] = f"{version}/{_PART}=-1"
+        self.spark.createDataFrame(sorted(folders.items()), "part int, folder string").coalesce(1) \
+            .write.mode("errorifexists").parquet(f"{self.path(table)}/{version}")
+        return self.read(table, df.schema)

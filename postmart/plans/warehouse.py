@@ -3,23 +3,26 @@
 Each load is a pure function of the current table and a staged batch. The
 refresh publishes every table as a new version (write, then switch readers),
 in dependency order: geography before products, agents before customers, all
-dimensions before the fact. Data checks run after the load and never stop it.
+dimensions before the fact. Tables that don't depend on each other are written at
+the same time. The fact is kept by month of sale, and a load writes only the months
+in which a sale is new or changed. Data checks run after the load and never stop it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart import schemas
 from postmart.operators.generators import calendar
-from postmart.operators.merge import insert_all, upsert
+from postmart.operators.merge import changed_rows, insert_all, upsert
 from postmart.operators.relational import new_rows
 from postmart.plans import staging
 from postmart.plans.reports import quality_report
-from postmart.plans.tables import TableStore
+from postmart.plans.tables import TableStore, together
 from postmart.sources.feeds import landed_feed_sales
 
 FACT_KEYS = ["transaction_id", "sales_agent_key"]
@@ -106,6 +109,30 @@ def load_fact_sales(current: DataFrame, staged: DataFrame, loaded_at: str) -> Da
     return upsert(current, staged.select(*schemas.FACT_COLUMNS), FACT_KEYS, FACT_TRACKED, loaded_at)
 
 
+def load_fact_months(store: TableStore, staged: DataFrame, loaded_at: str, table: str = "fact_sales") -> DataFrame:
+    """:func:`load_fact_sales` into the stored fact, which is kept by month of sale.
+
+    Only months that gain, lose or change a sale are written; a sale whose date was
+    corrected moves to its new month. If nothing changed, there is no new version.
+    """
+    staged = staged.select(*schemas.FACT_COLUMNS)
+    month = F.floor(F.col("bought_date_key") / 100)
+    if not store.exists(table):
+        return store.publish_parts(table, insert_all(staged, schemas.FACT_SALES, loaded_at), month)
+    current = store.read(table, schemas.FACT_SALES)
+    changes = store.publish(f"staging/{table}_changes", changed_rows(
+        current, store.publish(f"staging/{table}", staged), FACT_KEYS, loaded_at))
+    days = changes.select(F.explode(F.array("new", "old")).alias("sale")).where("sale IS NOT NULL").select("sale.*")
+    months = {row.month or 0 for row in days.select(month.cast("int").alias("month")).distinct().collect()}
+    if not months:
+        return current
+    whole = store.parts(table) is None  # written before the fact was kept by month
+    rows = current if whole else store.read_parts(table, months, schemas.FACT_SALES)
+    same = [rows[key].eqNullSafe(F.col(f"new.{key}")) for key in FACT_KEYS]
+    merged = rows.join(changes, same, "left_anti").unionByName(changes.select("new.*"))
+    return store.publish_parts(table, merged, month, None if whole else months)
+
+
 @dataclass
 class LandingTables:
     """The landing tables a refresh reads."""
@@ -160,22 +187,20 @@ class Staged:
 def stage(landing: LandingTables, store: TableStore | None = None) -> Staged:
     """Stage members and land both feeds. With a store, each staged table is written
     once and read back, which cuts lineage and lets later joins see its real size."""
-    def keep(name, df):
-        return store.publish(f"staging/{name}", df) if store is not None else df
-
-    staged = Staged(
-        products=keep("products", staging.stage_products(landing.products, landing.cities)),
-        channels=keep("channels", staging.stage_channels(landing.channels)),
-        resellers=keep("resellers", staging.stage_resellers(landing.resellers)),
-        csv_landed=keep("csv_sales", landed_feed_sales(landing.listing, landing.csv_lines, landing.xml_files,
-                                                       "csv")),
-        xml_landed=keep("xml_sales", landed_feed_sales(landing.listing, landing.csv_lines, landing.xml_files,
-                                                       "xml")),
-        direct_latest=(keep("direct_sales", staging.latest_direct_sales(landing.transactions))
-                       if store is not None else None),
-        customers_latest=(keep("customers", staging.latest_direct_customers(landing.customers))
-                          if store is not None else None),
-    )
+    frames = {
+        "products": staging.stage_products(landing.products, landing.cities),
+        "channels": staging.stage_channels(landing.channels),
+        "resellers": staging.stage_resellers(landing.resellers),
+        "csv_sales": landed_feed_sales(landing.listing, landing.csv_lines, landing.xml_files, "csv"),
+        "xml_sales": landed_feed_sales(landing.listing, landing.csv_lines, landing.xml_files, "xml"),
+    }
+    if store is not None:
+        frames["direct_sales"] = staging.latest_direct_sales(landing.transactions)
+        frames["customers"] = staging.latest_direct_customers(landing.customers)
+        written = together(store.spark, (partial(store.publish, f"staging/{name}", df) for name, df in frames.items()))
+        frames = dict(zip(frames, written))
+    staged = Staged(frames["products"], frames["channels"], frames["resellers"], frames["csv_sales"],
+                    frames["xml_sales"], frames.get("direct_sales"), frames.get("customers"))
     if store is not None:
         staged.lookups_checked = staging.lookups_are_small(staged.products, staged.channels, staged.resellers)
     return staged
@@ -214,8 +239,10 @@ DIMENSIONS = {
 
 def _load(store: TableStore, name: str, schema, loaded_at: str, source: DataFrame, merge) -> DataFrame:
     """Publish the next version of ``name``: a merge into the current version, or,
-    when the table has no version yet, every source row stamped as inserted."""
+    when the table has no version yet, every source row stamped as inserted. A merge
+    reads its source several times, so that is written first."""
     if store.exists(name):
+        source = store.publish(f"staging/{name}", source)
         return store.publish(name, merge(store.read(name, schema), source, loaded_at))
     return store.publish(name, insert_all(source, schema, loaded_at))
 
@@ -234,25 +261,29 @@ def refresh_warehouse(spark: SparkSession, landing: LandingTables, store: TableS
     st = stage(landing, store)
     out: dict[str, DataFrame] = {}
 
-    if store.exists("dim_geography"):
-        geo = load_dim_geography(store.read("dim_geography", schemas.DIM_GEOGRAPHY), st.products, landing.cities)
-    else:
-        geo = load_dim_geography(spark.createDataFrame([], schemas.DIM_GEOGRAPHY), st.products, landing.cities)
-    out["dim_geography"] = store.publish("dim_geography", geo)
-    out["dim_product"] = _load(store, "dim_product", schemas.DIM_PRODUCT, loaded_at,
-                               product_source(st.products), merge_dim_product)
-    out["dim_channel"] = _load(store, "dim_channel", schemas.DIM_CHANNEL, loaded_at,
-                               channel_source(st.channels), merge_dim_channel)
-    out["dim_sales_agent"] = _load(store, "dim_sales_agent", schemas.DIM_SALES_AGENT, loaded_at,
-                                   sales_agent_source(st.resellers), merge_dim_sales_agent)
-    out["dim_customer"] = _load(store, "dim_customer", schemas.DIM_CUSTOMER, loaded_at,
-                                conformed_customers(landing, st), load_dim_customer)
-    if store.exists("dim_date"):
-        out["dim_date"] = store.publish("dim_date", load_dim_date(store.read("dim_date")))
-    else:
-        out["dim_date"] = store.publish("dim_date", calendar(spark, CALENDAR_START, CALENDAR_DAYS))
-    out["fact_sales"] = _load(store, "fact_sales", schemas.FACT_SALES, loaded_at,
-                              staged_sales(landing, st).select(*schemas.FACT_COLUMNS), load_fact_sales)
+    def products():
+        current = (store.read("dim_geography", schemas.DIM_GEOGRAPHY) if store.exists("dim_geography")
+                   else spark.createDataFrame([], schemas.DIM_GEOGRAPHY))
+        out["dim_geography"] = store.publish("dim_geography", load_dim_geography(current, st.products, landing.cities))
+        out["dim_product"] = _load(store, "dim_product", schemas.DIM_PRODUCT, loaded_at,
+                                   product_source(st.products), merge_dim_product)
+
+    def channels():
+        out["dim_channel"] = _load(store, "dim_channel", schemas.DIM_CHANNEL, loaded_at,
+                                   channel_source(st.channels), merge_dim_channel)
+
+    def customers():
+        out["dim_sales_agent"] = _load(store, "dim_sales_agent", schemas.DIM_SALES_AGENT, loaded_at,
+                                       sales_agent_source(st.resellers), merge_dim_sales_agent)
+        out["dim_customer"] = _load(store, "dim_customer", schemas.DIM_CUSTOMER, loaded_at,
+                                    conformed_customers(landing, st), load_dim_customer)
+
+    def dates():
+        days = load_dim_date(store.read("dim_date")) if store.exists("dim_date") else calendar(spark, CALENDAR_START, CALENDAR_DAYS)
+        out["dim_date"] = store.publish("dim_date", days)
+
+    together(spark, [customers, products, channels, dates])
+    out["fact_sales"] = load_fact_months(store, staged_sales(landing, st), loaded_at)
     try:
         out["unmatched_sales"] = store.publish("audit/unmatched_sales", staging.unmatched_sales_audit(
             st.direct_latest, st.customers_latest, st.csv_landed, st.xml_landed, st.products, st.channels,
@@ -263,8 +294,9 @@ def refresh_warehouse(spark: SparkSession, landing: LandingTables, store: TableS
         out[f"staging/{name}"] = store.read(f"staging/{name}")
     if report is not None:
         try:
-            stored = {name: store.publish(f"audit/violations/{name}", df)
-                      for name, df in report(landing, st, out).items()}
+            found = report(landing, st, out)
+            stored = dict(zip(found, together(spark, (partial(store.publish, f"audit/violations/{name}", df)
+                                                      for name, df in found.items()))))
             out.update({f"violations/{k}": v for k, v in stored.items()})
             out["quality_report"] = store.publish("audit/quality_report", quality_report(stored))
         except Exception as exc:  # a failing check must never undo or stop the load
