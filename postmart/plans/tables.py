@@ -82,7 +82,7 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The current version, or an empty table of ``schema`` when none exists yet."""
         version = self.current_version(table)
         if version is None:
@@ -92,7 +92,7 @@ class TableStore:
         parts = self.parts(table)
         return self._read([f"{self.path(table)}/{version}"] if parts is None else list(parts.values()), schema)
 
-    def _read(self, folders: list[str], schema: StructType | None) -> DataFrame:
+    def _read(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

@@ -277,3 +277,22 @@ def test_csv_rerun_after_a_crash_and_another_import_lands_no_file_twice(spark):
     ingest.append_landed(store, ingest.LANDED_CSV, sale)
     names = spark.createDataFrame([("a.csv",), ("b.csv",)], "file_name string")
     assert rows(ingest.files_already_landed(store, ingest.LANDED_CSV, names)) == [("a.csv",)]
+
+
+def test_an_import_reads_landed_rows_of_unfinished_runs_only(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="postmart-runs-"))
+    names = ["DailySales_20230131_1003.csv", "DailySales_20230201_1003.csv"]
+    lines = csv_lines(spark, [line(name, 2) for name in names])
+    none = spark.createDataFrame([], schemas.FILE_REGISTRY)
+    first = ingest.import_csv(store, listing(spark, names[:1]), lines, none, "2024-07-01 04:00:00")
+    assert ingest.unfinished_runs(store, ingest.LANDED_CSV) == []
+    # The next run lands its file and stops; by the time of the rerun, that file is out of the folder for a while.
+    stopped = first.landed.withColumns({"imported_file": F.lit(names[1]), "loaded_timestamp": F.lit(TS(2024, 7, 2, 4)).cast("timestamp_ntz")})
+    ingest.append_landed(store, ingest.LANDED_CSV, stopped, "2024-07-02 04:00:00")
+    landed = ingest.files_already_landed(store, ingest.LANDED_CSV, spark.createDataFrame([(n,) for n in names], "file_name string"))
+    assert rows(landed) == [(names[1],)]
+    away = ingest.import_csv(store, listing(spark, names[:1]), lines, first.registry, "2024-07-03 04:00:00")
+    assert ingest.unfinished_runs(store, ingest.LANDED_CSV) == [TS(2024, 7, 2, 4)]
+    back = ingest.import_csv(store, listing(spark, names), lines, away.registry, "2024-07-04 04:00:00")
+    assert back.landed.count() == 0 and ingest.unfinished_runs(store, ingest.LANDED_CSV) == []
+    assert back.registry.where("validated").count() == 2
