@@ -147,7 +147,7 @@ def equal_rowcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = refresh(spark, tables_dir, with_checks=False)
     st = warehouse.Staged(t["staging/products"], t["staging/channels"], t["staging/resellers"],
                           t["staging/csv_sales"], t["staging/xml_sales"], t["staging/direct_sales"],
-                          t["staging/customers"])
+                          t["staging/customers"], feeds_latest=t["staging/latest_feed_sales"])
     return check(t["fact_sales"], reports.latest_landed_sales_by_agent(lt, st), by="sales_agent_key")
 
 

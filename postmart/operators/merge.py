@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -56,13 +56,15 @@ def changed_rows(target: DataFrame, source: DataFrame, keys: list[str], loaded_a
     """What :func:`upsert` would insert or overwrite, if all columns but the keys are tracked.
 
     One row per such key: ``new``, the row as it will be, and ``old``, the target's row
-    or NULL. Give ``source`` as a written table: it is read twice, and Spark then knows
-    whether it is small enough to be sent to the target's rows.
+    or NULL. Give ``source`` as a written table, since it is read more than once: a batch
+    of at most ``MERGE_BROADCAST_MAX_ROWS`` first finds its rows in the target, and a
+    larger one meets the whole target in a single join.
     """
     new = insert_all(source, target.schema, loaded_at, timestamp_column).select(F.struct("*").alias("new"))
     old = target.select(F.struct("*").alias("old"))
     same = reduce(lambda a, b: a & b, [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in keys])
-    found = old.join(new, same, "left_semi")
+    small = source.limit(MERGE_BROADCAST_MAX_ROWS + 1).count() <= MERGE_BROADCAST_MAX_ROWS
+    found = old.join(new, same, "left_semi") if small else old
     tracked = [c for c in target.columns if c not in keys and c != timestamp_column]
     differs = reduce(lambda a, b: a | b, [~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in tracked])
     return new.join(found, same, "left").where(F.col("old").isNull() | differs)
@@ -92,9 +94,14 @@ def insert_all(source: DataFrame, schema, loaded_at: str, timestamp_column: str
     """The first version of a table: every source row, stamped with ``loaded_at``,
     in the columns and types of ``schema``. Equal to ``upsert`` into an empty
     table, without the join."""
+    return source.select(*inserted_columns(schema, loaded_at, timestamp_column))
+
+
+def inserted_columns(schema, loaded_at: str, timestamp_column: str = "loaded_timestamp", **derived: Column) -> list[Column]:
+    """The columns of :func:`insert_all`, some of them ``derived`` from others."""
     stamp = F.lit(loaded_at).cast("timestamp_ntz")
     cols = []
     for field in schema.fields:
-        value = stamp if field.name == timestamp_column else F.col(field.name)
+        value = stamp if field.name == timestamp_column else derived.get(field.name, F.col(field.name))
         cols.append(value.cast(field.dataType).alias(field.name))
-    return source.select(*cols)
+    return cols

@@ -34,7 +34,8 @@ def hold_unmatched_sales(store: TableStore, landing: LandingTables, st: Staged,
     latest = st.direct_latest is not None and st.customers_latest is not None
     unmatched = staging.unmatched_sales(
         st.direct_latest if latest else landing.transactions, st.customers_latest if latest else landing.customers,
-        st.csv_landed, st.xml_landed, st.products, st.channels, st.resellers, latest, st.lookups_checked)
+        st.csv_landed, st.xml_landed, st.products, st.channels, st.resellers, latest, st.lookups_checked,
+        st.feeds_latest, st.unknown_customers)
     held = store.read(HOLD, schemas.HELD_SALES)
     fresh = unmatched.select(*HOLD_KEYS, F.col("reason").alias("missing_member"),
                              F.lit(loaded_at).cast("timestamp_ntz").alias("held_since"))

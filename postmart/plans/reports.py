@@ -106,6 +106,8 @@ def latest_landed_sales_by_agent(landing, staged) -> DataFrame:
     latest = latest if latest is not None else staging.latest_direct_sales(landing.transactions)
     direct = latest.select(
         F.lit(staging.DIRECT_AGENT).cast("bigint").alias("sales_agent_key"))
-    feeds = [staging.latest_feed_sales(x).select(F.col("reseller_id").alias("sales_agent_key"))
-             for x in (staged.csv_landed, staged.xml_landed)]
+    feeds_latest = getattr(staged, "feeds_latest", None)
+    feeds = [x.select(F.col("reseller_id").alias("sales_agent_key")) for x in (
+        [feeds_latest] if feeds_latest is not None
+        else [staging.latest_feed_sales(landed) for landed in (staged.csv_landed, staged.xml_landed)])]
     return reduce(lambda a, b: a.unionByName(b), [direct, *feeds])

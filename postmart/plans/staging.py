@@ -76,6 +76,30 @@ def latest_feed_sales(landed: DataFrame) -> DataFrame:
     return latest_per_key(landed, ["transaction_id", "reseller_id"], by=["loaded_timestamp", "record_no"])
 
 
+def latest_of_feeds(csv_landed: DataFrame, xml_landed: DataFrame) -> DataFrame:
+    """:func:`latest_feed_sales` of both feeds in one pass, with two more columns: ``feed``
+    ('csv' or 'xml'), and ``newest``, false where the other feed has a later version of the sale."""
+    keys = ["transaction_id", "reseller_id"]
+    order = ["loaded_timestamp", "record_no"]
+    order += [c for c in csv_landed.columns if c not in keys + order]
+    both = (csv_landed.withColumn("feed", F.lit("csv"))
+            .unionByName(xml_landed.withColumn("feed", F.lit("xml"))))
+    latest = both.groupBy(*keys).agg(*(F.max(F.when(F.col("feed") == feed, F.struct(*order))).alias(feed)
+                                       for feed in ("csv", "xml")))
+    csv_wins = F.col("csv") >= F.col("xml")  # NULL when only one feed has the sale
+    versions = F.array(*(F.struct(F.lit(feed).alias("feed"), F.coalesce(newest, F.lit(True)).alias("newest"),
+                                  F.col(feed).alias("sale")) for feed, newest in (("csv", csv_wins), ("xml", ~csv_wins))))
+    return (latest.select(*keys, F.inline(versions)).where("sale IS NOT NULL")
+            .select(*keys, "feed", "newest", "sale.*").select(*csv_landed.columns, "feed", "newest"))
+
+
+def unknown_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ``customer_id`` values of direct sales that no customer has. Only ids are
+    shuffled, and there are few such customers however many sales there are."""
+    return (sales.select("customer_id").where("customer_id IS NOT NULL").distinct()
+            .join(customers.select("customer_id"), "customer_id", "left_anti"))
+
+
 def direct_customer_key(customer_id) -> F.Column:
     """Hash key of a direct customer: MD5 of '0-<customer_id>'."""
     return surrogate_key(F.lit(DIRECT_RESELLER_PART), customer_id)
@@ -97,21 +121,24 @@ def attach_sales_agent(customers: DataFrame, resellers: DataFrame, lookups_check
 
 
 def conform_customers(customers: DataFrame, landed_feeds: DataFrame, resellers: DataFrame,
-                      lookups_checked: bool = False) -> DataFrame:
+                      lookups_checked: bool = False, latest_inputs: bool = False) -> DataFrame:
     """Direct and reseller customers in one shape: customer_key, original_customer_id,
     first_name, last_name, email, sales_agent_key.
 
     Direct customers: latest snapshot version, agent -1. Reseller customers: one
     per latest landed sale, natural id '<reseller>-<transaction>', agent the
     reseller when it is staged, else -1. ``landed_feeds`` holds the landed rows
-    of both feeds; ``resellers`` the staged resellers.
+    of both feeds; ``resellers`` the staged resellers. With ``latest_inputs`` the
+    customers and landed rows given are already the latest versions.
     """
-    direct = latest_direct_customers(customers).select(
+    known = customers if latest_inputs else latest_direct_customers(customers)
+    latest = landed_feeds if latest_inputs else latest_feed_sales(landed_feeds)
+    direct = known.select(
         direct_customer_key(F.col("customer_id")).alias("customer_key"),
         F.col("customer_id").alias("original_customer_id"),
         "first_name", "last_name", "email",
         F.lit(DIRECT_AGENT).cast("bigint").alias("sales_agent_key"))
-    feed = (attach_sales_agent(latest_feed_sales(landed_feeds), resellers, lookups_checked)
+    feed = (attach_sales_agent(latest, resellers, lookups_checked)
             .select(reseller_customer_key(F.col("reseller_id"), F.col("transaction_id")).alias("customer_key"),
                     customer_natural_id(F.col("reseller_id"), F.col("transaction_id")).alias("original_customer_id"),
                     F.col("customer_first_name").alias("first_name"),
@@ -156,15 +183,31 @@ def _feed_channel_name(sales_channel) -> F.Column:
 
 
 def match_direct_sales(latest: DataFrame, products: DataFrame, channels: DataFrame,
-                       customers: DataFrame, lookups_checked: bool = False) -> DataFrame:
-    """Latest direct sales with their matched members (NULL when not matched)."""
+                       customers: DataFrame, lookups_checked: bool = False,
+                       unknown: DataFrame | None = None) -> DataFrame:
+    """Latest direct sales with their matched members (NULL when not matched).
+
+    With ``unknown``, their :func:`unknown_customers`, sales are not shuffled to meet the customers.
+    """
     prod = _lookup(products.select("product_id", "geography_key", "price", F.lit(True).alias("_product")),
                    LOOKUP_MAX_ROWS, lookups_checked)
     chan = _lookup(channels.select("channel_id", F.lit(True).alias("_channel")), LOOKUP_MAX_ROWS, lookups_checked)
-    cust = customers.select("customer_id", F.lit(True).alias("_customer"))
-    return (latest.join(prod, "product_id", "left")
-            .join(chan, "channel_id", "left")
-            .join(cust, "customer_id", "left"))
+    matched = latest.join(prod, "product_id", "left").join(chan, "channel_id", "left")
+    if unknown is None:
+        return matched.join(customers.select("customer_id", F.lit(True).alias("_customer")), "customer_id", "left")
+    gone = broadcast_if_small(unknown.select("customer_id", F.lit(True).alias("_unknown")))
+    known = F.col("customer_id").isNotNull() & F.col("_unknown").isNull()
+    return matched.join(gone, "customer_id", "left").withColumn("_customer", F.when(known, F.lit(True))).drop("_unknown")
+
+
+def _kept(landing_time: bool, customer_id: bool) -> list[str]:
+    return ["loaded_timestamp"] * landing_time + ["customer_id"] * customer_id
+
+
+def fact_customer_key() -> F.Column:
+    """The customer key of resolved sales that kept their ``customer_id``, which reseller sales lack."""
+    return (F.when(F.col("customer_id").isNotNull(), direct_customer_key(F.col("customer_id")))
+            .otherwise(reseller_customer_key(F.col("sales_agent_key"), F.col("transaction_id"))))
 
 
 def _fact_select(df: DataFrame, extra=()) -> DataFrame:
@@ -186,18 +229,20 @@ def _fact_select(df: DataFrame, extra=()) -> DataFrame:
 
 def resolve_direct_sales(transactions: DataFrame, products: DataFrame, channels: DataFrame,
                          customers: DataFrame, keep_landing_time: bool = False, latest_inputs: bool = False,
-                         lookups_checked: bool = False) -> DataFrame:
+                         lookups_checked: bool = False, unknown: DataFrame | None = None,
+                         keep_customer_id: bool = False) -> DataFrame:
     """Fact-shaped rows for the latest version of each direct sale.
 
     Products, channels and customers are matched on exact ids (``products`` and
     ``channels`` staged, ``customers`` the customer snapshots); a NULL or unknown
     id drops the sale. Price and geography are the staged product's; agent -1,
     no commission. With ``latest_inputs`` the sales and customers given are
-    already the latest versions (as the refresh stages them once).
+    already the latest versions (as the refresh stages them once), and ``unknown``
+    may hold the :func:`unknown_customers` of the sales.
     """
     latest = transactions if latest_inputs else latest_direct_sales(transactions)
     known = customers if latest_inputs else latest_direct_customers(customers)
-    m = match_direct_sales(latest, products, channels, known, lookups_checked)
+    m = match_direct_sales(latest, products, channels, known, lookups_checked, unknown)
     ok = m.where(F.col("_product") & F.col("_channel") & F.col("_customer"))
     rows = ok.select(
         "transaction_id",
@@ -211,8 +256,8 @@ def resolve_direct_sales(transactions: DataFrame, products: DataFrame, channels:
         "qty", "price",
         F.lit(None).alias("commission_pct"),
         F.lit(None).alias("commission_paid"),
-        "loaded_timestamp")
-    return _fact_select(rows, ["loaded_timestamp"] if keep_landing_time else [])
+        "loaded_timestamp", "customer_id")
+    return _fact_select(rows, _kept(keep_landing_time, keep_customer_id))
 
 
 def match_feed_sales(latest: DataFrame, products: DataFrame, channels: DataFrame,
@@ -233,14 +278,16 @@ def match_feed_sales(latest: DataFrame, products: DataFrame, channels: DataFrame
 
 
 def resolve_feed_sales(landed: DataFrame, products: DataFrame, channels: DataFrame, resellers: DataFrame,
-                       keep_landing_time: bool = False, lookups_checked: bool = False) -> DataFrame:
+                       keep_landing_time: bool = False, lookups_checked: bool = False,
+                       latest_inputs: bool = False, keep_customer_id: bool = False) -> DataFrame:
     """Fact-shaped rows for the latest landed version of each reseller sale.
 
     Product by exact id, or by exact name when the id is empty; channel by name
     after removing one leading 'CH'; agent and commission rate from the staged
     reseller. Unmatched sales drop. Commission is amount times rate, half-up to cents.
+    With ``latest_inputs`` the rows given are already the latest versions.
     """
-    m = match_feed_sales(latest_feed_sales(landed), products, channels, resellers, lookups_checked)
+    m = match_feed_sales(landed if latest_inputs else latest_feed_sales(landed), products, channels, resellers, lookups_checked)
     ok = m.where(F.col("_product") & F.col("_channel") & F.col("_agent"))
     rows = ok.select(
         "transaction_id",
@@ -251,8 +298,8 @@ def resolve_feed_sales(landed: DataFrame, products: DataFrame, channels: DataFra
         date_key(F.col("bought_date")).alias("bought_date_key"),
         "geography_key", "total_amount", "qty", "price", "commission_pct",
         commission_paid(F.col("total_amount"), F.col("commission_pct")).alias("commission_paid"),
-        "loaded_timestamp")
-    return _fact_select(rows, ["loaded_timestamp"] if keep_landing_time else [])
+        "loaded_timestamp", F.lit(None).cast("string").alias("customer_id"))
+    return _fact_select(rows, _kept(keep_landing_time, keep_customer_id))
 
 
 def resolve_csv_sales(landed: DataFrame, products: DataFrame, channels: DataFrame, resellers: DataFrame,
@@ -274,16 +321,18 @@ def union_sales(*resolved: DataFrame) -> DataFrame:
 
 def unmatched_sales(transactions: DataFrame, customers: DataFrame, csv_landed: DataFrame, xml_landed: DataFrame,
                     products: DataFrame, channels: DataFrame, resellers: DataFrame, latest_inputs: bool = False,
-                    lookups_checked: bool = False) -> DataFrame:
+                    lookups_checked: bool = False, feeds_latest: DataFrame | None = None,
+                    unknown: DataFrame | None = None) -> DataFrame:
     """The latest sales that the member joins drop, one row each: ``feed``,
     ``transaction_id``, ``sales_agent_key`` (-1 for direct sales), ``reason`` (the
     first member, in the order product, channel, customer, agent, that finds no
     match; direct sales have no agent check, feed sales no customer check) and
     the ids as landed (``product_id``, ``channel``, ``customer_id``), with
-    ``bought_date``."""
+    ``bought_date``. What is already staged may be given: :func:`latest_of_feeds` and
+    the :func:`unknown_customers`."""
     latest = transactions if latest_inputs else latest_direct_sales(transactions)
     known = customers if latest_inputs else latest_direct_customers(customers)
-    direct = match_direct_sales(latest, products, channels, known, lookups_checked)
+    direct = match_direct_sales(latest, products, channels, known, lookups_checked, unknown)
     direct_reason = (F.when(F.col("_product").isNull(), "product").when(F.col("_channel").isNull(), "channel")
                      .when(F.col("_customer").isNull(), "customer"))
     parts = [direct.select(F.lit("direct").alias("feed"), F.col("transaction_id").cast("string"),
@@ -292,23 +341,24 @@ def unmatched_sales(transactions: DataFrame, customers: DataFrame, csv_landed: D
                            "customer_id", "bought_date")]
     feed_reason = (F.when(F.col("_product").isNull(), "product").when(F.col("_channel").isNull(), "channel")
                    .when(F.col("_agent").isNull(), "agent"))
-    for name, landed in (("csv", csv_landed), ("xml", xml_landed)):
-        latest_feed = latest_feed_sales(landed).withColumn("_landed_product_id", F.col("product_id"))
-        m = match_feed_sales(latest_feed, products, channels, resellers, lookups_checked)
-        parts.append(m.select(F.lit(name).alias("feed"), "transaction_id",
-                              F.col("reseller_id").cast("bigint").alias("sales_agent_key"),
-                              feed_reason.alias("reason"), F.col("_landed_product_id").alias("product_id"),
-                              F.col("sales_channel").alias("channel"), F.lit(None).cast("string").alias("customer_id"),
-                              "bought_date"))
+    if feeds_latest is None:
+        feeds_latest = union_sales(*(latest_feed_sales(landed).withColumn("feed", F.lit(name))
+                                     for name, landed in (("csv", csv_landed), ("xml", xml_landed))))
+    m = match_feed_sales(feeds_latest.withColumn("_landed_product_id", F.col("product_id")), products, channels,
+                         resellers, lookups_checked)
+    parts.append(m.select("feed", "transaction_id", F.col("reseller_id").cast("bigint").alias("sales_agent_key"),
+                          feed_reason.alias("reason"), F.col("_landed_product_id").alias("product_id"),
+                          F.col("sales_channel").alias("channel"), F.lit(None).cast("string").alias("customer_id"),
+                          "bought_date"))
     return reduce(lambda a, b: a.unionByName(b), parts).where(F.col("reason").isNotNull())
 
 
 def unmatched_sales_audit(transactions: DataFrame, customers: DataFrame, csv_landed: DataFrame,
                           xml_landed: DataFrame, products: DataFrame, channels: DataFrame,
-                          resellers: DataFrame, latest_inputs: bool = False, lookups_checked: bool = False
-                          ) -> DataFrame:
+                          resellers: DataFrame, latest_inputs: bool = False, lookups_checked: bool = False,
+                          feeds_latest: DataFrame | None = None, unknown: DataFrame | None = None) -> DataFrame:
     """Latest sales that the inner joins drop, counted by feed and by the first member
     (product, channel, customer, agent) that finds no match."""
     dropped = unmatched_sales(transactions, customers, csv_landed, xml_landed, products, channels, resellers,
-                              latest_inputs, lookups_checked)
+                              latest_inputs, lookups_checked, feeds_latest, unknown)
     return dropped.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("sales"))

@@ -23,6 +23,9 @@ from pyspark.sql.types import StructType
 #: Jobs of one step that run at the same time.
 JOBS_AT_ONCE = 4
 
+#: Warehouse keys are hexadecimal digests, which this codec stores in about half the space.
+CODEC = "zstd"
+
 #: Name of the folders that hold a part each, ``table_part=<number>``.
 _PART = "table_part"
 
@@ -115,7 +118,7 @@ class TableStore:
     def publish(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's next version and return that version, read back."""
         target = f"{self.path(table)}/{self._next_version(table)}"
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").parquet(target, compression=CODEC)
         return self.spark.read.schema(df.schema).parquet(target)
 
     def parts(self, table: str) -> dict[int, str] | None:
@@ -132,25 +135,29 @@ class TableStore:
         folders = [parts[number] for number in numbers if number in parts]
         return self._read(folders, schema) if folders else self.spark.createDataFrame([], schema)
 
-    def publish_parts(self, table: str, df: DataFrame, part: Column, replaced: Iterable[int] | None = None) -> DataFrame:
+    def publish_parts(self, table: str, df: DataFrame, part: Column, replaced: Iterable[int] | None = None,
+                      columns: list[Column] | None = None) -> DataFrame:
         """Publish a version in parts, where the integer ``part`` tells the part of a row (NULL counts as 0).
 
         ``df`` holds all rows of the parts numbered in ``replaced``, and those parts'
         former rows go. Every other part stays as it is, in the folder it has. Without
         ``replaced``, ``df`` is the whole table. There must be few parts, as with months:
-        their list passes through the driver.
+        their list passes through the driver. The table's ``columns`` (those of ``df``
+        unless given) are computed once the rows are dealt out to their parts, so that
+        wide derived ones don't travel.
         """
         kept = {} if replaced is None else self.parts(table) or {}
         version = self._next_version(table)
         written = f"{self.path(table)}/parts/{version}"
-        numbered = df.withColumn(_PART, F.coalesce(part.cast("int"), F.lit(0)))
-        numbered.hint("rebalance", F.col(_PART)).write.mode("errorifexists").partitionBy(_PART).parquet(written)
+        numbered = df.withColumn(_PART, F.coalesce(part.cast("int"), F.lit(0))).hint("rebalance", F.col(_PART))
+        columns = columns or df.columns
+        numbered.select(*columns, _PART).write.mode("errorifexists").partitionBy(_PART).parquet(written, compression=CODEC)
         gone = {-1, *(replaced or ())}
         folders = {number: "/".join(folder.rsplit("/", 2)[1:]) for number, folder in kept.items() if number not in gone}
         folders |= {int(name.partition("=")[2]): f"{version}/{name}" for name in _folders(self.spark, written) if "=" in name}
         if not folders:  # part -1 of a table without rows keeps its columns
-            df.limit(0).write.parquet(f"{written}/{_PART}=-1")
+            df.limit(0).select(*columns).write.parquet(f"{written}/{_PART}=-1")
             folders[-1] = f"{version}/{_PART}=-1"
         self.spark.createDataFrame(sorted(folders.items()), "part int, folder string").coalesce(1) \
             .write.mode("errorifexists").parquet(f"{self.path(table)}/{version}")
-        return self.read(table, df.schema)
+        return self.read(table, df.select(*columns).schema)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postmart import schemas
 from postmart.operators.generators import calendar
-from postmart.operators.merge import changed_rows, insert_all, upsert
+from postmart.operators.merge import changed_rows, insert_all, inserted_columns, upsert
 from postmart.operators.relational import new_rows
 from postmart.plans import staging
 from postmart.plans.reports import quality_report
@@ -114,15 +114,20 @@ def load_fact_months(store: TableStore, staged: DataFrame, loaded_at: str, table
 
     Only months that gain, lose or change a sale are written; a sale whose date was
     corrected moves to its new month. If nothing changed, there is no new version.
+    In a first load, sales that kept their ``customer_id`` get their customer key, a
+    digest as long as the rest of the row, only where they are written.
     """
-    staged = staged.select(*schemas.FACT_COLUMNS)
     month = F.floor(F.col("bought_date_key") / 100)
+    derived = {"customer_key": staging.fact_customer_key()} if "customer_id" in staged.columns else {}
+    columns = inserted_columns(schemas.FACT_SALES, loaded_at, **derived)
     if not store.exists(table):
-        return store.publish_parts(table, insert_all(staged, schemas.FACT_SALES, loaded_at), month)
+        return store.publish_parts(table, staged, month, columns=columns)
+    staged = staged.withColumns(derived).select(*schemas.FACT_COLUMNS)
     current = store.read(table, schemas.FACT_SALES)
     changes = store.publish(f"staging/{table}_changes", changed_rows(
-        current, store.publish(f"staging/{table}", staged), FACT_KEYS, loaded_at))
-    days = changes.select(F.explode(F.array("new", "old")).alias("sale")).where("sale IS NOT NULL").select("sale.*")
+        current, store.publish(f"staging/{table}", staged), FACT_KEYS, loaded_at)
+        .select("new", F.col("old.bought_date_key").alias("old_day"), F.col("old").isNotNull().alias("known")))
+    days = changes.select("new.bought_date_key").union(changes.where("known").select("old_day"))
     months = {row.month or 0 for row in days.select(month.cast("int").alias("month")).distinct().collect()}
     if not months:
         return current
@@ -172,7 +177,8 @@ class LandingTables:
 @dataclass
 class Staged:
     """Staged members and landed feed rows of one refresh, and (when staged once
-    for reuse) the latest direct sales and customers."""
+    for reuse) the latest direct sales, customers and feed sales, with the customers
+    that direct sales name but nobody landed."""
 
     products: DataFrame
     channels: DataFrame
@@ -182,11 +188,14 @@ class Staged:
     direct_latest: DataFrame | None = None
     customers_latest: DataFrame | None = None
     lookups_checked: bool = False
+    feeds_latest: DataFrame | None = None
+    unknown_customers: DataFrame | None = None
 
 
-def stage(landing: LandingTables, store: TableStore | None = None) -> Staged:
+def stage(landing: LandingTables, store: TableStore | None = None, latest: bool = True) -> Staged:
     """Stage members and land both feeds. With a store, each staged table is written
-    once and read back, which cuts lineage and lets later joins see its real size."""
+    once and read back, which cuts lineage and lets later joins see its real size. The
+    latest sales and customers are then staged too, unless ``latest`` is false."""
     frames = {
         "products": staging.stage_products(landing.products, landing.cities),
         "channels": staging.stage_channels(landing.channels),
@@ -194,37 +203,50 @@ def stage(landing: LandingTables, store: TableStore | None = None) -> Staged:
         "csv_sales": landed_feed_sales(landing.listing, landing.csv_lines, landing.xml_files, "csv"),
         "xml_sales": landed_feed_sales(landing.listing, landing.csv_lines, landing.xml_files, "xml"),
     }
-    if store is not None:
+    if store is not None and latest:
         frames["direct_sales"] = staging.latest_direct_sales(landing.transactions)
         frames["customers"] = staging.latest_direct_customers(landing.customers)
+    if store is not None:
         written = together(store.spark, (partial(store.publish, f"staging/{name}", df) for name, df in frames.items()))
         frames = dict(zip(frames, written))
     staged = Staged(frames["products"], frames["channels"], frames["resellers"], frames["csv_sales"],
                     frames["xml_sales"], frames.get("direct_sales"), frames.get("customers"))
     if store is not None:
         staged.lookups_checked = staging.lookups_are_small(staged.products, staged.channels, staged.resellers)
+    if store is not None and latest:
+        staged.feeds_latest, staged.unknown_customers = together(store.spark, [
+            partial(store.publish, "staging/latest_feed_sales", staging.latest_of_feeds(staged.csv_landed, staged.xml_landed)),
+            partial(store.publish, "staging/unknown_customers",
+                    staging.unknown_customers(staged.direct_latest, staged.customers_latest))])
     return staged
 
 
-def staged_sales(landing: LandingTables, st: Staged, keep_landing_time: bool = False) -> DataFrame:
+def staged_sales(landing: LandingTables, st: Staged, keep_landing_time: bool = False,
+                 keep_customer_id: bool = False) -> DataFrame:
     """union_sales of the three resolved feeds."""
     if st.direct_latest is not None and st.customers_latest is not None:
         direct = staging.resolve_direct_sales(st.direct_latest, st.products, st.channels, st.customers_latest,
                                               keep_landing_time, latest_inputs=True,
-                                              lookups_checked=st.lookups_checked)
+                                              lookups_checked=st.lookups_checked, unknown=st.unknown_customers,
+                                              keep_customer_id=keep_customer_id)
     else:
         direct = staging.resolve_direct_sales(landing.transactions, st.products, st.channels, landing.customers,
-                                              keep_landing_time)
-    csv = staging.resolve_csv_sales(st.csv_landed, st.products, st.channels, st.resellers, keep_landing_time,
-                                     st.lookups_checked)
-    xml = staging.resolve_xml_sales(st.xml_landed, st.products, st.channels, st.resellers, keep_landing_time,
-                                     st.lookups_checked)
-    return staging.union_sales(direct, csv, xml)
+                                              keep_landing_time, keep_customer_id=keep_customer_id)
+    if st.feeds_latest is not None:
+        return staging.union_sales(direct, staging.resolve_feed_sales(
+            st.feeds_latest, st.products, st.channels, st.resellers, keep_landing_time, st.lookups_checked,
+            latest_inputs=True, keep_customer_id=keep_customer_id))
+    feeds = [staging.resolve_feed_sales(landed, st.products, st.channels, st.resellers, keep_landing_time,
+                                        st.lookups_checked, keep_customer_id=keep_customer_id)
+             for landed in (st.csv_landed, st.xml_landed)]
+    return staging.union_sales(direct, *feeds)
 
 
 def conformed_customers(landing: LandingTables, st: Staged) -> DataFrame:
-    customers = st.customers_latest if st.customers_latest is not None else landing.customers
-    return staging.conform_customers(customers, st.csv_landed.unionByName(st.xml_landed), st.resellers,
+    if st.customers_latest is not None and st.feeds_latest is not None:
+        return staging.conform_customers(st.customers_latest, st.feeds_latest.where("newest"), st.resellers,
+                                         st.lookups_checked, latest_inputs=True)
+    return staging.conform_customers(landing.customers, st.csv_landed.unionByName(st.xml_landed), st.resellers,
                                      st.lookups_checked)
 
 
@@ -283,14 +305,16 @@ def refresh_warehouse(spark: SparkSession, landing: LandingTables, store: TableS
         out["dim_date"] = store.publish("dim_date", days)
 
     together(spark, [customers, products, channels, dates])
-    out["fact_sales"] = load_fact_months(store, staged_sales(landing, st), loaded_at)
+    out["fact_sales"] = load_fact_months(store, staged_sales(landing, st, keep_customer_id=True), loaded_at)
     try:
         out["unmatched_sales"] = store.publish("audit/unmatched_sales", staging.unmatched_sales_audit(
             st.direct_latest, st.customers_latest, st.csv_landed, st.xml_landed, st.products, st.channels,
-            st.resellers, latest_inputs=True, lookups_checked=st.lookups_checked))
+            st.resellers, latest_inputs=True, lookups_checked=st.lookups_checked, feeds_latest=st.feeds_latest,
+            unknown=st.unknown_customers))
     except Exception as exc:  # the audit reports on the load, so it must not stop it
         out["audit_error"] = spark.createDataFrame([(type(exc).__name__, str(exc))], "error string, message string")
-    for name in ("products", "channels", "resellers", "csv_sales", "xml_sales", "direct_sales", "customers"):
+    for name in ("products", "channels", "resellers", "csv_sales", "xml_sales", "direct_sales", "customers",
+                 "latest_feed_sales", "unknown_customers"):
         out[f"staging/{name}"] = store.read(f"staging/{name}")
     if report is not None:
         try:
