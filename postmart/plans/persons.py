@@ -17,10 +17,14 @@ _IDENTITY = ["first_name", "last_name", "email"]
 
 
 def identified(customers: DataFrame) -> DataFrame:
-    """``customer_key`` and ``identity``, which is equal for all customers of one person."""
+    """``customer_key`` and ``identity``, which is equal for all customers of one person.
+
+    It is a digest, like the customer keys, so that names and e-mails are never shuffled.
+    """
     parts = F.array(*(F.lower(F.trim(c)) for c in _IDENTITY))
     missing = F.exists(parts, lambda part: F.coalesce(part == "", F.lit(True)))
-    return customers.select("customer_key", F.when(missing, F.array("customer_key")).otherwise(parts).alias("identity"))
+    known_by = F.when(missing, F.array("customer_key")).otherwise(parts)
+    return customers.select("customer_key", F.unhex(F.md5(F.to_json(known_by))).alias("identity"))
 
 
 def customer_persons(customers: DataFrame) -> DataFrame:
@@ -59,10 +63,9 @@ def retention(customers: DataFrame, sales: DataFrame) -> DataFrame:
     and their ``total_amount``, both 0 in a month in which none of them bought.
     """
     month = F.trunc(date_from_key("bought_date_key"), "month")
-    monthly = (sales.groupBy("customer_key", month.alias("month")).agg(F.sum("total_amount").alias("amount"))
-               .join(customer_persons(customers), "customer_key")
-               .groupBy("person_key", "month").agg(F.sum("amount").alias("amount")))
-    cohort = F.min("month").over(Window.partitionBy("person_key"))  # a row per month and person
+    monthly = (sales.select("customer_key", month.alias("month"), "total_amount").join(identified(customers), "customer_key")
+               .groupBy("identity", "month").agg(F.sum("total_amount").alias("amount")))
+    cohort = F.min("month").over(Window.partitionBy("identity"))  # a row per month and person
     found = (monthly.withColumn("cohort", cohort).groupBy("cohort", "month")
              .agg(F.count(F.lit(1)).alias("active"), F.sum("amount").alias("amount")))
     # At most one row per pair of months from here on.
@@ -80,19 +83,26 @@ def bought_together(customers: DataFrame, sales: DataFrame, products: DataFrame)
 
     A person counts once for a name. Persons who bought the same names are counted
     together before pairs are formed, and there are never more pairs than the catalogue
-    has, so what is shuffled stays small however much one person buys.
+    has, so what is shuffled stays small however much one person buys. Until then a
+    name is stood for by the smallest product key that has it.
     """
-    names = broadcast_if_small(products.select("product_key", F.col("product_name").alias("name")))
-    bought = (sales.select("customer_key", "product_key").distinct().join(names, "product_key")
-              .join(customer_persons(customers), "customer_key").select("person_key", "name").distinct())
-    baskets = (bought.groupBy("person_key").agg(F.sort_array(F.collect_set("name")).alias("names"))
-               .groupBy("names").agg(F.count(F.lit(1)).alias("persons")))
-    first = baskets.select("persons", "names", F.posexplode("names").alias("place", "product_a"))
-    pairs = (first.select("persons", "product_a", F.explode(F.slice("names", F.col("place") + 2, F.size("names"))).alias("product_b"))
-             .groupBy("product_a", "product_b").agg(F.sum("persons").alias("buyers_both")))
-    single = bought.groupBy("name").agg(F.count(F.lit(1)).alias("buyers"))
-    everyone = F.broadcast(bought.agg(F.count_distinct("person_key").alias("everyone")))
-    buyers = [single.select(F.col("name").alias(f"product_{k}"), F.col("buyers").alias(f"buyers_{k}")) for k in "ab"]
+    item = F.min("product_key").over(Window.partitionBy("product_name"))
+    catalogue = products.select("product_key", F.when(F.col("product_name").isNotNull(), item).alias("item"), "product_name")
+    baskets = (sales.select("customer_key", "product_key").join(identified(customers), "customer_key")
+               .join(broadcast_if_small(catalogue.select("product_key", "item")), "product_key")
+               .groupBy("identity").agg(F.sort_array(F.collect_set("item")).alias("items"))
+               .groupBy("items").agg(F.count(F.lit(1)).alias("persons")))
+    first = baskets.select("persons", "items", F.posexplode("items").alias("place", "item_a"))
+    pairs = (first.select("persons", "item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
+             .groupBy("item_a", "item_b").agg(F.sum("persons").alias("buyers_both")))
+    single = (baskets.select("persons", F.explode("items").alias("product_key")).groupBy("product_key")
+              .agg(F.sum("persons").alias("buyers")).join(catalogue, "product_key"))
+    everyone = F.broadcast(baskets.agg(F.sum("persons").alias("everyone")))
+    sides = [single.select(F.col("item").alias(f"item_{k}"), F.struct(F.col("product_name").alias("name"), "buyers").alias(k))
+             for k in "ab"]
+    a, b = F.least("a", "b"), F.greatest("a", "b")  # in the order of their names
     lift = F.col("buyers_both").cast("double") * F.col("everyone") / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
-    return (pairs.join(buyers[0], "product_a").join(buyers[1], "product_b").join(everyone)
+    return (pairs.join(sides[0], "item_a").join(sides[1], "item_b").join(everyone)
+            .select(a["name"].alias("product_a"), b["name"].alias("product_b"), a["buyers"].alias("buyers_a"),
+                    b["buyers"].alias("buyers_b"), "buyers_both", "everyone")
             .select("product_a", "product_b", "buyers_a", "buyers_b", "buyers_both", lift.alias("lift")))
