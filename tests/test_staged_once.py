@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from postmart import schemas
 from postmart.jobs._common import landing_tables
-from postmart.plans import staging, warehouse
+from postmart.operators import merge
+from postmart.plans import persons, staging, warehouse
 from postmart.plans.tables import TableStore
 from tests.conftest import rows
 
@@ -42,3 +43,21 @@ def test_staged_sales_are_not_shuffled_again(spark, tiny, tmp_path, capsys):
         assert rows(sales) == rows(warehouse.staged_sales(landing, warehouse.stage(landing)))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_large_batch_changes_the_same_rows(spark, monkeypatch):
+    old = spark.createDataFrame([(1, "a", None), (2, "b", None), (3, None, None)], "id int, name string, loaded_timestamp timestamp_ntz")
+    new = spark.createDataFrame([(1, "a"), (2, "c"), (3, "d"), (4, None)], "id int, name string")
+    small = rows(merge.changed_rows(old, new, ["id"], "2024-01-01 00:00:00"))
+    monkeypatch.setattr(merge, "MERGE_BROADCAST_MAX_ROWS", 0)
+    assert rows(merge.changed_rows(old, new, ["id"], "2024-01-01 00:00:00")) == small
+    assert sorted(r[0].id for r in small) == [2, 3, 4]
+
+
+def test_persons_are_known_by_a_digest(spark):
+    """Customers made up for the test."""
+    customers = spark.createDataFrame([("k1", "Ann", "Lee", "a@x.test"), ("k2", " ann", "LEE", "A@x.test"), ("k3", "Ann", "Lee", None),
+                                       ("k4", "Ann", "Lee", "")], "customer_key string, first_name string, last_name string, email string")
+    found = {r.customer_key: r.identity for r in persons.identified(customers).collect()}
+    assert {len(identity) for identity in found.values()} == {16}
+    assert found["k1"] == found["k2"] and len(set(found.values())) == 3
