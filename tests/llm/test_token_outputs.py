@@ -92,6 +92,17 @@ def test_words_learned_together_keep_their_ids():
         plain.encode(text, add_special_tokens=False).ids for text in (" ".join(words), *words)]
 
 
+def test_words_of_letters_need_only_the_model(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    encoder.encode([". ,*** _` end's"])  # punctuation is learned once
+    monkeypatch.setattr(encoder, "_learn_whole", lambda words: None if not words else pytest.fail(f"went through the whole tokenizer: {words}"))
+    text = "Überraschung. ÇA,*** Éclair_` straße Unbelievably. plain"
+    assert [ids.tolist() for ids in encoder.encode([text])] == [plain.encode(text, add_special_tokens=False).ids]
+
+
 def test_missing_and_negative_document_ids_stay_apart(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = spark.createDataFrame([(-1, "a"), (None, "b"), (3, None)], "doc_id long, text string")
