@@ -63,18 +63,23 @@ def retention(customers: DataFrame, sales: DataFrame) -> DataFrame:
     and their ``total_amount``, both 0 in a month in which none of them bought.
     """
     month = F.trunc(date_from_key("bought_date_key"), "month")
-    monthly = (sales.select("customer_key", month.alias("month"), "total_amount").join(identified(customers), "customer_key")
+    customer = F.unhex(F.md5("customer_key")).alias("customer")  # half as long as the key, which sales are shuffled by
+    monthly = (sales.select(customer, month.alias("month"), "total_amount").where("month IS NOT NULL")
+               .join(identified(customers).select(customer, "identity"), "customer")
                .groupBy("identity", "month").agg(F.sum("total_amount").alias("amount")))
     cohort = F.min("month").over(Window.partitionBy("identity"))  # a row per month and person
     found = (monthly.withColumn("cohort", cohort).groupBy("cohort", "month")
              .agg(F.count(F.lit(1)).alias("active"), F.sum("amount").alias("amount")))
-    # At most one row per pair of months from here on.
-    last = found.agg(F.max("month").alias("last"))
-    months = (found.where("cohort = month").select("cohort", F.col("active").alias("cohort_size")).join(F.broadcast(last))
-              .select("cohort", "cohort_size", F.explode(F.sequence("cohort", "last", F.expr("interval 1 month"))).alias("month")))
-    return months.join(found, ["cohort", "month"], "left").select(
-        "cohort", "month", "cohort_size", F.coalesce("active", F.lit(0)).alias("active"),
-        F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("total_amount"))
+    # At most one row per pair of months from here on. A cohort keeps its months in a map, so that sales are read once.
+    in_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct("active", "amount"))))
+    cohorts = found.groupBy("cohort").agg(in_month.alias("in_month"), F.max("month").alias("last"))
+    last = F.max("last").over(Window.partitionBy(F.lit(0)))
+    months = F.explode(F.sequence("cohort", "last", F.expr("interval 1 month")))
+    bought = F.try_element_at("in_month", F.col("month"))
+    return (cohorts.withColumn("last", last).select("cohort", "in_month", months.alias("month"))
+            .select("cohort", "month", F.try_element_at("in_month", F.col("cohort"))["active"].alias("cohort_size"),
+                    F.coalesce(bought["active"], F.lit(0)).alias("active"),
+                    F.coalesce(bought["amount"], F.lit(0)).cast("decimal(18,2)").alias("total_amount")))
 
 
 def bought_together(customers: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:

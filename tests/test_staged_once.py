@@ -61,3 +61,17 @@ def test_persons_are_known_by_a_digest(spark):
     found = {r.customer_key: r.identity for r in persons.identified(customers).collect()}
     assert {len(identity) for identity in found.values()} == {16}
     assert found["k1"] == found["k2"] and len(set(found.values())) == 3
+
+
+def test_retention_reads_sales_once(spark, capsys):
+    """Customers and sales made up for the test."""
+    customers = spark.createDataFrame([("k1", "Ann", "Lee", "a@x.test"), ("k2", "Bo", "Ray", "b@x.test")],
+                                      "customer_key string, first_name string, last_name string, email string")
+    sales = spark.createDataFrame([("k1", 20240105, 2), ("k1", 20240301, None), ("k2", 20240210, 3), ("k2", None, 9)],
+                                  "customer_key string, bought_date_key int, total_amount int")
+    found = persons.retention(customers, sales.withColumn("total_amount", F.col("total_amount").cast("decimal(18,2)")))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ExistingRDD") + plan.count("LocalTableScan") == 2
+    assert sorted((r.cohort.month, r.month.month, r.cohort_size, r.active, int(r.total_amount)) for r in found.collect()) == [
+        (1, 1, 1, 1, 2), (1, 2, 1, 0, 0), (1, 3, 1, 1, 0), (2, 2, 1, 1, 3), (2, 3, 1, 0, 0)]
