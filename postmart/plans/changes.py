@@ -1,9 +1,9 @@
 """Tables kept as the changes of each batch.
 
 A batch writes only its own rows, under its own name: writing it again is skipped, so
-a replayed batch changes nothing. Every row carries a ``version``; of all rows of a key
-the one with the greatest version counts, whichever batch brought it and in whatever
-order batches were written. Readers take the last compacted table and the batches since.
+a replayed batch changes nothing. Some columns order the versions of a key; of all its
+rows the one with the greatest version counts, whichever batch brought it and in whatever
+order batches were written. A batch may hold several versions of a key. Readers take the last compacted table and the batches since.
 Compacting is safe at any moment, since merging a batch twice gives the same rows.
 """
 
@@ -20,10 +20,10 @@ CHANGED_MAX_ROWS = 1_000_000
 
 
 class ChangeLog:
-    """The changes of one table: rows with the columns ``keys``, ``version`` and any others."""
+    """The changes of one table: rows with the columns ``keys``, those ``by`` which versions are ordered, and any others."""
 
-    def __init__(self, store: TableStore, name: str, keys: list[str]):
-        self.store, self.name, self.keys = store, name, keys
+    def __init__(self, store: TableStore, name: str, keys: list[str], by: list[str]):
+        self.store, self.name, self.keys, self.by = store, name, keys, by
 
     def has(self, batch: str) -> bool:
         """Whether the batch was written completely."""
@@ -48,12 +48,12 @@ class ChangeLog:
         merged = self.store.read(f"{self.name}/merged") if self.store.exists(f"{self.name}/merged") else None
         if not batches:
             return merged
-        recent = latest_per_key(self.store.read_all([f"{self.name}/batches/{batch}" for batch in batches]), self.keys, by="version")
+        recent = latest_per_key(self.store.read_all([f"{self.name}/batches/{batch}" for batch in batches]), self.keys, by=self.by)
         if merged is None:
             return recent
         changed = broadcast_if_small(recent.select(*self.keys), CHANGED_MAX_ROWS)
         touched = merged.join(changed, self.keys, "left_semi").unionByName(recent)
-        return merged.join(changed, self.keys, "left_anti").unionByName(latest_per_key(touched, self.keys, by="version"))
+        return merged.join(changed, self.keys, "left_anti").unionByName(latest_per_key(touched, self.keys, by=self.by))
 
     def compact(self) -> None:
         """Merge the waiting batches into the compacted table; their files stay where they are."""

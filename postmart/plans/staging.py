@@ -21,6 +21,10 @@ from postmart.operators.relational import broadcast_if_small, latest_per_key
 DIRECT_AGENT = -1
 DIRECT_RESELLER_PART = 0
 
+# What tells that every member of a matched sale was found.
+DIRECT_RESOLVED = "_product AND _channel AND _customer"
+FEED_RESOLVED = "_product AND _channel AND _agent"
+
 # Lookups of the product catalogue, channels and resellers stay far below this.
 LOOKUP_MAX_ROWS = 100_000
 
@@ -138,14 +142,18 @@ def conform_customers(customers: DataFrame, landed_feeds: DataFrame, resellers:
         F.col("customer_id").alias("original_customer_id"),
         "first_name", "last_name", "email",
         F.lit(DIRECT_AGENT).cast("bigint").alias("sales_agent_key"))
-    feed = (attach_sales_agent(latest, resellers, lookups_checked)
+    return direct.unionByName(conform_feed_customers(latest, resellers, lookups_checked))
+
+
+def conform_feed_customers(landed: DataFrame, resellers: DataFrame, lookups_checked: bool = False, extra=()) -> DataFrame:
+    """The customer of each landed reseller sale, with ``extra`` columns of the sale."""
+    return (attach_sales_agent(landed, resellers, lookups_checked)
             .select(reseller_customer_key(F.col("reseller_id"), F.col("transaction_id")).alias("customer_key"),
                     customer_natural_id(F.col("reseller_id"), F.col("transaction_id")).alias("original_customer_id"),
                     F.col("customer_first_name").alias("first_name"),
                     F.col("customer_last_name").alias("last_name"),
                     F.col("customer_email").alias("email"),
-                    "sales_agent_key"))
-    return direct.unionByName(feed)
+                    "sales_agent_key", *extra))
 
 
 # ------------------------------------------------------------------ matching
@@ -243,8 +251,12 @@ def resolve_direct_sales(transactions: DataFrame, products: DataFrame, channels:
     latest = transactions if latest_inputs else latest_direct_sales(transactions)
     known = customers if latest_inputs else latest_direct_customers(customers)
     m = match_direct_sales(latest, products, channels, known, lookups_checked, unknown)
-    ok = m.where(F.col("_product") & F.col("_channel") & F.col("_customer"))
-    rows = ok.select(
+    return direct_fact_rows(m.where(DIRECT_RESOLVED), _kept(keep_landing_time, keep_customer_id))
+
+
+def direct_fact_rows(matched: DataFrame, extra=()) -> DataFrame:
+    """Matched direct sales in the shape of the fact, with ``extra`` columns after it."""
+    rows = matched.select(
         "transaction_id",
         F.lit(DIRECT_AGENT).alias("sales_agent_key"),
         direct_customer_key(F.col("customer_id")).alias("customer_key"),
@@ -256,8 +268,8 @@ def resolve_direct_sales(transactions: DataFrame, products: DataFrame, channels:
         "qty", "price",
         F.lit(None).alias("commission_pct"),
         F.lit(None).alias("commission_paid"),
-        "loaded_timestamp", "customer_id")
-    return _fact_select(rows, _kept(keep_landing_time, keep_customer_id))
+        *extra)
+    return _fact_select(rows, extra)
 
 
 def match_feed_sales(latest: DataFrame, products: DataFrame, channels: DataFrame,
@@ -288,8 +300,12 @@ def resolve_feed_sales(landed: DataFrame, products: DataFrame, channels: DataFra
     With ``latest_inputs`` the rows given are already the latest versions.
     """
     m = match_feed_sales(landed if latest_inputs else latest_feed_sales(landed), products, channels, resellers, lookups_checked)
-    ok = m.where(F.col("_product") & F.col("_channel") & F.col("_agent"))
-    rows = ok.select(
+    return feed_fact_rows(m.where(FEED_RESOLVED), _kept(keep_landing_time, keep_customer_id))
+
+
+def feed_fact_rows(matched: DataFrame, extra=()) -> DataFrame:
+    """Matched reseller sales in the shape of the fact, with ``extra`` columns after it. They have no ``customer_id``."""
+    rows = matched.withColumn("customer_id", F.lit(None).cast("string")).select(
         "transaction_id",
         F.col("reseller_id").alias("sales_agent_key"),
         reseller_customer_key(F.col("reseller_id"), F.col("transaction_id")).alias("customer_key"),
@@ -298,8 +314,8 @@ def resolve_feed_sales(landed: DataFrame, products: DataFrame, channels: DataFra
         date_key(F.col("bought_date")).alias("bought_date_key"),
         "geography_key", "total_amount", "qty", "price", "commission_pct",
         commission_paid(F.col("total_amount"), F.col("commission_pct")).alias("commission_paid"),
-        "loaded_timestamp", F.lit(None).cast("string").alias("customer_id"))
-    return _fact_select(rows, _kept(keep_landing_time, keep_customer_id))
+        *extra)
+    return _fact_select(rows, extra)
 
 
 def resolve_csv_sales(landed: DataFrame, products: DataFrame, channels: DataFrame, resellers: DataFrame,

@@ -195,7 +195,8 @@ class Staged:
 def stage(landing: LandingTables, store: TableStore | None = None, latest: bool = True) -> Staged:
     """Stage members and land both feeds. With a store, each staged table is written
     once and read back, which cuts lineage and lets later joins see its real size. The
-    latest sales and customers are then staged too, unless ``latest`` is false."""
+    latest sales and customers are then staged too. If ``latest`` is false, only members
+    are written, and no sales."""
     frames = {
         "products": staging.stage_products(landing.products, landing.cities),
         "channels": staging.stage_channels(landing.channels),
@@ -207,8 +208,8 @@ def stage(landing: LandingTables, store: TableStore | None = None, latest: bool
         frames["direct_sales"] = staging.latest_direct_sales(landing.transactions)
         frames["customers"] = staging.latest_direct_customers(landing.customers)
     if store is not None:
-        written = together(store.spark, (partial(store.publish, f"staging/{name}", df) for name, df in frames.items()))
-        frames = dict(zip(frames, written))
+        names = [name for name in frames if latest or not name.endswith("_sales")]
+        frames |= zip(names, together(store.spark, [partial(store.publish, f"staging/{name}", frames[name]) for name in names]))
     staged = Staged(frames["products"], frames["channels"], frames["resellers"], frames["csv_sales"],
                     frames["xml_sales"], frames.get("direct_sales"), frames.get("customers"))
     if store is not None:

@@ -6,7 +6,9 @@ from postmart import schemas
 from postmart.jobs._common import landing_tables
 from postmart.operators import merge
 from postmart.plans import persons, staging, warehouse
+from postmart.plans.changes import ChangeLog
 from postmart.plans.tables import TableStore
+from postmart.streaming import facts
 from tests.conftest import rows
 
 
@@ -75,3 +77,29 @@ def test_retention_reads_sales_once(spark, capsys):
     assert plan.count("ExistingRDD") + plan.count("LocalTableScan") == 2
     assert sorted((r.cohort.month, r.month.month, r.cohort_size, r.active, int(r.total_amount)) for r in found.collect()) == [
         (1, 1, 1, 1, 2), (1, 2, 1, 0, 0), (1, 3, 1, 1, 0), (2, 2, 1, 1, 3), (2, 3, 1, 0, 0)]
+
+
+def test_folded_sales_stay_where_they_are(spark, tiny, tmp_path, capsys, monkeypatch):
+    """A batch's fact rows are written without sending its sales over the network, and give the refreshed fact."""
+    landing = landing_tables(spark, tiny)
+    st = warehouse.stage(landing, TableStore(spark, str(tmp_path)), latest=False)
+    ctx = facts.FoldContext(TableStore(spark, str(tmp_path / "fold")), st, landing.customers)
+    write = ChangeLog.write
+
+    def explained(log, batch, changed):
+        if "fact_sales" in log.name:
+            changed.explain()
+        write(log, batch, changed)
+
+    monkeypatch.setattr(ChangeLog, "write", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many customers
+    try:
+        for feed, landed in (("direct", landing.transactions), ("csv", st.csv_landed)):
+            facts.fold_batch(ctx, feed, landed, "b0")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "hashpartitioning(transaction_id" not in plan and "hashpartitioning(customer_id" not in plan
+    expected = warehouse.staged_sales(landing, warehouse.stage(landing)).where("transaction_id not like 'TX%'")
+    assert rows(facts.read_fact_sales(ctx).drop("loaded_timestamp")) == rows(expected)
