@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postmart.schemas import CSV_FIELDS, CSV_HEADER
+from postmart.session import few_listing_tasks
 
 # Buckets per (reseller, day) used to spread a busy day over several tasks.
 NUMBER_BUCKETS = 16
@@ -72,7 +73,8 @@ def read_daily_csv(spark, path: str) -> DataFrame:
     stays ''."""
     from postmart.sources.drops import csv_text_to_lines, read_whole_files
 
-    files = read_whole_files(spark, path, "*.csv").select("file_name", "content", "file_path")
+    with few_listing_tasks(spark):
+        files = read_whole_files(spark, path, "*.csv").select("file_name", "content", "file_path")
     lines = csv_text_to_lines(files)
     return lines.select(
         F.regexp_extract("file_path", r"reseller_id=([^/]+)/", 1).try_cast("bigint").alias("reseller_id"),
@@ -115,8 +117,9 @@ def read_daily_xml(spark, path: str) -> DataFrame:
               "qty string, totalAmount string, salesChannel string, "
               "customer struct<firstname: string, lastname: string, email: string>, dateCreated string, "
               "seriesCity string, reseller_id bigint, day date")
-    df = (spark.read.schema(schema).format("xml").option("rowTag", "transaction")
-          .option("ignoreSurroundingSpaces", "false").load(path))
+    with few_listing_tasks(spark):
+        df = (spark.read.schema(schema).format("xml").option("rowTag", "transaction")
+              .option("ignoreSurroundingSpaces", "false").load(path))
     return df.select("reseller_id", "day", F.col("transactionId").alias("transaction_id"),
                      F.col("productName").alias("product_name"), F.col("productID").alias("product_id"),
                      F.col("qty").try_cast("int").alias("qty"),

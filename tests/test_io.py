@@ -124,3 +124,22 @@ def test_load_seed_csv_keeps_values_exactly(spark):
     seed = catalog.load_seed(spark, path, schemas.CITIES)
     assert rows(seed) == [(1, "Huzë", "Anze", "Far Shore"), (2, "Lima ", "Per", "West")]
     assert dict(seed.dtypes)["id"] == "int"
+
+
+def test_export_folders_are_listed_by_few_tasks(spark):
+    """One sale a day, made up for the test; each day has a folder of its own."""
+    path = tempfile.mkdtemp(prefix="postmart-export-") + "/xml"
+    days = spark.range(40).select(F.date_add(F.lit("2023-01-01").cast("date"), F.col("id").cast("int")).alias("bought_date"))
+    export.export_daily_xml(sales(spark).limit(1).drop("bought_date").crossJoin(days), path)
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "list an export")
+    try:
+        back = export.read_daily_xml(spark, path)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup(group)
+             for stage in tracker.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    assert back.count() == 40
