@@ -10,6 +10,7 @@ from postmart import schemas
 from postmart.functions.dates import parse_feed_date
 from postmart.plans.tables import TableStore
 from postmart.sources import documents, drops, feeds, ingest, registry
+from postmart.streaming import files as landing_files
 from tests.conftest import rows
 
 TS = dt.datetime
@@ -296,3 +297,20 @@ def test_an_import_reads_landed_rows_of_unfinished_runs_only(spark):
     back = ingest.import_csv(store, listing(spark, names), lines, away.registry, "2024-07-04 04:00:00")
     assert back.landed.count() == 0 and ingest.unfinished_runs(store, ingest.LANDED_CSV) == []
     assert back.registry.where("validated").count() == 2
+
+
+def test_a_micro_batch_reads_its_csv_files_once(spark, tmp_path):
+    """Two files made up for the test, one of them with a bad quantity."""
+    line = "TC0,Pier,PA1,{},2.5,CHweb,Zoe,Ng,z@x.test,Perth,2023-01-01\n"
+    made = spark.createDataFrame([(f"DailySales_20230101_{agent}.csv", schemas.CSV_HEADER + "\n" + line.format(qty))
+                                  for agent, qty in ((1003, "2"), (1004, "many"))], "file_name string, content string")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(content):
+        reads.add(1)
+        return content
+
+    landing_files.land_csv_batch(made.withColumn("content", F.udf(counted)("content")), 0, str(tmp_path))
+    assert reads.value == 2
+    assert [r.reseller_id for r in landing_files.read_landed_files(spark, str(tmp_path)).collect()] == [1003]
+    assert [r.file_name for r in landing_files.read_quarantine(spark, str(tmp_path)).collect()] == ["DailySales_20230101_1004.csv"]
